@@ -25,11 +25,16 @@ def _clean(c: str) -> str:
     return f"CASE WHEN {t} NOT IN ('', '-') THEN {t} END AS {c}"
 
 
-CLEAN_EXPORTS_SQL = (
-    "clean AS (SELECT source_file, line_no, loaded_at, "
-    + ", ".join(_clean(c) for c in EXPORT_COLUMNS)
-    + " FROM staff_exports)"
-)
+def clean_exports_sql(source: str = "staff_exports", keep: str = "") -> str:
+    """The ``clean`` expression over ``source``; ``keep`` lists extra columns to carry."""
+    return (
+        f"clean AS (SELECT {keep}source_file, line_no, loaded_at, "
+        + ", ".join(_clean(c) for c in EXPORT_COLUMNS)
+        + f" FROM {source})"
+    )
+
+
+CLEAN_EXPORTS_SQL = clean_exports_sql()
 
 EXPORT_DATE_SQL = (
     "CAST(try_strptime(nullif(regexp_extract(source_file, '([0-9]{8})[^/]*$', 1), ''), '%Y%m%d') AS DATE)"
@@ -53,13 +58,18 @@ def _dec(c: str, p: int) -> str:
     return f"CASE WHEN regexp_full_match({c}, '[0-9]+(\\.[0-9]{{1,2}})?') THEN TRY_CAST({c} AS DECIMAL({p},2)) END"
 
 
-TYPED_EXPORTS_SQL = (
-    f"typed AS (SELECT {EXPORT_DATE_SQL} AS export_date, source_file, line_no, loaded_at, "
-    f"{_int('employee_id', 'BIGINT')} AS employee_id, first_name, last_name, email, phone_number, "
-    f"{HIRE_DATE_SQL} AS hire_date, job_id, {_dec('salary', 12)} AS salary, "
-    f"{_dec('commission_pct', 4)} AS commission_pct, {_int('manager_id', 'BIGINT')} AS manager_id, "
-    f"{_int('department_id', 'INTEGER')} AS department_id FROM clean)"
-)
+def typed_exports_sql(keep: str = "") -> str:
+    """The ``typed`` expression over ``clean``; ``keep`` lists extra columns to carry."""
+    return (
+        f"typed AS (SELECT {keep}{EXPORT_DATE_SQL} AS export_date, source_file, line_no, loaded_at, "
+        f"{_int('employee_id', 'BIGINT')} AS employee_id, first_name, last_name, email, phone_number, "
+        f"{HIRE_DATE_SQL} AS hire_date, job_id, {_dec('salary', 12)} AS salary, "
+        f"{_dec('commission_pct', 4)} AS commission_pct, {_int('manager_id', 'BIGINT')} AS manager_id, "
+        f"{_int('department_id', 'INTEGER')} AS department_id FROM clean)"
+    )
+
+
+TYPED_EXPORTS_SQL = typed_exports_sql()
 
 SNAPSHOTS_SQL = (
     "snap AS (SELECT export_date, employee_id, first_name, last_name, email, phone_number, hire_date, "
