@@ -11,14 +11,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from lakeshore.functions.privacy import band, salted_token
 from lakeshore.operators.layers import headcount, snapshots
 from lakeshore.plans.export_sql import EXPORT_LAYERS_SQL, SALARY_BAND_SQL
 from lakeshore.plans.medallion import current_employees, typed
 from lakeshore.session import new_workspace
-from lakeshore.sources.tables import write_parquet
+from lakeshore.sources.tables import read_if_exists, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -143,16 +142,6 @@ def reidentify_release(spark: SparkSession, sf_dir: str, salt: str | None = None
 REIDENTIFY_RELEASE_SQL = _W + " SELECT employee_id, first_name, last_name FROM latest"
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a Parquet table, or None when nothing was written at ``path`` yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
-
-
 def refresh_vault(spark: SparkSession, vault_path: str, rows: DataFrame, salt: str) -> None:
     """Merge the names of ``rows`` into the vault at ``vault_path``.
 

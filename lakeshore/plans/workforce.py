@@ -467,7 +467,7 @@ def merge_exports(state: DataFrame | None, new_snaps: DataFrame) -> DataFrame:
     previous state row plus the new snapshots, partitioned by employee_id.
     """
     if state is not None:
-        merged_until = state.select(F.max("export_date")).scalar()
+        merged_until = state.select(F.max("export_date")).first()[0]
         if merged_until is not None:
             new_snaps = new_snaps.filter(F.col("export_date") > F.lit(merged_until))
         prior = state.select(
