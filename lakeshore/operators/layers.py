@@ -32,9 +32,12 @@ ATTRIBUTE_COLUMNS = EXPORT_COLUMNS[1:]
 
 SILVER_COLUMNS = ("export_date", *EXPORT_COLUMNS)
 
-# Order that picks the surviving row when an employee is listed more than once
-# in one export: latest delivery, then the later line, then the greater path.
-_PICK_ORDER = (F.col("loaded_at").desc(), F.col("line_no").desc(), F.col("source_file").desc())
+def pick_order() -> list[Column]:
+    """Order that picks the surviving row when an employee is listed twice in one export.
+
+    Latest delivery first, then the later line, then the greater path.
+    """
+    return [F.col("loaded_at").desc(), F.col("line_no").desc(), F.col("source_file").desc()]
 
 
 def with_export_date(landed: DataFrame) -> DataFrame:
@@ -83,7 +86,7 @@ def snapshots(typed: DataFrame) -> DataFrame:
     snapshot key, so it spreads over the whole cluster, and the ``rank = 1``
     filter lets Spark keep only the top row per key before the shuffle.
     """
-    w = Window.partitionBy("export_date", "employee_id").orderBy(*_PICK_ORDER)
+    w = Window.partitionBy("export_date", "employee_id").orderBy(*pick_order())
     return (
         typed.filter(F.col("employee_id").isNotNull())
         .withColumn("_pick", F.row_number().over(w))
@@ -129,11 +132,3 @@ def headcount(df: DataFrame, by: str | Sequence[str], name: str = "headcount", t
     keys = [by] if isinstance(by, str) else list(by)
     return df.groupBy(*keys).agg(F.count(F.lit(1)).cast(type_name).alias(name))
 
-
-def previous_snapshot_columns(columns: Sequence[str]) -> dict[str, Column]:
-    """Values of the employee's previous snapshot (the latest earlier one containing them)."""
-    w = Window.partitionBy("employee_id").orderBy("export_date")
-    out = {"prev_export_date": F.lag("export_date").over(w)}
-    for c in columns:
-        out[f"prev_{c}"] = F.lag(c).over(w)
-    return out
