@@ -120,7 +120,10 @@ def score(model: PipelineModel, df: DataFrame, features: Sequence[str] = FEATURE
 
 
 def regression_metrics(scored: DataFrame, label: str = LABEL, by: str = "split") -> DataFrame:
-    """Per group: rows, MSE, RMSE, MAE and R squared over rows with a label and a prediction."""
+    """Per group: rows, MSE, RMSE, MAE and R squared over rows with a label and a prediction.
+
+    R squared is NULL for a group whose labels are all equal (no variance to explain).
+    """
     rows = scored.filter(F.col(label).isNotNull() & F.col("prediction").isNotNull())
     e = F.col(label) - F.col("prediction")
     agg = rows.groupBy(by).agg(
@@ -136,7 +139,7 @@ def regression_metrics(scored: DataFrame, label: str = LABEL, by: str = "split")
         "mse",
         F.sqrt("mse").alias("rmse"),
         "mae",
-        (F.lit(1.0) - F.col("_sse") / F.col("_sst")).alias("r2"),
+        (F.lit(1.0) - F.try_divide(F.col("_sse"), F.col("_sst"))).alias("r2"),
     )
 
 
