@@ -16,7 +16,7 @@ BLANKS = " \t"
 # Values that mean "missing" once surrounding blanks are stripped.
 MISSING_MARKERS = ("", "-")
 
-# English month abbreviations in calendar order, compared in upper case.
+# English month abbreviations in calendar order (the reference SQL compares them in upper case).
 MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 
 # Two-digit years at or above this value are read as 19yy, below it as 20yy.
@@ -53,19 +53,19 @@ def parse_day_month_year(c: str | Column, pivot_year: int = DEFAULT_PIVOT_YEAR)
     """Parse ``dd-MMM-yy`` with an English month in any letter case.
 
     Two-digit years from ``pivot_year`` to 99 are 19yy, the others 20yy.
-    Impossible dates (31-FEB-19) and any other layout give NULL.
+    Impossible dates (31-FEB-19) and any other layout give NULL. Spark's
+    parser reads ``yy`` as 20yy and matches month names without regard to
+    case; years at or above 20<pivot> are moved back a century, which keeps
+    29 February valid (both centuries' years are leap years alike here).
     """
     c = _col(c)
     ok = c.rlike("^[0-9]{2}-[A-Za-z]{3}-[0-9]{2}$")
-    day = F.substring(c, 1, 2)
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.upper(F.substring(c, 4, 3)))
-    yy = F.substring(c, 8, 2).cast("int")
-    year = F.when(yy >= pivot_year, yy + 1900).otherwise(yy + 2000)
-    iso = F.format_string("%04d-%02d-%s", year, month, day)
-    return F.when(ok & (month > 0), F.try_to_date(iso, "yyyy-MM-dd"))
+    parsed = F.try_to_date(c, "dd-MMM-yy")
+    return F.when(ok, F.when(F.year(parsed) >= 2000 + pivot_year, F.add_months(parsed, -1200)).otherwise(parsed))
 
 
 def export_date_from_path(c: str | Column) -> Column:
     """The ``yyyyMMdd`` date written in the file-name part of a path."""
-    digits = F.regexp_extract(_col(c), r"([0-9]{8})[^/]*$", 1)
+    name = F.substring_index(_col(c), "/", -1)
+    digits = F.regexp_extract(name, "[0-9]{8}", 0)
     return F.try_to_date(F.when(digits != "", digits), "yyyyMMdd")

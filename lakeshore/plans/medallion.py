@@ -30,14 +30,14 @@ from lakeshore.sources.exports import (
     read_landed_exports,
     table_path,
 )
-from lakeshore.sources.tables import file_layout, publish_table, write_parquet
+from lakeshore.sources.tables import file_layout, publish_table, spread_small_scan, write_parquet
 
 BRONZE_SCHEMA = T.StructType([T.StructField("export_date", T.DateType()), *LANDED_SCHEMA.fields])
 
 
 def landed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The landed export rows of an input folder."""
-    return read_landed_exports(spark, table_path(sf_dir, "staff_exports"))
+    return spread_small_scan(read_landed_exports(spark, table_path(sf_dir, "staff_exports")))
 
 
 def typed(spark: SparkSession, sf_dir: str, pivot_year: int = DEFAULT_PIVOT_YEAR) -> DataFrame:
