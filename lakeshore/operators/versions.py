@@ -318,6 +318,191 @@ class VersionedTable:
         return rows.select(*target.names, *ROW_KEY)
 
 
+    # ------------------------------------------------------------------ many commands at once
+
+    def apply_log(self, commands: Sequence[dict], batches: DataFrame, key: str = "id",
+                  seq_col: str = "write_seq") -> list[tuple[int, int | None, str | None]]:
+        """Apply logged write commands in order; see :meth:`plan_log` and :meth:`apply_plan`."""
+        plan, outcomes = self.plan_log(commands, batches.schema)
+        self.apply_plan(plan, batches, key, seq_col)
+        return outcomes
+
+    def plan_log(self, commands: Sequence[dict], batch_schema: T.StructType) -> tuple[list[dict], list]:
+        """Decide schema enforcement and versions for logged commands, on the driver.
+
+        ``commands`` are dicts with ``seq``, ``operation`` (OVERWRITE, INSERT,
+        APPEND or UPDATE), ``columns`` (the batch's columns), ``merge_schema``,
+        ``written_at`` and ``batch_rows`` (one small row per command). The
+        decisions are those of applying the commands one by one with
+        :meth:`overwrite`, :meth:`append` and :meth:`update_by_key`.
+
+        Returns the accepted commands with their versions and schemas, and
+        (seq, version or None if rejected, unknown columns joined by ",") per command.
+        """
+        log = self._log()
+        latest = log[-1]["version"] if log else None
+        schema = self.schema()
+        types = {f.name.lower(): f.dataType for f in batch_schema.fields}
+        plan, outcomes = [], []
+        next_version = 0 if latest is None else latest + 1
+        for cmd in commands:
+            cols = list(cmd["columns"])
+            current = {f.name.lower(): f for f in schema.fields}
+            unknown = [c for c in cols if c.lower() not in current]
+            unknown_text = ",".join(unknown) if unknown else None
+            clash = [c for c in cols if c.lower() in current and current[c.lower()].dataType != types[c.lower()]]
+            if clash or (unknown and not cmd["merge_schema"]):
+                outcomes.append((cmd["seq"], None, unknown_text))
+                continue
+            if cmd["operation"] != "OVERWRITE" and latest is None and not plan:
+                raise LookupError("the table has no versions; overwrite first")
+            schema = T.StructType([*schema.fields, *[T.StructField(c, types[c.lower()]) for c in unknown]])
+            plan.append({**cmd, "version": next_version, "schema": schema, "columns": cols})
+            outcomes.append((cmd["seq"], next_version, unknown_text))
+            next_version += 1
+        return plan, outcomes
+
+    def apply_plan(self, plan: list[dict], batches: DataFrame, key: str = "id", seq_col: str = "write_seq") -> None:
+        """Write the versions of planned commands with a fixed number of Spark jobs.
+
+        * the rows of all inserting commands are written in one job;
+        * all updates are resolved in one pass: every live row is joined with
+          the per-key assignments of the updates that reach it (after its
+          insertion, before the next overwrite), and a window per row key
+          carries each assigned column forward in version order;
+        * the audit rows of all new versions are written last, in one job,
+          so a failure before that leaves no new readable version.
+        """
+        if not plan:
+            return
+        log = self._log()
+        latest = log[-1]["version"] if log else None
+        schema = plan[-1]["schema"]
+        stored = self._storage_schema(log, latest).fields[:-3] if log else list(self.initial_schema.fields)
+        names = {f.name.lower() for f in stored}
+        for f in schema.fields:
+            if f.name.lower() not in names:
+                stored.append(f)
+                names.add(f.name.lower())
+        full = T.StructType(stored)
+        value_cols = [f for f in full.fields if f.name.lower() != key.lower()]
+        seq = F.col(seq_col)
+        version_of = F.create_map(*[x for p in plan for x in (F.lit(p["seq"]), F.lit(p["version"]))])
+
+        def carried(f: T.StructField, ops: Sequence[str]) -> Column:
+            seqs = [p["seq"] for p in plan if p["operation"] in ops and f.name.lower() in {c.lower() for c in p["columns"]}]
+            return F.when(seq.isin(seqs), F.col(f.name)).cast(f.dataType) if seqs else F.lit(None).cast(f.dataType)
+
+        inserting = [p for p in plan if p["operation"] != "UPDATE"]
+        insert_versions = [p["version"] for p in inserting]
+        if inserting:
+            ops = ("OVERWRITE", "INSERT", "APPEND")
+            new_rows = batches.filter(seq.isin([p["seq"] for p in inserting])).select(
+                *[carried(f, ops).alias(f.name) for f in full.fields],
+                version_of[seq].cast("int").alias("_row_version"),
+                F.monotonically_increasing_id().alias("_row_id"),
+                version_of[seq].cast("int").alias("_version"),
+            )
+            self._write_versions(new_rows)
+
+        updating = [p for p in plan if p["operation"] == "UPDATE"]
+        metrics: dict[int, tuple[int, int]] = {}
+        if updating:
+            metrics = self._resolve_updates(updating, plan, batches, full, value_cols, key, seq, version_of,
+                                            latest, insert_versions)
+
+        entries = []
+        for p in plan:
+            matched, unmatched = metrics.get(p["version"], (None, None))
+            written = matched if p["operation"] == "UPDATE" else int(p["batch_rows"])
+            entries.append((
+                p["version"], _as_timestamp(p["written_at"]), p["operation"], int(p["seq"]), int(p["batch_rows"]),
+                written, matched, unmatched, p["schema"].json(),
+            ))
+        self.spark.createDataFrame(entries, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.path}/_audit"
+        )
+        self._log().extend(Row(**dict(zip(AUDIT_SCHEMA.names, e))) for e in entries)
+
+    def _write_versions(self, rows: DataFrame) -> None:
+        """Write rows into their ``_version`` partitions, replacing only those partitions."""
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_version").parquet(
+            f"{self.path}/rows"
+        )
+
+    def _resolve_updates(self, updating, plan, batches, full, value_cols, key, seq, version_of, latest,
+                         insert_versions) -> dict[int, tuple[int, int]]:
+        """Write every update's changed rows; return {version: (matched rows, unmatched keys)}."""
+        big = 2**31 - 1
+        overwrite_versions = sorted(p["version"] for p in plan if p["operation"] == "OVERWRITE")
+
+        def next_overwrite(v: int) -> int:
+            later = [o for o in overwrite_versions if o > v]
+            return later[0] if later else big
+
+        starts = sorted({*insert_versions, *([latest] if latest is not None else [])})
+        until_of = F.create_map(*[x for v in starts for x in (F.lit(v), F.lit(next_overwrite(v)))])
+
+        rows_schema = T.StructType([*full.fields, T.StructField("_row_version", T.IntegerType()),
+                                    T.StructField("_row_id", T.LongType()), T.StructField("_version", T.IntegerType())])
+        alive_parts = []
+        if insert_versions:
+            inserted = self.spark.read.schema(rows_schema).parquet(f"{self.path}/rows").filter(
+                F.col("_version").isin(insert_versions)
+            )
+            alive_parts.append(inserted.withColumn("_from", F.col("_version")).drop("_version"))
+        if latest is not None:
+            existing = self._current_with_keys(full).withColumn("_from", F.lit(latest))
+            alive_parts.append(existing)
+        alive = alive_parts[0]
+        for part in alive_parts[1:]:
+            alive = alive.unionByName(part)
+        alive = alive.withColumn("_until", until_of[F.col("_from")])
+
+        upd_seqs = [p["seq"] for p in updating]
+        per_key = (
+            batches.filter(seq.isin(upd_seqs) & F.col(key).isNotNull())
+            .groupBy(seq, F.col(key))
+            .agg(*[F.max(f.name).alias(f.name) for f in value_cols])
+        )
+
+        def assigned(f: T.StructField) -> Column:
+            seqs = [p["seq"] for p in updating if f.name.lower() in {c.lower() for c in p["columns"]}]
+            value = F.struct(F.col(f.name).cast(f.dataType).alias("v"))
+            return (F.when(seq.isin(seqs), value) if seqs else F.lit(None).cast(f"struct<v: {f.dataType.simpleString()}>")).alias(
+                f"_a_{f.name}"
+            )
+
+        assign = per_key.select(version_of[seq].cast("int").alias("_u"), F.col(key).alias("_k"), *[assigned(f) for f in value_cols])
+        reach = (F.col(key) == F.col("_k")) & (F.col("_u") > F.col("_from")) & (F.col("_u") < F.col("_until"))
+        events = alive.join(assign, reach, "inner")
+        w = Window.partitionBy(*ROW_KEY).orderBy("_u").rowsBetween(Window.unboundedPreceding, 0)
+        filled = events.select(
+            *[
+                F.coalesce(F.last(f"_a_{f.name}", ignorenulls=True).over(w), F.struct(F.col(f.name).alias("v")))["v"]
+                .cast(f.dataType)
+                .alias(f.name)
+                if f in value_cols
+                else F.col(f.name)
+                for f in full.fields
+            ],
+            *ROW_KEY,
+            F.col("_u").alias("_version"),
+        )
+        upd_versions = [p["version"] for p in updating]
+        observed = Observation(f"updates_{upd_versions[0]}")
+        counted = filled.observe(
+            observed, *[F.count_if(F.col("_version") == v).alias(f"v{v}") for v in upd_versions]
+        )
+        self._write_versions(counted)
+        matched = {v: int(observed.get[f"v{v}"]) for v in upd_versions}
+        missing = (
+            assign.join(alive, reach, "left_anti").groupBy("_u").agg(F.count(F.lit(1)).alias("n")).collect()
+        )
+        unmatched = {r["_u"]: int(r["n"]) for r in missing}
+        return {v: (matched[v], unmatched.get(v, 0)) for v in upd_versions}
+
+
 def _as_timestamp(ts) -> dt.datetime:
     if isinstance(ts, dt.datetime):
         return ts.replace(tzinfo=None)

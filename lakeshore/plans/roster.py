@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshore.operators.versions import SchemaEnforcementError, VersionedTable
+from lakeshore.operators.versions import VersionedTable
 from lakeshore.session import new_workspace
 from lakeshore.sources.tables import read_if_exists, read_input
 
@@ -60,28 +60,6 @@ def stage_commands(writes: DataFrame, path: str) -> DataFrame:
     return writes.sparkSession.read.schema(writes.schema).parquet(path)
 
 
-def apply_command(table: VersionedTable, batch: DataFrame, cmd) -> tuple[str | None, int | None]:
-    """Apply one command; returns (unknown columns joined by ",", new version or None if rejected)."""
-    cols = list(cmd["batch_columns"])
-    known = {n.lower() for n in table.schema().names}
-    unknown = [c for c in cols if c.lower() not in known]
-    unknown_text = ",".join(unknown) if unknown else None
-    batch = batch.select(*cols)
-    op, merge, seq, n = cmd["operation"], bool(cmd["merge_schema"]), int(cmd["write_seq"]), int(cmd["batch_rows"])
-    try:
-        if op == "OVERWRITE":
-            v = table.overwrite(batch, cmd["written_at"], merge, seq, n)
-        elif op in ("INSERT", "APPEND"):
-            v = table.append(batch, cmd["written_at"], merge, op, seq, n)
-        elif op == "UPDATE":
-            v = table.update_by_key(batch, "id", cmd["written_at"], merge, seq, n)
-        else:
-            raise ValueError(f"unknown operation {op!r}")
-    except SchemaEnforcementError:
-        return unknown_text, None
-    return unknown_text, v
-
-
 REJECTION_SCHEMA = T.StructType(
     [
         T.StructField("write_seq", T.IntegerType()),
@@ -141,26 +119,44 @@ def command_outcomes(spark: SparkSession, table: VersionedTable, commands: list)
 def replay(spark: SparkSession, writes: DataFrame, table_path: str) -> VersionedTable:
     """Apply the commands of ``writes`` in order to the versioned table at ``table_path``.
 
-    Each command's outcome is recorded after it commits, so running the
-    replay again skips commands already applied: no command twice, none in
-    part.
+    Commands the table has already applied (audited) or rejected are
+    skipped, so running the replay again applies no command twice. The
+    pending commands are decided on the driver from the command log; the
+    rejections are recorded first and the new versions are written with a
+    fixed number of jobs, their audit rows last, so a failed run leaves no
+    command applied in part.
     """
     table = VersionedTable(spark, table_path, ROSTER_SCHEMA)
     done = applied_commands(spark, table)
-    log = command_log(writes)
-    pending = [c for c in log if c["write_seq"] not in done]
+    pending = [c for c in command_log(writes) if c["write_seq"] not in done]
     if not pending:
         return table
-    staged = stage_commands(writes.filter(F.col("write_seq").isin([c["write_seq"] for c in pending])),
-                            f"{table_path}/_staged/{pending[0]['write_seq']}-{pending[-1]['write_seq']}")
-    for cmd in pending:
-        batch = staged.filter(F.col("write_seq") == cmd["write_seq"])
-        unknown, version = apply_command(table, batch, cmd)
-        if version is None:
-            rejected = (int(cmd["write_seq"]), cmd["operation"], bool(cmd["merge_schema"]), unknown)
-            spark.createDataFrame([rejected], REJECTION_SCHEMA).coalesce(1).write.mode("append").parquet(
-                f"{table_path}/_rejected"
-            )
+    commands = [
+        {
+            "seq": int(c["write_seq"]),
+            "operation": c["operation"],
+            "columns": list(c["batch_columns"]),
+            "merge_schema": bool(c["merge_schema"]),
+            "written_at": c["written_at"],
+            "batch_rows": int(c["batch_rows"]),
+        }
+        for c in pending
+    ]
+    plan, outcomes = table.plan_log(commands, writes.schema)
+    by_seq = {c["seq"]: c for c in commands}
+    rejected = [
+        (seq, by_seq[seq]["operation"], by_seq[seq]["merge_schema"], unknown)
+        for seq, version, unknown in outcomes
+        if version is None
+    ]
+    if rejected:
+        spark.createDataFrame(rejected, REJECTION_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{table_path}/_rejected"
+        )
+    if plan:
+        folder = f"{table_path}/_staged/{pending[0]['write_seq']}-{pending[-1]['write_seq']}"
+        staged = stage_commands(writes.filter(F.col("write_seq").isin([p["seq"] for p in plan])), folder)
+        table.apply_plan(plan, staged, key="id", seq_col="write_seq")
     return table
 
 
