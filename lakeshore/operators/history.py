@@ -22,9 +22,14 @@ from pyspark.sql import functions as F
 from lakeshore.operators.layers import ATTRIBUTE_COLUMNS
 
 
-def export_calendar(snaps: DataFrame) -> DataFrame:
-    """Distinct snapshot dates with ``prev_date``, ``next_date`` and a 1-based ``seq``."""
-    dates = snaps.select("export_date").distinct()
+def export_calendar(dated: DataFrame) -> DataFrame:
+    """Distinct export dates of ``dated`` with ``prev_date``, ``next_date`` and a 1-based ``seq``.
+
+    Pass the cheapest frame that carries the snapshot dates, e.g.
+    :func:`lakeshore.operators.layers.snapshot_dates`, rather than the
+    de-duplicated snapshots themselves.
+    """
+    dates = dated.select("export_date").distinct()
     # One row per export date: a single ordered partition is intended here.
     w = Window.orderBy("export_date")
     return dates.select(
@@ -54,9 +59,9 @@ def null_safe_differs(a: str | Column, b: str | Column) -> Column:
     return ~a.eqNullSafe(b)
 
 
-def movement(snaps: DataFrame) -> DataFrame:
+def movement(snaps: DataFrame, cal: DataFrame | None = None) -> DataFrame:
     """Per export date: headcount, joiners, leavers and returners against the preceding export."""
-    cal = export_calendar(snaps)
+    cal = export_calendar(snaps) if cal is None else cal
     seq = employee_sequence(snaps.select("export_date", "employee_id")).join(cal, "export_date")
     joined_now = F.col("emp_prev_date").isNull() | (F.col("emp_prev_date") != F.col("prev_date"))
     returned = F.col("emp_prev_date").isNotNull() & (F.col("emp_prev_date") != F.col("prev_date"))
@@ -82,7 +87,9 @@ def movement(snaps: DataFrame) -> DataFrame:
     )
 
 
-def validity_ranges(snaps: DataFrame, attributes: Sequence[str] = ATTRIBUTE_COLUMNS) -> DataFrame:
+def validity_ranges(
+    snaps: DataFrame, attributes: Sequence[str] = ATTRIBUTE_COLUMNS, cal: DataFrame | None = None
+) -> DataFrame:
     """Slowly-changing history: one row per run of unchanged, consecutive snapshots.
 
     A run breaks when an attribute changes (NULL equal to NULL) or when the
@@ -90,7 +97,7 @@ def validity_ranges(snaps: DataFrame, attributes: Sequence[str] = ATTRIBUTE_COLU
     of the snapshot right after the run, NULL when the run reaches the last
     snapshot.
     """
-    cal = export_calendar(snaps)
+    cal = export_calendar(snaps) if cal is None else cal
     seq = employee_sequence(snaps, attributes).join(cal.select("export_date", "prev_date", "next_date"), "export_date")
     changed = F.lit(False)
     for c in attributes:

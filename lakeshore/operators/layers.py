@@ -95,6 +95,14 @@ def snapshots(typed: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_dates(typed: DataFrame) -> DataFrame:
+    """The export dates that have a snapshot: dates with a row carrying an employee id.
+
+    Equal to the dates of :func:`snapshots`, without its de-duplication.
+    """
+    return typed.filter(F.col("employee_id").isNotNull()).select("export_date").distinct()
+
+
 def latest_export_files(typed: DataFrame, as_of=None) -> tuple[object, list[str]]:
     """The greatest export date (at most ``as_of``) and the files that carry it.
 

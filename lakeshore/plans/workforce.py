@@ -13,7 +13,7 @@ from lakeshore.operators.history import (
     null_safe_differs,
     validity_ranges,
 )
-from lakeshore.operators.layers import ATTRIBUTE_COLUMNS, headcount, snapshots
+from lakeshore.operators.layers import ATTRIBUTE_COLUMNS, headcount, snapshot_dates, snapshots
 from lakeshore.plans.export_sql import EXPORT_LAYERS_SQL
 from lakeshore.plans.medallion import current_employees, typed
 from lakeshore.session import new_workspace
@@ -31,6 +31,11 @@ def all_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     return snapshots(typed(spark, sf_dir))
 
 
+def calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The export calendar, from the dates alone (no snapshot de-duplication)."""
+    return export_calendar(snapshot_dates(typed(spark, sf_dir)))
+
+
 # --------------------------------------------------------------------------- trends and movements
 
 
@@ -44,7 +49,7 @@ HEADCOUNT_TREND_DEPARTMENT_SQL = _W + " SELECT export_date, department_id, count
 
 def joiners_leavers_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per export date: headcount, joiners, leavers and returners against the preceding export."""
-    return movement(all_snapshots(spark, sf_dir))
+    return movement(all_snapshots(spark, sf_dir), calendar(spark, sf_dir))
 
 
 JOINERS_LEAVERS_MONTHLY_SQL = (
@@ -136,15 +141,15 @@ SALARY_CHANGE_EVENTS_SQL = (
 )
 
 
-def employee_history(snaps: DataFrame) -> DataFrame:
+def employee_history(snaps: DataFrame, cal: DataFrame | None = None) -> DataFrame:
     """Slowly-changing employee history with validity ranges."""
-    return validity_ranges(snaps, ATTRIBUTE_COLUMNS)
+    return validity_ranges(snaps, ATTRIBUTE_COLUMNS, cal)
 
 
 def employee_history_scd2(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
     """Write the employee history table (one row per unchanged run) and return it."""
     path = path or new_workspace(spark, "history") + "/employee_history"
-    write_parquet(employee_history(all_snapshots(spark, sf_dir)), path)
+    write_parquet(employee_history(all_snapshots(spark, sf_dir), calendar(spark, sf_dir)), path)
     return spark.read.parquet(path)
 
 
@@ -166,9 +171,9 @@ EMPLOYEE_HISTORY_SCD2_SQL = (
 )
 
 
-def attrition(snaps: DataFrame) -> DataFrame:
+def attrition(snaps: DataFrame, cal: DataFrame | None = None) -> DataFrame:
     """Yearly leavers per department over the department's mean headcount in that year."""
-    cal = export_calendar(snaps)
+    cal = export_calendar(snaps) if cal is None else cal
     per_year = cal.groupBy(F.year("export_date").alias("year")).agg(F.count(F.lit(1)).alias("snapshots"))
     avg = (
         headcount(snaps, ["export_date", "department_id"], "h")
@@ -205,7 +210,7 @@ def attrition(snaps: DataFrame) -> DataFrame:
 
 def attrition_rate_department(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Yearly attrition per department: leavers over average headcount across that year's exports."""
-    return attrition(all_snapshots(spark, sf_dir))
+    return attrition(all_snapshots(spark, sf_dir), calendar(spark, sf_dir))
 
 
 ATTRITION_RATE_DEPARTMENT_SQL = (
@@ -227,7 +232,7 @@ ATTRITION_RATE_DEPARTMENT_SQL = (
 def hire_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per hiring year: employees ever seen, those still employed at the latest export, and the ratio."""
     snaps = all_snapshots(spark, sf_dir)
-    latest = snaps.select(F.max("export_date")).scalar()
+    latest = snapshot_dates(typed(spark, sf_dir)).select(F.max("export_date")).scalar()
     per_employee = snaps.groupBy("employee_id").agg(
         F.min_by("hire_date", F.when(F.col("hire_date").isNotNull(), F.col("export_date"))).alias("hire_date"),
         F.max("export_date").alias("last_seen"),
@@ -391,7 +396,7 @@ def snapshot_diff_employees(spark: SparkSession, sf_dir: str, a=None, b=None) ->
     """Compare two export dates employee by employee (default: the two latest exports)."""
     snaps = all_snapshots(spark, sf_dir)
     if a is None or b is None:
-        dates = [r[0] for r in export_calendar(snaps).orderBy(F.desc("export_date")).limit(2).collect()]
+        dates = [r[0] for r in calendar(spark, sf_dir).orderBy(F.desc("export_date")).limit(2).collect()]
         b = b if b is not None else dates[0]
         a = a if a is not None else dates[-1]
     return snapshot_diff(snaps, a, b)
@@ -454,7 +459,7 @@ UPSERT_STATE_COLUMNS = (
 )
 
 
-def merge_exports(state: DataFrame | None, new_snaps: DataFrame) -> DataFrame:
+def merge_exports(state: DataFrame | None, new_snaps: DataFrame, newest=None) -> DataFrame:
     """Merge one or more new exports, in export_date order, into the silver merge state.
 
     The state keeps one row per employee ever seen: the values of the last
@@ -483,7 +488,8 @@ def merge_exports(state: DataFrame | None, new_snaps: DataFrame) -> DataFrame:
         F.lit(False).alias("_prior"),
     )
     rows = incoming if prior is None else prior.unionByName(incoming)
-    newest = rows.select(F.max("export_date")).scalar()
+    if newest is None:
+        newest = rows.select(F.max("export_date")).scalar()
     w = Window.partitionBy("employee_id").orderBy("export_date")
     seq = rows.withColumns({f"prev_{c}": F.lag(c).over(w) for c in ATTRIBUTE_COLUMNS}).withColumn(
         "_has_prev", F.lag("export_date").over(w).isNotNull()
@@ -516,7 +522,8 @@ def silver_from_state(state: DataFrame) -> DataFrame:
 def silver_employee_upsert(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
     """Maintain silver by merging the exports in date order; return the current rows."""
     path = path or new_workspace(spark, "upsert") + "/silver_state"
-    state = merge_exports(None, all_snapshots(spark, sf_dir))
+    newest = snapshot_dates(typed(spark, sf_dir)).agg(F.max("export_date")).first()[0]
+    state = merge_exports(None, all_snapshots(spark, sf_dir), newest)
     write_parquet(state, path)
     return silver_from_state(spark.read.parquet(path))
 
