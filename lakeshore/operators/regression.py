@@ -41,11 +41,14 @@ KEY = "sample_id"
 def usable_samples(raw: DataFrame, key: str = KEY, columns: Sequence[str] = (*FEATURES, LABEL)) -> DataFrame:
     """Exact repeats count once; a key carrying two different rows is dropped entirely.
 
-    One aggregation by key: the distinct rows of each key are collected
-    (map-side combined, so repeats never cross the network twice).
+    One aggregation by key keeps only the smallest and the greatest row of
+    each key (combined map-side, so a key with very many rows costs two rows
+    of state): the key's rows are all equal exactly when those two are equal,
+    NULL equal to NULL.
     """
-    grouped = raw.groupBy(key).agg(F.collect_set(F.struct(*columns)).alias("_rows"))
-    return grouped.filter(F.size("_rows") == 1).select(key, *[F.col("_rows")[0][c].alias(c) for c in columns])
+    row = F.struct(*columns)
+    grouped = raw.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    return grouped.filter(F.col("_lo").eqNullSafe(F.col("_hi"))).select(key, *[F.col("_lo")[c].alias(c) for c in columns])
 
 
 def feature_table(raw: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, key: str = KEY) -> DataFrame:
