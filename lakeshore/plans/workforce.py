@@ -538,3 +538,37 @@ SILVER_EMPLOYEE_UPSERT_SQL = (
     "SELECT latest.*, e.first_seen_export, coalesce(e.changed_at, e.first_seen_export) AS last_changed_export "
     "FROM latest JOIN e USING (employee_id)"
 )
+
+
+# --------------------------------------------------------------------------- cost centres
+
+
+def headcount_by_cost_center(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Current headcount rolled up from departments to their cost centres.
+
+    One row per cost centre of the department list, with its number of
+    listed departments and current employees (0 if none), plus one row with
+    a NULL cost centre for employees whose department is NULL or not listed.
+    Employees are counted per department first, so the join is between two
+    department-sized tables.
+    """
+    counts = headcount(current_employees(spark, sf_dir), "department_id")
+    counts = counts.select(F.col("department_id").cast("bigint").alias("department_id"), "headcount")
+    depts = read_input(spark, sf_dir, "departments").select("department_id", "cost_center")
+    joined = depts.join(counts, depts["department_id"] == counts["department_id"], "full_outer").select(
+        depts["cost_center"], depts["department_id"].alias("listed"), F.coalesce(counts["headcount"], F.lit(0)).alias("h")
+    )
+    return joined.groupBy("cost_center").agg(
+        F.count("listed").cast("bigint").alias("departments"),
+        F.sum("h").cast("bigint").alias("headcount"),
+    )
+
+
+HEADCOUNT_BY_COST_CENTER_SQL = (
+    _W
+    + ", h AS (SELECT CAST(department_id AS BIGINT) AS department_id, count(*) AS n FROM latest GROUP BY 1) "
+    "SELECT cost_center, count(DISTINCT d.department_id) AS departments, coalesce(sum(h.n), 0) AS headcount "
+    "FROM departments d LEFT JOIN h ON h.department_id = d.department_id GROUP BY cost_center "
+    "UNION ALL SELECT NULL, 0, sum(n) FROM h WHERE department_id IS NULL OR department_id NOT IN "
+    "(SELECT department_id FROM departments) HAVING count(*) > 0"
+)
