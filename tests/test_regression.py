@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from elastic_net_reference import elastic_net
+from elastic_net_exact import elastic_net
 from lakeshore.operators.regression import (
     FEATURES,
     LABEL,
