@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore.operators.versions import VersionedTable
-from lakeshore.plans.roster import ROSTER_SCHEMA, replay
+from lakeshore.plans.roster import ROSTER_SCHEMA, rejections, replay
 from lakeshore.sources.tables import read_if_exists
 
 ROSTER_WRITES_SCHEMA = T.StructType(
@@ -41,13 +41,31 @@ def _staged(spark: SparkSession, staging_path: str) -> DataFrame | None:
     return None if df is None else df.select(*ROSTER_WRITES_SCHEMA.names)
 
 
+def _last_settled(spark: SparkSession, table_path: str) -> int:
+    """The greatest command number already applied or rejected (-1 if none).
+
+    Commands are settled in order, so everything up to it is settled.
+    """
+    table = VersionedTable(spark, table_path, ROSTER_SCHEMA)
+    applied = table.history().select(F.max("source_seq")).first()[0]
+    rejected = rejections(spark, table_path).select(F.max("write_seq")).first()[0]
+    return max(x for x in (applied, rejected, -1) if x is not None)
+
+
 def apply_roster_batch(batch: DataFrame, batch_id: int, staging_path: str, table_path: str) -> None:
-    """Stage one micro-batch, then apply every command known to be whole."""
+    """Stage one micro-batch, then apply every command known to be whole.
+
+    Only staged rows after the last settled command are looked at, so the
+    work per micro-batch does not grow with the length of the stream.
+    """
     spark = batch.sparkSession
     batch.write.mode("overwrite").parquet(f"{staging_path}/batch_id={batch_id}")
-    staged = _staged(spark, staging_path)
-    newest = staged.select(F.max("write_seq")).first()[0]
-    whole = staged.filter(F.col("write_seq") < F.lit(newest))
+    settled = _last_settled(spark, table_path)
+    open_rows = _staged(spark, staging_path).filter(F.col("write_seq") > F.lit(settled))
+    newest = open_rows.select(F.max("write_seq")).first()[0]
+    if newest is None:
+        return
+    whole = open_rows.filter(F.col("write_seq") < F.lit(newest))
     if whole.take(1):
         replay(spark, whole, table_path)
 
@@ -56,7 +74,8 @@ def finish_roster_stream(spark: SparkSession, staging_path: str, table_path: str
     """Apply the commands still waiting once the source has no more rows."""
     staged = _staged(spark, staging_path)
     if staged is not None:
-        replay(spark, staged, table_path)
+        settled = _last_settled(spark, table_path)
+        replay(spark, staged.filter(F.col("write_seq") > F.lit(settled)), table_path)
     return VersionedTable(spark, table_path, ROSTER_SCHEMA)
 
 
