@@ -301,7 +301,11 @@ class VersionedTable:
         return self._commit(rows, schema, "UPDATE", written_at, source_seq, batch_rows, unmatched)
 
     def _current_with_keys(self, schema: T.StructType | None = None) -> DataFrame:
-        """The newest version's rows with their row keys, in ``schema`` (NULL for new columns)."""
+        """The newest audited version's rows with their row keys, in ``schema`` (NULL for new columns).
+
+        Partitions above the newest audited version (being written, or left by
+        a failed attempt) are never read.
+        """
         log = self._log()
         version = log[-1]["version"]
         base = max(r["version"] for r in log if r["operation"] == "OVERWRITE")
@@ -310,7 +314,7 @@ class VersionedTable:
         if schema is not None:
             extra = [f for f in schema.fields if f.name not in full.names]
             full = T.StructType([*extra, *full.fields])
-        rows = self.spark.read.schema(full).parquet(f"{self.path}/rows").filter(F.col("_version") >= base)
+        rows = self.spark.read.schema(full).parquet(f"{self.path}/rows").filter(F.col("_version").between(base, version))
         if updated:
             w = Window.partitionBy(*ROW_KEY).orderBy(F.desc("_version"))
             rows = rows.withColumn("_newest", F.row_number().over(w)).filter(F.col("_newest") == 1)

@@ -106,3 +106,16 @@ def test_replay_matches_the_plain_model(spark, data_root, which):
     assert got == outcomes
     replay(spark, writes, path)  # a rerun applies nothing twice
     assert VersionedTable(spark, path, SCHEMA).latest_version() == versions[-1]["version"]
+
+
+def test_partitions_above_the_audit_are_ignored(spark):
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="vt-") + "/t", SCHEMA)
+    table.overwrite(spark.createDataFrame([(1, "a")], SCHEMA), T0)
+    # rows of a version whose audit row was never written, as a failed write leaves them
+    stray = spark.createDataFrame([(1, "stray", 9, 9)], "id bigint, name string, _row_version int, _row_id bigint")
+    stray.write.parquet(f"{table.path}/rows/_version=1")
+    fresh = VersionedTable(spark, table.path, SCHEMA)
+    assert _rows(fresh.read()) == Counter({(1, "a"): 1})
+    fresh.update_by_key(spark.createDataFrame([(1, "b")], SCHEMA), "id", T0)
+    assert _rows(fresh.read()) == Counter({(1, "b"): 1})
+    assert fresh.history().first()["matched_rows"] == 1
