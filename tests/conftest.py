@@ -3,10 +3,19 @@ import sys
 import tempfile
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(__file__))
 
+# Every example runs Spark jobs, so the default search is small; set
+# HYPOTHESIS_PROFILE=thorough for a longer one.
+for _name, _examples in (("spark", 6), ("thorough", 40)):
+    settings.register_profile(
+        _name, max_examples=_examples, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture]
+    )
+settings.load_profile(os.environ.get("HYPOTHESIS_PROFILE", "spark"))
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:

@@ -4,7 +4,7 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from lakeshore.plans.roster import command_log, command_outcomes, replay
@@ -50,7 +50,6 @@ def logs(draw):
     return out
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=logs(), cut=st.integers(min_value=0, max_value=7))
 def test_random_logs_match_the_model(spark, rows, cut):
     versions, outcomes = replay_model(rows)
