@@ -63,36 +63,44 @@ def chain_to_top(edges: DataFrame) -> DataFrame:
     )
 
 
+def _union(pieces: list[DataFrame]) -> DataFrame:
+    out = pieces[0]
+    for piece in pieces[1:]:
+        out = out.unionByName(piece)
+    return out
+
+
 def ancestor_pairs(edges: DataFrame) -> DataFrame:
     """Every distinct (employee_id, ancestor) pair along the upward chains.
 
     Ancestors include managers that are not nodes themselves. A node's own
     id is never its ancestor, even inside a cycle. Expands one level per
     round (semi-naive: only the newest pairs are extended); pairs already
-    found are removed, so cycles terminate.
+    found are removed, so cycles terminate. Each round's new pairs are
+    checkpointed once as their own piece, so no pair is written twice.
     """
     up = edges.filter(F.col("manager_id").isNotNull()).select(
         F.col("employee_id").alias("_e"), F.col("manager_id").alias("_up")
     )
-    found = (
+    first = (
         edges.filter(F.col("manager_id").isNotNull() & (F.col("manager_id") != F.col("employee_id")))
         .select("employee_id", F.col("manager_id").alias("ancestor"))
         .distinct()
         .checkpoint()
     )
-    frontier = found
+    pieces = [first]
+    frontier = first
     while frontier.take(1):
-        nxt = (
+        frontier = (
             frontier.join(up, frontier["ancestor"] == up["_e"])
             .select("employee_id", F.col("_up").alias("ancestor"))
             .filter(F.col("employee_id") != F.col("ancestor"))
             .distinct()
-            .join(found, ["employee_id", "ancestor"], "left_anti")
+            .join(_union(pieces), ["employee_id", "ancestor"], "left_anti")
             .checkpoint()
         )
-        found = found.unionByName(nxt).checkpoint()
-        frontier = nxt
-    return found
+        pieces.append(frontier)
+    return _union(pieces)
 
 
 def span_of_control(edges: DataFrame) -> DataFrame:
