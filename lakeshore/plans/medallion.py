@@ -16,6 +16,7 @@ from lakeshore.operators.layers import (
     SILVER_COLUMNS,
     headcount,
     latest_export,
+    latest_export_files,
     normalize_missing,
     snapshots,
     typed_exports,
@@ -112,14 +113,24 @@ SILVER_LATEST_EXPORT_SQL = "WITH " + EXPORT_LAYERS_SQL + " SELECT * FROM latest"
 def export_file_read(spark: SparkSession, sf_dir: str, export_date=None) -> DataFrame:
     """Raw rows of one dated export (default: the greatest date in any file name).
 
-    Every file and delivery of that date is kept, repeats included.
+    Every file and delivery of that date is kept, repeats included. The
+    date's files are named in the scan filter (from the one-row-per-file
+    list), so Parquet skips the row groups of other exports.
     """
     bronze = with_export_date(landed(spark, sf_dir))
+    files = bronze.select("source_file", "export_date").filter(F.col("export_date").isNotNull()).distinct()
     if export_date is None:
-        export_date = bronze.select(F.max("export_date")).scalar()
+        latest, names = latest_export_files(bronze)
     else:
-        export_date = F.lit(export_date).cast("date")
-    return bronze.filter(F.col("export_date") == export_date).select(*LANDING_COLUMNS, *EXPORT_COLUMNS)
+        latest = F.lit(export_date).cast("date")
+        names = sorted(r[0] for r in files.filter(F.col("export_date") == latest).collect())
+    if not names:
+        return bronze.limit(0).select(*LANDING_COLUMNS, *EXPORT_COLUMNS)
+    return (
+        bronze.filter(F.col("source_file").isin(names))
+        .filter(F.col("export_date") == latest)
+        .select(*LANDING_COLUMNS, *EXPORT_COLUMNS)
+    )
 
 
 EXPORT_FILE_READ_SQL = (
