@@ -429,8 +429,12 @@ class VersionedTable:
         self._log().extend(Row(**dict(zip(AUDIT_SCHEMA.names, e))) for e in entries)
 
     def _write_versions(self, rows: DataFrame) -> None:
-        """Write rows into their ``_version`` partitions, replacing only those partitions."""
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_version").parquet(
+        """Write rows into their ``_version`` partitions, replacing only those partitions.
+
+        Rows are rebalanced by version first: few files per version, and a
+        large version is still spread over several tasks.
+        """
+        rows.hint("rebalance", "_version").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_version").parquet(
             f"{self.path}/rows"
         )
 

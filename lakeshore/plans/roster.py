@@ -56,7 +56,7 @@ def command_log(writes: DataFrame) -> list:
 
 def stage_commands(writes: DataFrame, path: str) -> DataFrame:
     """Store the command rows partitioned by command number, so each command reads only its rows."""
-    writes.write.mode("overwrite").partitionBy("write_seq").parquet(path)
+    writes.hint("rebalance", "write_seq").write.mode("overwrite").partitionBy("write_seq").parquet(path)
     return writes.sparkSession.read.schema(writes.schema).parquet(path)
 
 

@@ -47,7 +47,15 @@ def write_parquet(
     mode: str = "overwrite",
     dynamic: bool = False,
 ) -> None:
-    """Write a DataFrame as Parquet; ``dynamic`` replaces only the partitions written."""
+    """Write a DataFrame as Parquet; ``dynamic`` replaces only the partitions written.
+
+    A partitioned write first rebalances the rows by the partition columns,
+    so each table partition gets a few large files instead of one small file
+    per task; adaptive execution still splits an oversized partition over
+    several tasks, so a hot partition value does not land on one task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
