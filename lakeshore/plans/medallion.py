@@ -207,7 +207,7 @@ def refresh_medallion(
     write_bronze(read_landed_exports(spark, exports_path), bronze_path)
     bronze = read_bronze(spark, bronze_path)
 
-    silver = latest_export(typed_exports(bronze.drop("export_date")), as_of)
+    silver = latest_export(typed_exports(bronze), as_of)
     silver_name = publish_table(spark, silver, target_schema, "silver_employees", base)
     stored_silver = spark.table(silver_name)
     gold_dept = publish_table(spark, department_headcount(stored_silver), target_schema, "gold_headcount_department", base)
