@@ -54,3 +54,23 @@ def test_merge_in_batches_equals_one_merge(spark, data_root):
     assert _rows(silver_from_state(whole).drop("first_seen_export", "last_changed_export")) == _rows(
         workforce.current_employees(spark, folder)
     )
+
+
+def test_failed_publish_leaves_the_previous_table(spark):
+    from lakeshore.sources.tables import publish_table
+
+    schema = f"pub_{uuid.uuid4().hex[:8]}"
+    base = tempfile.mkdtemp(prefix="publish-")
+    name = publish_table(spark, spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), schema, "t", base)
+    failing = spark.createDataFrame([(3, "c")], "k int, v string").select(
+        "k", F.when(F.col("k") > 0, F.raise_error(F.lit("boom"))).otherwise(F.col("v")).alias("v")
+    )
+    try:
+        publish_table(spark, failing, schema, "t", base)
+    except Exception:
+        pass
+    else:
+        raise AssertionError("the failing write did not fail")
+    assert _rows(spark.table(name)) == Counter({(1, "a"): 1, (2, "b"): 1})
+    publish_table(spark, spark.createDataFrame([(5, "e")], "k int, v string"), schema, "t", base)
+    assert _rows(spark.table(name)) == Counter({(5, "e"): 1})

@@ -119,3 +119,27 @@ def test_partitions_above_the_audit_are_ignored(spark):
     fresh.update_by_key(spark.createDataFrame([(1, "b")], SCHEMA), "id", T0)
     assert _rows(fresh.read()) == Counter({(1, "b"): 1})
     assert fresh.history().first()["matched_rows"] == 1
+
+
+def test_version_diff_counts_copies_with_nulls(spark):
+    from lakeshore.plans.roster import version_diff
+
+    a = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], SCHEMA)
+    b = spark.createDataFrame([(1, "a", None), (2, None, None), (2, None, None), (4, "d", "US")],
+                              "id bigint, name string, country string")
+    got = sorted((r["change"], r["id"], r["name"], r["country"], r["copies"]) for r in version_diff(a, b).collect())
+    assert got == [("added", 2, None, None, 1), ("added", 4, "d", "US", 1),
+                   ("removed", 1, "a", None, 1), ("removed", 3, "c", None, 1)]
+
+
+def test_schema_listing_per_version(spark, data_root):
+    from lakeshore.plans.roster import roster_append_evolved
+
+    folder = os.path.join(data_root, "sf0.001")
+    versions, _ = replay_model(_model_rows(folder))
+    got = {}
+    for r in roster_append_evolved(spark, folder).collect():
+        got.setdefault(r["version"], []).append((r["position"], r["column_name"], r["data_type"]))
+    for v in versions:
+        want = [(i + 1, c, "BIGINT" if c == "id" else "STRING") for i, c in enumerate(v["schema"])]
+        assert sorted(got[v["version"]]) == want
