@@ -116,7 +116,7 @@ def command_outcomes(spark: SparkSession, table: VersionedTable, commands: list)
     return accepted.unionByName(rejected).select(*OUTCOME_SCHEMA.names)
 
 
-def replay(spark: SparkSession, writes: DataFrame, table_path: str) -> VersionedTable:
+def replay(spark: SparkSession, writes: DataFrame, table_path: str, stage: bool = True) -> VersionedTable:
     """Apply the commands of ``writes`` in order to the versioned table at ``table_path``.
 
     Commands the table has already applied (audited) or rejected are
@@ -124,7 +124,10 @@ def replay(spark: SparkSession, writes: DataFrame, table_path: str) -> Versioned
     pending commands are decided on the driver from the command log; the
     rejections are recorded first and the new versions are written with a
     fixed number of jobs, their audit rows last, so a failed run leaves no
-    command applied in part.
+    command applied in part. With ``stage`` the pending rows are first stored
+    partitioned by command number, so the apply step reads each command's
+    rows by partition pruning; callers whose rows are already stored pass
+    ``stage=False``.
     """
     table = VersionedTable(spark, table_path, ROSTER_SCHEMA)
     done = applied_commands(spark, table)
@@ -154,9 +157,11 @@ def replay(spark: SparkSession, writes: DataFrame, table_path: str) -> Versioned
             f"{table_path}/_rejected"
         )
     if plan:
-        folder = f"{table_path}/_staged/{pending[0]['write_seq']}-{pending[-1]['write_seq']}"
-        staged = stage_commands(writes.filter(F.col("write_seq").isin([p["seq"] for p in plan])), folder)
-        table.apply_plan(plan, staged, key="id", seq_col="write_seq")
+        rows = writes.filter(F.col("write_seq").isin([p["seq"] for p in plan]))
+        if stage:
+            folder = f"{table_path}/_staged/{pending[0]['write_seq']}-{pending[-1]['write_seq']}"
+            rows = stage_commands(rows, folder)
+        table.apply_plan(plan, rows, key="id", seq_col="write_seq")
     return table
 
 

@@ -67,7 +67,7 @@ def apply_roster_batch(batch: DataFrame, batch_id: int, staging_path: str, table
         return
     whole = open_rows.filter(F.col("write_seq") < F.lit(newest))
     if whole.take(1):
-        replay(spark, whole, table_path)
+        replay(spark, whole, table_path, stage=False)
 
 
 def finish_roster_stream(spark: SparkSession, staging_path: str, table_path: str) -> VersionedTable:
@@ -75,7 +75,7 @@ def finish_roster_stream(spark: SparkSession, staging_path: str, table_path: str
     staged = _staged(spark, staging_path)
     if staged is not None:
         settled = _last_settled(spark, table_path)
-        replay(spark, staged.filter(F.col("write_seq") > F.lit(settled)), table_path)
+        replay(spark, staged.filter(F.col("write_seq") > F.lit(settled)), table_path, stage=False)
     return VersionedTable(spark, table_path, ROSTER_SCHEMA)
 
 
