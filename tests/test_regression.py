@@ -104,3 +104,17 @@ def test_r2_is_null_without_label_variance(spark):
     df = spark.createDataFrame([("b", 3.0, 2.0), ("b", 3.0, 3.5)], "split string, progression double, prediction double")
     row = regression_metrics(df).first()
     assert row["r2"] is None and row["mse"] == pytest.approx(0.625)
+
+
+def test_one_feature_fit_matches_the_closed_form(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    data = _train(spark, folder)
+    pdf = data.toPandas()
+    x, y = pdf["bmi"].to_numpy(float), pdf[LABEL].to_numpy(float)
+    for alpha, ratio in [(0.05, 0.05), (2.0, 0.5)]:
+        c = ((x - x.mean()) * (y - y.mean())).mean()
+        w = np.sign(c) * max(abs(c) - alpha * ratio, 0.0) / (x.var() + alpha * (1 - ratio))
+        b = y.mean() - w * x.mean()
+        got = dict(coefficients(fit_elastic_net(data, alpha, ratio, features=["bmi"]), features=["bmi"]))
+        assert got["bmi"] == pytest.approx(w, rel=1e-6)
+        assert got["intercept"] == pytest.approx(b, rel=1e-6)
