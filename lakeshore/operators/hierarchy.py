@@ -38,7 +38,10 @@ def chain_to_top(edges: DataFrame) -> DataFrame:
     unresolved = state.filter(~F.col("done")).count()
     while unresolved:
         hop = state.select(
-            F.col("node").alias("_n"), F.col("ptr").alias("_ptr"), F.col("dist").alias("_dist"), F.col("done").alias("_done")
+            F.col("node").alias("_n"),
+            F.col("ptr").alias("_ptr"),
+            F.col("dist").alias("_dist"),
+            F.col("done").alias("_done"),
         )
         state = (
             state.join(hop, state["ptr"] == hop["_n"], "left")

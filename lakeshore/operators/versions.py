@@ -175,7 +175,8 @@ class VersionedTable:
         for f in batch.schema.fields:
             known = by_name.get(f.name.lower())
             if known is not None and known.dataType != f.dataType and not isinstance(f.dataType, T.NullType):
-                raise SchemaEnforcementError([f"{f.name} ({f.dataType.simpleString()} vs {known.dataType.simpleString()})"])
+                clash = f"{f.name} ({f.dataType.simpleString()} vs {known.dataType.simpleString()})"
+                raise SchemaEnforcementError([clash])
         if unknown and not merge_schema:
             raise SchemaEnforcementError([f.name for f in unknown])
         return T.StructType([*current.fields, *[T.StructField(f.name, f.dataType) for f in unknown]])
@@ -234,7 +235,10 @@ class VersionedTable:
     def overwrite(self, batch: DataFrame, written_at=None, merge_schema: bool = False, source_seq: int | None = None,
                   batch_rows: int | None = None) -> int:
         """Replace all rows; earlier versions stay readable. Returns the new version."""
-        schema = self.check_schema(batch, merge_schema) if self.latest_version() is not None or merge_schema else self._first_schema(batch)
+        if self.latest_version() is not None or merge_schema:
+            schema = self.check_schema(batch, merge_schema)
+        else:
+            schema = self._first_schema(batch)
         rows = self._new_rows(batch, schema, self._next_version())
         return self._commit(rows, schema, "OVERWRITE", written_at, source_seq, batch_rows)
 
@@ -434,7 +438,8 @@ class VersionedTable:
         Rows are rebalanced by version first: few files per version, and a
         large version is still spread over several tasks.
         """
-        rows.hint("rebalance", "_version").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_version").parquet(
+        writer = rows.hint("rebalance", "_version").write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy("_version").parquet(
             f"{self.path}/rows"
         )
 
@@ -477,11 +482,14 @@ class VersionedTable:
         def assigned(f: T.StructField) -> Column:
             seqs = [p["seq"] for p in updating if f.name.lower() in {c.lower() for c in p["columns"]}]
             value = F.struct(F.col(f.name).cast(f.dataType).alias("v"))
-            return (F.when(seq.isin(seqs), value) if seqs else F.lit(None).cast(f"struct<v: {f.dataType.simpleString()}>")).alias(
+            nothing = F.lit(None).cast(f"struct<v: {f.dataType.simpleString()}>")
+            return (F.when(seq.isin(seqs), value) if seqs else nothing).alias(
                 f"_a_{f.name}"
             )
 
-        assign = per_key.select(version_of[seq].cast("int").alias("_u"), F.col(key).alias("_k"), *[assigned(f) for f in value_cols])
+        assign = per_key.select(
+            version_of[seq].cast("int").alias("_u"), F.col(key).alias("_k"), *[assigned(f) for f in value_cols]
+        )
         reach = (F.col(key) == F.col("_k")) & (F.col("_u") > F.col("_from")) & (F.col("_u") < F.col("_until"))
         events = alive.join(assign, reach, "inner")
         w = Window.partitionBy(*ROW_KEY).orderBy("_u").rowsBetween(Window.unboundedPreceding, 0)
