@@ -60,29 +60,46 @@ def null_safe_differs(a: str | Column, b: str | Column) -> Column:
 
 
 def movement(snaps: DataFrame, cal: DataFrame | None = None) -> DataFrame:
-    """Per export date: headcount, joiners, leavers and returners against the preceding export."""
+    """Per export date: headcount, joiners, leavers and returners against the preceding export.
+
+    One pass over the snapshots: every employee row counts towards its own
+    export date (headcount, joiner, returner) and, when the employee is gone
+    from the next export, towards that next date as a leaver. Both kinds of
+    event go through a single aggregation, so the snapshots are computed once.
+    """
     cal = export_calendar(snaps) if cal is None else cal
     seq = employee_sequence(snaps.select("export_date", "employee_id")).join(cal, "export_date")
     joined_now = F.col("emp_prev_date").isNull() | (F.col("emp_prev_date") != F.col("prev_date"))
     returned = F.col("emp_prev_date").isNotNull() & (F.col("emp_prev_date") != F.col("prev_date"))
-    here = seq.groupBy("export_date").agg(
-        F.count(F.lit(1)).alias("headcount"),
-        F.count(F.when(joined_now, 1)).alias("joiners"),
-        F.count(F.when(returned, 1)).alias("returners"),
-    )
     gone = F.col("next_date").isNotNull() & (
         F.col("emp_next_date").isNull() | (F.col("emp_next_date") != F.col("next_date"))
     )
-    leavers = (
-        seq.filter(gone)
-        .groupBy(F.col("next_date").alias("export_date"))
-        .agg(F.count(F.lit(1)).alias("leavers"))
+
+    def event(day, here, joiner, returner, leaver):
+        return F.struct(
+            day.alias("export_date"),
+            here.cast("int").alias("h"),
+            joiner.cast("int").alias("j"),
+            returner.cast("int").alias("r"),
+            leaver.cast("int").alias("l"),
+        )
+
+    events = seq.select(
+        F.inline(
+            F.array(
+                event(F.col("export_date"), F.lit(1), joined_now, returned, F.lit(0)),
+                event(F.col("next_date"), F.lit(0), F.lit(0), F.lit(0), gone),
+            )
+        )
+    ).filter(F.col("export_date").isNotNull())
+    per_date = events.groupBy("export_date").agg(
+        F.sum("h").alias("headcount"), F.sum("j").alias("joiners"), F.sum("l").alias("leavers"), F.sum("r").alias("returners")
     )
-    return here.join(leavers, "export_date", "left").select(
+    return per_date.filter(F.col("headcount") > 0).select(
         "export_date",
         F.col("headcount").cast("bigint"),
         F.col("joiners").cast("bigint"),
-        F.coalesce("leavers", F.lit(0)).cast("bigint").alias("leavers"),
+        F.col("leavers").cast("bigint"),
         F.col("returners").cast("bigint"),
     )
 

@@ -32,8 +32,14 @@ def all_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The export calendar, from the dates alone (no snapshot de-duplication)."""
-    return export_calendar(snapshot_dates(typed(spark, sf_dir)))
+    """The export calendar as a small local table.
+
+    The snapshot dates (one row per export date) are collected in one job
+    that reads only the file path and employee id columns, so the queries
+    that join the calendar carry no second scan of the exports.
+    """
+    dates = [r[0] for r in snapshot_dates(typed(spark, sf_dir)).collect()]
+    return export_calendar(spark.createDataFrame([(d,) for d in dates], "export_date date"))
 
 
 # --------------------------------------------------------------------------- trends and movements
@@ -172,39 +178,45 @@ EMPLOYEE_HISTORY_SCD2_SQL = (
 
 
 def attrition(snaps: DataFrame, cal: DataFrame | None = None) -> DataFrame:
-    """Yearly leavers per department over the department's mean headcount in that year."""
+    """Yearly leavers per department over the department's mean headcount in that year.
+
+    One pass over the snapshots: every employee row adds one to its
+    department's headcount total for the year of its export, and, when the
+    employee is gone from the next export, one leaver to that department in
+    the year of the next export. The mean headcount is the total over the
+    number of exports in the year (a department absent from an export adds 0).
+    """
     cal = export_calendar(snaps) if cal is None else cal
     per_year = cal.groupBy(F.year("export_date").alias("year")).agg(F.count(F.lit(1)).alias("snapshots"))
-    avg = (
-        headcount(snaps, ["export_date", "department_id"], "h")
-        .groupBy("department_id", F.year("export_date").alias("year"))
-        .agg(F.sum("h").alias("total"))
-        .join(per_year, "year")
-        .select("department_id", "year", (F.col("total") / F.col("snapshots")).alias("avg_headcount"))
-    )
     seq = employee_sequence(snaps.select("employee_id", "export_date", "department_id")).join(
         cal.select("export_date", "next_date"), "export_date"
     )
-    left = F.col("next_date").isNotNull() & (
+    gone = F.col("next_date").isNotNull() & (
         F.col("emp_next_date").isNull() | (F.col("emp_next_date") != F.col("next_date"))
     )
-    leavers = (
-        seq.filter(left)
-        .groupBy(F.col("department_id").alias("l_department_id"), F.year("next_date").alias("l_year"))
-        .agg(F.count(F.lit(1)).alias("leavers"))
-    )
-    joined = avg.filter(F.col("avg_headcount") > 0).join(
-        leavers,
-        avg["department_id"].eqNullSafe(leavers["l_department_id"]) & (avg["year"] == leavers["l_year"]),
-        "left",
+
+    def event(day, present, leaver):
+        return F.struct(
+            F.col("department_id").alias("department_id"),
+            F.year(day).alias("year"),
+            present.cast("int").alias("present"),
+            leaver.cast("int").alias("leaver"),
+        )
+
+    events = seq.select(
+        F.inline(F.array(event(F.col("export_date"), F.lit(1), F.lit(0)), event(F.col("next_date"), F.lit(0), gone)))
+    ).filter(F.col("year").isNotNull())
+    totals = events.groupBy("department_id", "year").agg(
+        F.sum("present").alias("total"), F.sum("leaver").alias("leavers")
     )
-    n_left = F.coalesce("leavers", F.lit(0)).cast("bigint")
+    joined = totals.filter(F.col("total") > 0).join(per_year, "year")
+    avg = F.col("total") / F.col("snapshots")
     return joined.select(
         "department_id",
         F.col("year").cast("int").alias("year"),
-        n_left.alias("leavers"),
-        F.col("avg_headcount").cast("double"),
-        (n_left / F.col("avg_headcount")).alias("attrition_rate"),
+        F.col("leavers").cast("bigint").alias("leavers"),
+        avg.cast("double").alias("avg_headcount"),
+        (F.col("leavers") / avg).alias("attrition_rate"),
     )
 
 
