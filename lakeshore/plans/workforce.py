@@ -13,7 +13,8 @@ from lakeshore.operators.history import (
     null_safe_differs,
     validity_ranges,
 )
-from lakeshore.operators.layers import ATTRIBUTE_COLUMNS, headcount, snapshot_dates, snapshots
+from lakeshore.operators.layers import ATTRIBUTE_COLUMNS, headcount, snapshot_dates, snapshots, typed_exports
+from lakeshore.sources.exports import read_landed_exports, table_path
 from lakeshore.plans.export_sql import EXPORT_LAYERS_SQL
 from lakeshore.plans.medallion import current_employees, typed
 from lakeshore.session import new_workspace
@@ -38,7 +39,8 @@ def calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
     that reads only the file path and employee id columns, so the queries
     that join the calendar carry no second scan of the exports.
     """
-    dates = [r[0] for r in snapshot_dates(typed(spark, sf_dir)).collect()]
+    rows = typed_exports(read_landed_exports(spark, table_path(sf_dir, "staff_exports")))
+    dates = [r[0] for r in snapshot_dates(rows).collect()]
     return export_calendar(spark.createDataFrame([(d,) for d in dates], "export_date date"))
 
 
