@@ -32,6 +32,18 @@ def all_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     return snapshots(typed(spark, sf_dir))
 
 
+def _snapshot_date_list(spark: SparkSession, sf_dir: str) -> list:
+    """The snapshot dates, collected (one row per export date) from a two-column scan."""
+    rows = typed_exports(read_landed_exports(spark, table_path(sf_dir, "staff_exports")))
+    return sorted(r[0] for r in snapshot_dates(rows).collect() if r[0] is not None)
+
+
+def latest_snapshot_date(spark: SparkSession, sf_dir: str):
+    """The greatest export date that has a snapshot, or None."""
+    dates = _snapshot_date_list(spark, sf_dir)
+    return dates[-1] if dates else None
+
+
 def calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The export calendar as a small local table.
 
@@ -39,8 +51,7 @@ def calendar(spark: SparkSession, sf_dir: str) -> DataFrame:
     that reads only the file path and employee id columns, so the queries
     that join the calendar carry no second scan of the exports.
     """
-    rows = typed_exports(read_landed_exports(spark, table_path(sf_dir, "staff_exports")))
-    dates = [r[0] for r in snapshot_dates(rows).collect()]
+    dates = _snapshot_date_list(spark, sf_dir)
     return export_calendar(spark.createDataFrame([(d,) for d in dates], "export_date date"))
 
 
@@ -246,7 +257,7 @@ ATTRITION_RATE_DEPARTMENT_SQL = (
 def hire_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per hiring year: employees ever seen, those still employed at the latest export, and the ratio."""
     snaps = all_snapshots(spark, sf_dir)
-    latest = snapshot_dates(typed(spark, sf_dir)).select(F.max("export_date")).scalar()
+    latest = F.lit(latest_snapshot_date(spark, sf_dir)).cast("date")
     per_employee = snaps.groupBy("employee_id").agg(
         F.min_by("hire_date", F.when(F.col("hire_date").isNotNull(), F.col("export_date"))).alias("hire_date"),
         F.max("export_date").alias("last_seen"),
@@ -536,7 +547,7 @@ def silver_from_state(state: DataFrame) -> DataFrame:
 def silver_employee_upsert(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
     """Maintain silver by merging the exports in date order; return the current rows."""
     path = path or new_workspace(spark, "upsert") + "/silver_state"
-    newest = snapshot_dates(typed(spark, sf_dir)).agg(F.max("export_date")).first()[0]
+    newest = latest_snapshot_date(spark, sf_dir)
     state = merge_exports(None, all_snapshots(spark, sf_dir), newest)
     write_parquet(state, path)
     return silver_from_state(spark.read.parquet(path))
