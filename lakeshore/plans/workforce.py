@@ -597,3 +597,38 @@ HEADCOUNT_BY_COST_CENTER_SQL = (
     "UNION ALL SELECT NULL, 0, sum(n) FROM h WHERE department_id IS NULL OR department_id NOT IN "
     "(SELECT department_id FROM departments) HAVING count(*) > 0"
 )
+
+
+# --------------------------------------------------------------------------- returns after an absence
+
+
+def rehire_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every return of an employee after missing one or more exports.
+
+    One row per (employee_id, returned_at): ``left_after`` is the last export
+    containing the employee before the gap, ``returned_at`` the export they
+    reappear in, and ``exports_missed`` the number of exports between them.
+    Uses the per-employee sequence and the export calendar's running number.
+    """
+    cal = calendar(spark, sf_dir)
+    seq = employee_sequence(all_snapshots(spark, sf_dir).select("employee_id", "export_date"))
+    numbered = seq.join(cal.select("export_date", "prev_date", F.col("seq").alias("n")), "export_date").join(
+        cal.select(F.col("export_date").alias("emp_prev_date"), F.col("seq").alias("prev_n")), "emp_prev_date"
+    )
+    returned = F.col("emp_prev_date") != F.col("prev_date")
+    return numbered.filter(returned).select(
+        "employee_id",
+        F.col("emp_prev_date").alias("left_after"),
+        F.col("export_date").alias("returned_at"),
+        (F.col("n") - F.col("prev_n") - 1).cast("int").alias("exports_missed"),
+    )
+
+
+REHIRE_GAPS_SQL = (
+    _W
+    + ", d AS (SELECT export_date, row_number() OVER (ORDER BY export_date) AS n FROM (SELECT DISTINCT export_date FROM snap)), "
+    "s AS (SELECT employee_id, export_date, lag(export_date) OVER (PARTITION BY employee_id ORDER BY export_date) AS prev "
+    "FROM snap) "
+    "SELECT s.employee_id, s.prev AS left_after, s.export_date AS returned_at, CAST(a.n - b.n - 1 AS INTEGER) AS exports_missed "
+    "FROM s JOIN d a ON a.export_date = s.export_date JOIN d b ON b.export_date = s.prev WHERE a.n - b.n > 1"
+)
