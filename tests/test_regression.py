@@ -26,9 +26,11 @@ def _train(spark, folder):
     return P.split_features(spark, folder).filter("split = 'train' AND complete AND labelled")
 
 
-@pytest.mark.parametrize("which", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("which", ["sf0.001", "sf0.01", "odd"])
 def test_fit_matches_exact_solution(spark, data_root, which):
     folder = os.path.join(data_root, which)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} absent")
     data = _train(spark, folder).toPandas()
     w, b = elastic_net(data[list(FEATURES)].to_numpy(float), data[LABEL].to_numpy(float), 0.05, 0.05)
     got = {r["term"]: r["coefficient"] for r in P.elastic_net_fit(spark, folder).collect()}
