@@ -248,8 +248,11 @@ def sample_labelled(docs: DataFrame, labelled: DataFrame, most: int = 8000, long
     ``longest`` characters, by a hash of the id, so the sample is the same for
     the same tables. Null labels are left out.
     """
+    labelled = labelled.dropna()
+    share = 2 * most / max(1, labelled.count())  # spares tasks from sending all they have to the driver
+    labelled = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < min(share, 1.0) * (1 << 30))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).filter(F.length("text") <= longest)
-    rows = texts.join(labelled.dropna(), "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(most)
+    rows = texts.join(labelled, "doc_id").orderBy(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)), "text").limit(most)
     found = rows.select("text", "toxic").collect()
     return [r.text for r in found], np.array([r.toxic for r in found])
 
