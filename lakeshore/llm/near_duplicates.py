@@ -29,6 +29,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from lakeshore.llm.components import connected_components
 from lakeshore.llm.tokens import blocks, hash_words, mix, shingle_hashes
@@ -125,8 +127,10 @@ def _compare_part(hub: np.ndarray, members: list, whole: bool, smallest: int, pe
     """Compare one hub with some members.
 
     ``members`` holds (set id, shingles). Returns the linked set ids and, for
-    those whose partners the hub may not show, arrays of first shingles:
-    (shingle, set id, size, position, stray).
+    those whose partners the hub may not show, arrays of first shingles with
+    the fields of ``_FIRST``. ``shared`` counts a set's shingles that the hub
+    has; the bits of ``lacks`` say in which of 256 groups of the hub's shingles
+    it lacks one, so two sets together lack at least as many as bits are set.
     """
     ids = np.array([m[0] for m in members], dtype=np.int64)
     sizes = np.array([len(m[1]) for m in members], dtype=np.int64)
@@ -134,24 +138,41 @@ def _compare_part(hub: np.ndarray, members: list, whole: bool, smallest: int, pe
     owner = np.repeat(np.arange(len(members)), sizes)
     at = np.searchsorted(hub, hashes)
     in_hub = hub[np.minimum(at, len(hub) - 1)] == hashes
-    shared = np.bincount(owner, weights=in_hub, minlength=len(members)).astype(np.int64)
+    groups = np.bincount(owner[in_hub] * 256 + at[in_hub] % 256, minlength=len(members) * 256).reshape(-1, 256)
+    shared = groups.sum(axis=1)
     linked = shared >= _needed(sizes, np.int64(len(hub)), percent)
     if whole and linked.all():
         return ids[linked], None
+    lacks = np.packbits(groups < np.bincount(np.arange(len(hub)) % 256, minlength=256), axis=1).view(np.int64)
     order = np.lexsort((hashes, in_hub, owner))
-    hashes, owner = hashes[order], owner[order]
+    hashes, owner, in_hub = hashes[order], owner[order], in_hub[order]
     position = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     partner = np.maximum(smallest, -(-sizes * percent // 100))  # the smallest set that can be similar
     first = position < (sizes - _needed(sizes, partner, percent) + 1)[owner]
-    hashes, owner, position = hashes[first], owner[first], position[first]
+    hashes, owner, position, in_hub = hashes[first], owner[first], position[first], in_hub[first]
     if whole:  # no one else can have a shingle that is here once
         _, back, seen = np.unique(hashes, return_inverse=True, return_counts=True)
         again = seen[back] > 1
-        hashes, owner, position = hashes[again], owner[again], position[again]
-    return ids[linked], (hashes.view(np.int64), ids[owner], sizes[owner], position, ~linked[owner])
-
-
-_FIRST = "array<struct<shingle: bigint, set_id: bigint, n: bigint, position: bigint, stray: boolean>>"
+        hashes, owner, position, in_hub = hashes[again], owner[again], position[again], in_hub[again]
+    return ids[linked], (hashes.view(np.int64), ids[owner], sizes[owner], position, ~linked[owner], in_hub,
+                         shared[owner], *lacks[owner].T)
+
+
+_FIRST = pa.struct([
+    ("shingle", pa.int64()), ("set_id", pa.int64()), ("n", pa.int64()), ("position", pa.int64()),
+    ("stray", pa.bool_()), ("in_hub", pa.bool_()), ("shared", pa.int64()), *((f"lacks{i}", pa.int64()) for i in range(4)),
+])
+_COMPARED = StructType([
+    StructField("hub", LongType()), StructField("hub_size", LongType()), StructField("linked", ArrayType(LongType())),
+    StructField("first", ArrayType(from_arrow_type(_FIRST))),
+])
+#: Whether two sets can be similar if this is the first shingle they share; ``_2`` marks the second set. What
+#: they share is at most what comes after it in either, and of the hub's shingles only those that neither lacks.
+_POSSIBLE = """set_id != set_id_2 AND (n > n_2 OR n = n_2 AND set_id > set_id_2) AND (stray OR stray_2)
+    AND least(n - position, n_2 - position_2) * {whole} >= {percent} * (n + n_2)
+    AND (if(in_hub, 0, least(n - shared - position, n_2 - shared_2 - position_2))
+        + least(shared, shared_2, hub_size - bit_count(lacks0 | lacks0_2) - bit_count(lacks1 | lacks1_2)
+            - bit_count(lacks2 | lacks2_2) - bit_count(lacks3 | lacks3_2))) * {whole} >= {percent} * (n + n_2)"""
 
 
 def _compare(percent: int):
@@ -159,13 +180,12 @@ def _compare(percent: int):
 
     def finish(key, hub, members, smallest, whole):
         linked, first = _compare_part(hub, members, whole, smallest, percent)
-        kind = pa.list_(pa.struct([("shingle", pa.int64()), ("set_id", pa.int64()), ("n", pa.int64()),
-                                   ("position", pa.int64()), ("stray", pa.bool_())]))
-        rows = pa.array([], kind.value_type)
+        rows = pa.array([], _FIRST)
         if first is not None:
-            rows = pa.StructArray.from_arrays([pa.array(x) for x in first], fields=list(kind.value_type))
+            rows = pa.StructArray.from_arrays([pa.array(x) for x in first], fields=list(_FIRST))
         return pa.record_batch({
             "hub": pa.array([key[0]], pa.int64()),
+            "hub_size": pa.array([len(hub)], pa.int64()),
             "linked": pa.array([linked], pa.list_(pa.int64())),
             "first": pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
         })
@@ -194,7 +214,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare pairs (hub, member) on their full shingles, hub by hub."""
     sized = pairs.join(sets.select(F.col("set_id").alias("member"), "n"), "member")
     parts = sized.groupBy("hub").agg(
-        F.ceil((F.sum("n") + 1) / PART_SHINGLES).alias("parts"), F.min("n").alias("smallest")
+        F.ceil(F.sum(F.col("n") + 64) / PART_SHINGLES).alias("parts"), F.min("n").alias("smallest")
     )
     dealt = sized.join(parts, "hub").select(
         "hub", "member", "parts", "smallest", F.expr("pmod(xxhash64(member), parts)").alias("part")
@@ -205,7 +225,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"), "shingles",
     )
     both = hubs.unionByName(members).repartition("hub", "part").sortWithinPartitions("hub", "part", "member")
-    return both.mapInArrow(_compare(percent), f"hub long, linked array<long>, first {_FIRST}")
+    return both.mapInArrow(_compare(percent), _COMPARED)
 
 
 def near_duplicates(
@@ -255,12 +275,10 @@ def near_duplicates(
 
     compared = stored(_confirm(pairs, sets, percent), "compared")
     links = compared.select(F.col("hub").alias("a"), F.explode("linked").alias("b"))
-    one = compared.select("hub", F.explode("first").alias("x")).select("hub", "x.*")
-    two = one.select("hub", "shingle", *(F.col(c).alias(f"{c}_2") for c in ("set_id", "n", "position", "stray")))
-    rest = one.join(two, ["hub", "shingle"]).filter(
-        f"""set_id != set_id_2 AND (n > n_2 OR n = n_2 AND set_id > set_id_2) AND (stray OR stray_2)
-            AND least(n - position, n_2 - position_2) * {100 + percent} >= {percent} * (n + n_2)"""
-    ).select(F.col("set_id").alias("hub"), F.col("set_id_2").alias("member")).distinct()
+    one = compared.select("hub", "hub_size", F.explode("first").alias("x")).select("hub", "hub_size", "x.*")
+    two = one.select("hub", "shingle", *(F.col(f.name).alias(f"{f.name}_2") for f in _FIRST if f.name != "shingle"))
+    rest = one.join(two, ["hub", "shingle"]).filter(_POSSIBLE.format(whole=100 + percent, percent=percent))
+    rest = rest.select(F.col("set_id").alias("hub"), F.col("set_id_2").alias("member")).distinct()
     rest = _confirm(stored(rest, "rest"), sets, percent)
     links = links.union(rest.select("hub", F.explode("linked")))
 
