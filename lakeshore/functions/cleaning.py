@@ -39,13 +39,13 @@ def parse_integer(c: str | Column, type_name: str = "bigint") -> Column:
     Values outside the target type's range are NULL as well.
     """
     c = _col(c)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast(type_name))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast(type_name))
 
 
 def parse_decimal(c: str | Column, precision: int, scale: int = 2) -> Column:
     """A plain decimal number with at most ``scale`` fraction digits; else NULL."""
     c = _col(c)
-    pattern = f"^[0-9]+(\\.[0-9]{{1,{scale}}})?$"
+    pattern = f"^[0-9]+(\\.[0-9]{{1,{scale}}})?\\z"
     return F.when(c.rlike(pattern), c.try_cast(f"decimal({precision},{scale})"))
 
 
@@ -59,7 +59,7 @@ def parse_day_month_year(c: str | Column, pivot_year: int = DEFAULT_PIVOT_YEAR)
     29 February valid (both centuries' years are leap years alike here).
     """
     c = _col(c)
-    ok = c.rlike("^[0-9]{2}-[A-Za-z]{3}-[0-9]{2}$")
+    ok = c.rlike("^[0-9]{2}-[A-Za-z]{3}-[0-9]{2}\\z")
     parsed = F.try_to_date(c, "dd-MMM-yy")
     return F.when(ok, F.when(F.year(parsed) >= 2000 + pivot_year, F.add_months(parsed, -1200)).otherwise(parsed))
 

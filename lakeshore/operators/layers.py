@@ -104,20 +104,17 @@ def snapshot_dates(typed: DataFrame) -> DataFrame:
 
 
 def latest_export_files(typed: DataFrame, as_of=None) -> tuple[object, list[str]]:
-    """The greatest export date (at most ``as_of``) and the files that carry it.
+    """The greatest export date (at most ``as_of``) with a valid employee, and the files that carry it.
 
-    Only the distinct file paths are aggregated: the result is one row per
-    landed file, so it is safe to bring to the driver.
+    An export without any valid employee id never hides the one before it.
+    Only the latest date's file paths come to the driver.
     """
-    files = typed.select("source_file", "export_date").filter(F.col("export_date").isNotNull())
+    files = typed.filter("employee_id IS NOT NULL AND export_date IS NOT NULL").select("source_file", "export_date")
     if as_of is not None:
         files = files.filter(F.col("export_date") <= F.lit(as_of).cast("date"))
-    files = files.distinct()
-    rows = files.collect()
-    if not rows:
-        return None, []
-    latest = max(r["export_date"] for r in rows)
-    return latest, sorted(r["source_file"] for r in rows if r["export_date"] == latest)
+    by_date = files.groupBy("export_date").agg(F.collect_set("source_file").alias("files"))
+    last = by_date.orderBy(F.desc("export_date")).first()
+    return (last["export_date"], sorted(last["files"])) if last else (None, [])
 
 
 def latest_export(typed: DataFrame, as_of=None) -> DataFrame:

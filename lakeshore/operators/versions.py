@@ -26,7 +26,7 @@ import datetime as dt
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,27 +123,27 @@ class VersionedTable:
     def read(self, version: int | None = None, timestamp=None) -> DataFrame:
         """The table's rows at a version or time (default: the newest), with that version's schema."""
         log = self._log()
-        if not log:
-            raise LookupError("the table has no versions")
+        if not log and version is None and timestamp is None:
+            return self.spark.createDataFrame([], self.initial_schema)
         if timestamp is not None:
             version = self.version_at(timestamp)
         if version is None:
             version = log[-1]["version"]
         entry = self._entry(log, version)
         schema = T.StructType.fromJson(json.loads(entry["schema_json"]))
-        base = max(r["version"] for r in log if r["version"] <= version and r["operation"] == "OVERWRITE")
+        base = max((r["version"] for r in log if r["version"] <= version and r["operation"] == "OVERWRITE"), default=0)
         updated = any(r["operation"] == "UPDATE" for r in log if base < r["version"] <= version)
         full = self._storage_schema(log, version)
-        rows = (
-            self.spark.read.schema(full)
-            .parquet(f"{self.path}/rows")
-            .filter(F.col("_version").between(base, version))
-        )
+        rows = self._stored(full).filter(F.col("_version").between(base, version))
         if updated:
             w = Window.partitionBy(*ROW_KEY).orderBy(F.desc("_version"))
             rows = rows.withColumn("_newest", F.row_number().over(w)).filter(F.col("_newest") == 1)
         return rows.select(*schema.names)
 
+    def _stored(self, schema: T.StructType) -> DataFrame:
+        """Stored rows of all versions, without the marker rows of :meth:`_write_versions`."""
+        return self.spark.read.schema(schema).parquet(f"{self.path}/rows").filter(F.col("_row_id").isNotNull())
+
     def _storage_schema(self, log: list, version: int) -> T.StructType:
         fields: dict[str, T.StructField] = {}
         for r in log:
@@ -203,9 +203,8 @@ class VersionedTable:
         latest = self.latest_version()
         version = 0 if latest is None else latest + 1
         folder = f"{self.path}/rows/_version={version}"
-        observed = Observation(f"write_{version}")
-        rows.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(folder)
-        written = int(observed.get["rows"])
+        rows.write.mode("overwrite").parquet(folder)
+        written = self.spark.read.schema(rows.schema).parquet(folder).count()
         entry = (
             version,
             _as_timestamp(written_at) if written_at is not None else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
@@ -252,8 +251,6 @@ class VersionedTable:
     def append(self, batch: DataFrame, written_at=None, merge_schema: bool = False, operation: str = "APPEND",
                source_seq: int | None = None, batch_rows: int | None = None) -> int:
         """Add rows; omitted columns are NULL, unknown columns fail unless ``merge_schema``."""
-        if self.latest_version() is None:
-            raise LookupError("the table has no versions; overwrite first")
         schema = self.check_schema(batch, merge_schema)
         rows = self._new_rows(batch, schema, self._next_version())
         return self._commit(rows, schema, operation, written_at, source_seq, batch_rows)
@@ -311,21 +308,23 @@ class VersionedTable:
         a failed attempt) are never read.
         """
         log = self._log()
+        if not log:
+            keys = [T.StructField("_row_version", T.IntegerType()), T.StructField("_row_id", T.LongType())]
+            return self.spark.createDataFrame([], T.StructType([*(schema or self.initial_schema).fields, *keys]))
         version = log[-1]["version"]
-        base = max(r["version"] for r in log if r["operation"] == "OVERWRITE")
+        base = max((r["version"] for r in log if r["operation"] == "OVERWRITE"), default=0)
         updated = any(r["operation"] == "UPDATE" for r in log if r["version"] > base)
         full = self._storage_schema(log, version)
         if schema is not None:
             extra = [f for f in schema.fields if f.name not in full.names]
             full = T.StructType([*extra, *full.fields])
-        rows = self.spark.read.schema(full).parquet(f"{self.path}/rows").filter(F.col("_version").between(base, version))
+        rows = self._stored(full).filter(F.col("_version").between(base, version))
         if updated:
             w = Window.partitionBy(*ROW_KEY).orderBy(F.desc("_version"))
             rows = rows.withColumn("_newest", F.row_number().over(w)).filter(F.col("_newest") == 1)
         target = schema or T.StructType.fromJson(json.loads(log[-1]["schema_json"]))
         return rows.select(*target.names, *ROW_KEY)
 
-
     # ------------------------------------------------------------------ many commands at once
 
     def apply_log(self, commands: Sequence[dict], batches: DataFrame, key: str = "id",
@@ -362,8 +361,6 @@ class VersionedTable:
             if clash or (unknown and not cmd["merge_schema"]):
                 outcomes.append((cmd["seq"], None, unknown_text))
                 continue
-            if cmd["operation"] != "OVERWRITE" and latest is None and not plan:
-                raise LookupError("the table has no versions; overwrite first")
             schema = T.StructType([*schema.fields, *[T.StructField(c, types[c.lower()]) for c in unknown]])
             plan.append({**cmd, "version": next_version, "schema": schema, "columns": cols})
             outcomes.append((cmd["seq"], next_version, unknown_text))
@@ -411,7 +408,7 @@ class VersionedTable:
                 F.monotonically_increasing_id().alias("_row_id"),
                 version_of[seq].cast("int").alias("_version"),
             )
-            self._write_versions(new_rows)
+            self._write_versions(new_rows, insert_versions)
 
         updating = [p for p in plan if p["operation"] == "UPDATE"]
         metrics: dict[int, tuple[int, int]] = {}
@@ -432,12 +429,16 @@ class VersionedTable:
         )
         self._log().extend(Row(**dict(zip(AUDIT_SCHEMA.names, e))) for e in entries)
 
-    def _write_versions(self, rows: DataFrame) -> None:
-        """Write rows into their ``_version`` partitions, replacing only those partitions.
+    def _write_versions(self, rows: DataFrame, versions: list[int]) -> None:
+        """Write rows into their ``_version`` partitions, replacing those of all ``versions``.
 
+        Each version gets a marker row without a row id, so a version without
+        rows also replaces what a failed attempt at it may have left.
         Rows are rebalanced by version first: few files per version, and a
         large version is still spread over several tasks.
         """
+        markers = self.spark.createDataFrame([(v,) for v in versions], "_version int")
+        rows = rows.unionByName(markers, allowMissingColumns=True)
         writer = rows.hint("rebalance", "_version").write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy("_version").parquet(
             f"{self.path}/rows"
@@ -453,19 +454,17 @@ class VersionedTable:
             later = [o for o in overwrite_versions if o > v]
             return later[0] if later else big
 
-        starts = sorted({*insert_versions, *([latest] if latest is not None else [])})
+        starts = sorted({*insert_versions, -1 if latest is None else latest})
         until_of = F.create_map(*[x for v in starts for x in (F.lit(v), F.lit(next_overwrite(v)))])
 
         rows_schema = T.StructType([*full.fields, T.StructField("_row_version", T.IntegerType()),
                                     T.StructField("_row_id", T.LongType()), T.StructField("_version", T.IntegerType())])
         alive_parts = []
         if insert_versions:
-            inserted = self.spark.read.schema(rows_schema).parquet(f"{self.path}/rows").filter(
-                F.col("_version").isin(insert_versions)
-            )
+            inserted = self._stored(rows_schema).filter(F.col("_version").isin(insert_versions))
             alive_parts.append(inserted.withColumn("_from", F.col("_version")).drop("_version"))
-        if latest is not None:
-            existing = self._current_with_keys(full).withColumn("_from", F.lit(latest))
+        if latest is not None or not insert_versions:
+            existing = self._current_with_keys(full).withColumn("_from", F.lit(-1 if latest is None else latest))
             alive_parts.append(existing)
         alive = alive_parts[0]
         for part in alive_parts[1:]:
@@ -506,17 +505,14 @@ class VersionedTable:
             F.col("_u").alias("_version"),
         )
         upd_versions = [p["version"] for p in updating]
-        observed = Observation(f"updates_{upd_versions[0]}")
-        counted = filled.observe(
-            observed, *[F.count_if(F.col("_version") == v).alias(f"v{v}") for v in upd_versions]
-        )
-        self._write_versions(counted)
-        matched = {v: int(observed.get[f"v{v}"]) for v in upd_versions}
+        self._write_versions(filled, upd_versions)
+        written = self._stored(rows_schema).filter(F.col("_version").isin(upd_versions)).groupBy("_version").count()
+        matched = {r["_version"]: r["count"] for r in written.collect()}
         missing = (
             assign.join(alive, reach, "left_anti").groupBy("_u").agg(F.count(F.lit(1)).alias("n")).collect()
         )
         unmatched = {r["_u"]: int(r["n"]) for r in missing}
-        return {v: (matched[v], unmatched.get(v, 0)) for v in upd_versions}
+        return {v: (matched.get(v, 0), unmatched.get(v, 0)) for v in upd_versions}
 
 
 def _as_timestamp(ts) -> dt.datetime:

@@ -80,7 +80,7 @@ SNAPSHOTS_SQL = (
 
 LATEST_SQL = (
     "latest AS (SELECT * FROM snap WHERE export_date = "
-    "(SELECT max(export_date) FROM typed WHERE export_date IS NOT NULL))"
+    "(SELECT max(export_date) FROM snap))"
 )
 
 EXPORT_LAYERS_SQL = ", ".join([CLEAN_EXPORTS_SQL, TYPED_EXPORTS_SQL, SNAPSHOTS_SQL, LATEST_SQL])

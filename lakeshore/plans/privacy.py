@@ -7,7 +7,6 @@ stored with stricter access than the release.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +18,13 @@ from lakeshore.plans.medallion import current_employees, typed
 from lakeshore.session import new_workspace
 from lakeshore.sources.tables import read_if_exists, write_parquet
 
-log = logging.getLogger(__name__)
-
 _W = "WITH " + EXPORT_LAYERS_SQL
 
 # Session setting that holds the salt for name tokens.
 SALT_SETTING = "lakeshore.privacy.salt"
 
-# Salt used only when neither an argument nor the session setting gives one
-# (development and tests). Production runs set SALT_SETTING from a secret.
-DEVELOPMENT_SALT = "lakeshore-development-salt"
+# Salt of the reference SQL below. It is public, so it protects nothing: pass a secret one.
+EXAMPLE_SALT = "lakeshore-example-salt"
 
 # Vault labels of the tokenised columns, and the release columns they feed.
 TOKENISED = (("FIRST_NAME", "first_name"), ("LAST_NAME", "last_name"))
@@ -40,14 +36,13 @@ IDENTIFYING_COLUMNS = ("first_name", "last_name", "email", "phone_number", "job_
 
 
 def resolve_salt(spark: SparkSession, salt: str | None = None) -> str:
-    """The salt from the argument, else the session setting, else the development salt."""
+    """The salt from the argument, else from the session setting; fails without either."""
     if salt:
         return salt
     configured = spark.conf.get(SALT_SETTING, None)
     if configured:
         return configured
-    log.warning("no salt configured in %s; using the development salt", SALT_SETTING)
-    return DEVELOPMENT_SALT
+    raise ValueError(f"name tokens need a secret salt: pass one or set {SALT_SETTING}")
 
 
 def pseudonymize(rows: DataFrame, salt: str) -> DataFrame:
@@ -111,8 +106,8 @@ def deidentify_release(spark: SparkSession, sf_dir: str, salt: str | None = None
 
 DEIDENTIFY_RELEASE_SQL = (
     _W + f" SELECT employee_id, hire_date, commission_pct, manager_id, department_id, "
-    f"sha256('{DEVELOPMENT_SALT}' || first_name) AS first_name_pseudo, "
-    f"sha256('{DEVELOPMENT_SALT}' || last_name) AS last_name_pseudo FROM latest"
+    f"sha256('{EXAMPLE_SALT}' || first_name) AS first_name_pseudo, "
+    f"sha256('{EXAMPLE_SALT}' || last_name) AS last_name_pseudo FROM latest"
 )
 
 
@@ -127,7 +122,7 @@ def token_vault_build(spark: SparkSession, sf_dir: str, salt: str | None = None,
 TOKEN_VAULT_BUILD_SQL = (
     _W + ", v AS (SELECT DISTINCT 'FIRST_NAME' AS column_name, first_name AS value FROM latest WHERE first_name IS NOT NULL "
     "UNION SELECT DISTINCT 'LAST_NAME', last_name FROM latest WHERE last_name IS NOT NULL) "
-    f"SELECT column_name, value, sha256('{DEVELOPMENT_SALT}' || value) AS token FROM v"
+    f"SELECT column_name, value, sha256('{EXAMPLE_SALT}' || value) AS token FROM v"
 )
 
 
@@ -166,7 +161,7 @@ def vault_incremental_refresh(spark: SparkSession, sf_dir: str, salt: str | None
 VAULT_INCREMENTAL_REFRESH_SQL = (
     _W + ", v AS (SELECT DISTINCT 'FIRST_NAME' AS column_name, first_name AS value FROM typed WHERE first_name IS NOT NULL "
     "UNION SELECT DISTINCT 'LAST_NAME', last_name FROM typed WHERE last_name IS NOT NULL) "
-    f"SELECT column_name, value, sha256('{DEVELOPMENT_SALT}' || value) AS token FROM v"
+    f"SELECT column_name, value, sha256('{EXAMPLE_SALT}' || value) AS token FROM v"
 )
 
 

@@ -16,20 +16,6 @@ def read_input(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as one file with one row group is read by one task, so
-    every per-row expression after it runs on one core. Large inputs (many
-    files or row groups) already fill the cluster and are left as they are,
-    without the extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a Parquet table, or None when nothing was written at ``path`` yet."""
     try:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshore.operators.versions import VersionedTable
-from lakeshore.plans.roster import ROSTER_SCHEMA, rejections, replay
+from lakeshore.plans.roster import ROSTER_SCHEMA, replay
 from lakeshore.sources.tables import read_if_exists
 
 ROSTER_WRITES_SCHEMA = T.StructType(
@@ -42,14 +42,15 @@ def _staged(spark: SparkSession, staging_path: str) -> DataFrame | None:
 
 
 def _last_settled(spark: SparkSession, table_path: str) -> int:
-    """The greatest command number already applied or rejected (-1 if none).
+    """The greatest command number already applied (-1 if none); all before it are settled.
 
-    Commands are settled in order, so everything up to it is settled.
+    Rejections don't count: they are recorded before the commands around them
+    are applied, and a failure in between must not hide those. The replay
+    skips rejected commands by itself.
     """
     table = VersionedTable(spark, table_path, ROSTER_SCHEMA)
     applied = table.history().select(F.max("source_seq")).first()[0]
-    rejected = rejections(spark, table_path).select(F.max("write_seq")).first()[0]
-    return max(x for x in (applied, rejected, -1) if x is not None)
+    return -1 if applied is None else applied
 
 
 def apply_roster_batch(batch: DataFrame, batch_id: int, staging_path: str, table_path: str) -> None:

@@ -6,6 +6,8 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from lakeshore.plans.privacy import EXAMPLE_SALT
+
 sys.path.insert(0, os.path.dirname(__file__))
 
 # Every example runs Spark jobs, so the default search is small; set
@@ -30,6 +32,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("lakeshore.privacy.salt", EXAMPLE_SALT)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

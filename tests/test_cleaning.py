@@ -57,3 +57,9 @@ def test_export_date_from_file_name(spark):
         export_date_from_path,
     )
     assert got == [dt.date(2025, 6, 1), dt.date(2024, 2, 29), None, None]
+
+
+def test_values_before_a_final_line_feed_are_not_numbers(spark):
+    row = spark.createDataFrame([("12\n", "1.5\n", "01-JAN-20\n")], "i string, d string, t string").select(
+        parse_integer("i"), parse_decimal("d", 8), parse_day_month_year("t")).first()
+    assert tuple(row) == (None, None, None)

@@ -22,30 +22,26 @@ def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_demo_sequence(spark):
+def test_each_write_makes_a_readable_version(spark):
     table = VersionedTable(spark, tempfile.mkdtemp(prefix="vt-") + "/t", SCHEMA)
-    day = dt.timedelta(days=1)
-    v0 = table.overwrite(spark.createDataFrame([(1, "Alice"), (2, "Bob")], SCHEMA), T0)
-    v1 = table.update(F.col("id") == 2, {"name": F.lit("Robert")}, T0 + day)
-    v2 = table.append(spark.createDataFrame([(3, "Catherine")], SCHEMA), T0 + 2 * day, operation="INSERT")
-    bad = spark.createDataFrame([(4, "x")], "id bigint, bad_column string")
+    hour = dt.timedelta(hours=1)
+    wide = "name string, id bigint, shift string"
+    writes = [
+        table.append(spark.createDataFrame([(40, "Ines"), (41, "Bo")], SCHEMA), T0, operation="INSERT"),
+        table.append(spark.createDataFrame([("Kaj", 42, "late")], wide), T0 + hour, merge_schema=True),
+        table.update(F.col("name") == "Bo", {"shift": F.lit("early")}, T0 + 2 * hour),
+    ]
     with pytest.raises(SchemaEnforcementError):
-        table.append(bad, T0 + 3 * day)
-    v3 = table.append(spark.createDataFrame([(6, "Leo", "US")], "id bigint, name string, country string"),
-                      T0 + 4 * day, merge_schema=True)
-    assert (v0, v1, v2, v3) == (0, 1, 2, 3)
-    assert _rows(table.read(version=0)) == Counter({(1, "Alice"): 1, (2, "Bob"): 1})
-    assert _rows(table.read(version=1)) == Counter({(1, "Alice"): 1, (2, "Robert"): 1})
-    assert table.read().columns == ["id", "name", "country"]
-    assert _rows(table.read()) == Counter({(1, "Alice", None): 1, (2, "Robert", None): 1,
-                                          (3, "Catherine", None): 1, (6, "Leo", "US"): 1})
-    assert table.read(version=2).columns == ["id", "name"]
-    assert _rows(table.read(timestamp=T0 + dt.timedelta(hours=30))) == _rows(table.read(version=1))
-    assert _rows(table.read(timestamp=T0 + 100 * day)) == _rows(table.read())
-    with pytest.raises(LookupError):
-        table.read(timestamp=T0 - day)
-    with pytest.raises(LookupError):
-        table.read(version=9)
+        table.append(spark.createDataFrame([(43, 1)], "id bigint, floor int"), T0 + 3 * hour)
+    writes.append(table.overwrite(spark.createDataFrame([(50, "Mo")], SCHEMA), T0 + 4 * hour))
+    assert writes == [0, 1, 2, 3]
+    assert _rows(table.read(version=0)) == Counter({(40, "Ines"): 1, (41, "Bo"): 1})
+    assert _rows(table.read(version=2)) == Counter({(40, "Ines", None): 1, (41, "Bo", "early"): 1, (42, "Kaj", "late"): 1})
+    assert _rows(table.read(timestamp=T0 + 1.5 * hour)) == _rows(table.read(version=1))
+    assert [r["id"] for r in table.read().collect()] == [50]
+    for missing in ({"timestamp": T0 - hour}, {"version": 9}):
+        with pytest.raises(LookupError):
+            table.read(**missing)
     assert [r["version"] for r in table.history().collect()] == [3, 2, 1, 0]
 
 
@@ -143,3 +139,24 @@ def test_schema_listing_per_version(spark, data_root):
     for v in versions:
         want = [(i + 1, c, "BIGINT" if c == "id" else "STRING") for i, c in enumerate(v["schema"])]
         assert sorted(got[v["version"]]) == want
+
+
+def test_rows_of_a_failed_attempt_are_never_read(spark):
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="vt-") + "/t", SCHEMA)
+    table.append(spark.createDataFrame([(1, "a")], SCHEMA), T0, operation="INSERT")
+    left = spark.createDataFrame([(1, "left over", 0, 0)], "id bigint, name string, _row_version int, _row_id bigint")
+    left.write.parquet(f"{table.path}/rows/_version=1")  # an attempt at version 1 that failed before its audit row
+    batch = spark.createDataFrame([(5, 99, "b")], "write_seq int, id bigint, name string")
+    command = {"seq": 5, "operation": "UPDATE", "columns": ["id", "name"], "merge_schema": False, "written_at": T0, "batch_rows": 1}
+    table.apply_log([command], batch)  # matches nothing
+    assert table.latest_version() == 1 and _rows(table.read()) == Counter({(1, "a"): 1})
+
+
+@pytest.mark.parametrize("operation,names", [("INSERT", ["a"]), ("UPDATE", [])])
+def test_a_log_may_start_with_any_command(spark, operation, names):
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="vt-") + "/t", SCHEMA)
+    assert table.read().count() == 0
+    batch = spark.createDataFrame([(0, 1, "a")], "write_seq int, id bigint, name string")
+    command = {"seq": 0, "operation": operation, "columns": ["id", "name"], "merge_schema": False, "written_at": T0, "batch_rows": 1}
+    table.apply_log([command], batch)
+    assert [r["name"] for r in table.read().collect()] == names
