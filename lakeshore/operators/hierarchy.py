@@ -1,9 +1,11 @@
 """Reporting-tree operators over (employee_id, manager_id) edges.
 
 Each employee has at most one manager, so the upward chain of an employee is
-unique. Both operators iterate joins on Spark and cut the lineage after every
-round with a reliable checkpoint (``spark.checkpoint.dir``), so a lost
-executor recomputes one round, not the whole loop.
+unique. Both operators double the length of the chains they have followed in
+every round, so a chain of 10,000 steps takes 14 rounds and one row per
+employee. They cut the lineage after every round with a reliable checkpoint
+(``spark.checkpoint.dir``), so a lost executor recomputes one round, not the
+whole loop. Ids may be of any type that has an order, structs included.
 """
 
 from __future__ import annotations
@@ -43,16 +45,14 @@ def chain_to_top(edges: DataFrame) -> DataFrame:
             F.col("dist").alias("_dist"),
             F.col("done").alias("_done"),
         )
-        state = (
-            state.join(hop, state["ptr"] == hop["_n"], "left")
-            .select(
-                "node",
-                F.when(F.col("done"), F.col("ptr")).otherwise(F.col("_ptr")).alias("ptr"),
-                F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("_dist")).alias("dist"),
-                (F.col("done") | F.col("_done")).alias("done"),
-            )
-            .checkpoint()
+        # Finished rows all point at a few tops, so they stay out of the join.
+        moved = (
+            state.filter(~F.col("done"))
+            .join(hop, F.col("ptr") == F.col("_n"))
+            .select("node", F.col("_ptr").alias("ptr"), (F.col("dist") + F.col("_dist")).alias("dist"),
+                    F.col("_done").alias("done"))
         )
+        state = state.filter("done").unionByName(moved).checkpoint()
         now = state.filter(~F.col("done")).count()
         # Depths along a chain are contiguous, so a round that resolves nothing
         # means every node left runs into a cycle.
@@ -66,59 +66,69 @@ def chain_to_top(edges: DataFrame) -> DataFrame:
     )
 
 
-def _union(pieces: list[DataFrame]) -> DataFrame:
-    out = pieces[0]
-    for piece in pieces[1:]:
-        out = out.unionByName(piece)
-    return out
+def cycles(links: DataFrame) -> DataFrame:
+    """The nodes of ``links`` (node, ptr) that are their own ancestors, each with the least id of its cycle.
+
+    Links that pass the top drop out. Once doubling them neither lowers the
+    number of nodes they point at nor finds a lesser id on the way, they point
+    at cycles only, and ``low`` has seen each cycle whole. Returns (node, cycle).
+    """
+    state = links.select("node", "ptr", F.col("node").alias("low")).checkpoint()
+    targets = state.agg(F.count_distinct("ptr")).first()[0]
+    while targets:
+        onward = state.select(F.col("node").alias("_n"), F.col("ptr").alias("_ptr"), F.col("low").alias("_low"))
+        state = (
+            state.join(onward, F.col("ptr") == F.col("_n"))
+            .select("node", F.col("_ptr").alias("ptr"), F.least("low", "_low").alias("low"),
+                    (F.col("_low") < F.col("low")).alias("lowered"))
+            .checkpoint()
+        )
+        now, lowered = state.agg(F.count_distinct("ptr"), F.max("lowered")).first()
+        if now == targets and not lowered:
+            break
+        targets = now
+    on_cycle = state.select(F.col("ptr").alias("node")).distinct()
+    return state.join(on_cycle, "node", "left_semi").select("node", F.col("low").alias("cycle"))
 
 
-def ancestor_pairs(edges: DataFrame) -> DataFrame:
-    """Every distinct (employee_id, ancestor) pair along the upward chains.
+def subtree_sizes(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Nodes at or below each of ``nodes`` in the forest of ``links`` (node, ptr), as (node, size).
 
-    Ancestors include managers that are not nodes themselves. A node's own
-    id is never its ancestor, even inside a cycle. Expands one level per
-    round (semi-naive: only the newest pairs are extended); pairs already
-    found are removed, so cycles terminate. Each round's new pairs are
-    checkpointed once as their own piece, so no pair is written twice.
+    After each round a size covers twice as many levels: a node gains the
+    sizes of those whose link, by then that long, points at it.
     """
-    up = edges.filter(F.col("manager_id").isNotNull()).select(
-        F.col("employee_id").alias("_e"), F.col("manager_id").alias("_up")
-    )
-    first = (
-        edges.filter(F.col("manager_id").isNotNull() & (F.col("manager_id") != F.col("employee_id")))
-        .select("employee_id", F.col("manager_id").alias("ancestor"))
-        .distinct()
-        .checkpoint()
-    )
-    pieces = [first]
-    frontier = first
-    while frontier.take(1):
-        frontier = (
-            frontier.join(up, frontier["ancestor"] == up["_e"])
-            .select("employee_id", F.col("_up").alias("ancestor"))
-            .filter(F.col("employee_id") != F.col("ancestor"))
-            .distinct()
-            .join(_union(pieces), ["employee_id", "ancestor"], "left_anti")
+    sizes = nodes.select("node", F.lit(1).cast("bigint").alias("size"))
+    links = links.checkpoint()
+    while links.take(1):
+        gains = links.join(sizes, "node").groupBy(F.col("ptr").alias("node")).agg(F.sum("size").alias("gain"))
+        sizes = (
+            sizes.join(gains, "node", "left")
+            .select("node", (F.col("size") + F.coalesce("gain", F.lit(0))).alias("size"))
             .checkpoint()
         )
-        pieces.append(frontier)
-    return _union(pieces)
+        onward = links.select(F.col("node").alias("_n"), F.col("ptr").alias("_ptr"))
+        links = links.join(onward, F.col("ptr") == F.col("_n")).select("node", F.col("_ptr").alias("ptr")).checkpoint()
+    return sizes
 
 
 def span_of_control(edges: DataFrame) -> DataFrame:
-    """Per manager id: direct reports and everyone below in the reporting tree."""
-    direct = (
-        edges.filter(F.col("manager_id").isNotNull())
+    """Per manager id: direct reports and everyone below in the reporting tree.
+
+    Whoever is on a cycle has everyone on it and below it as reports, but not
+    themselves. Managers need not be employees.
+    """
+    edges = edges.checkpoint()
+    links = _parents(edges).filter("parent IS NOT NULL").withColumnRenamed("parent", "ptr")
+    rings = cycles(links).checkpoint()
+    sizes = subtree_sizes(edges.select(F.col("employee_id").alias("node")), links.join(rings, "node", "left_anti"))
+    reports = (
+        edges.filter("manager_id IS NOT NULL")
+        .join(sizes, F.col("employee_id") == F.col("node"))
         .groupBy("manager_id")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("direct_reports"))
-    )
-    total = (
-        ancestor_pairs(edges)
-        .groupBy(F.col("ancestor").alias("manager_id"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("total_reports"))
+        .agg(F.count(F.lit(1)).alias("direct_reports"), F.sum("size").alias("below"))
     )
-    return direct.join(total, "manager_id", "left").select(
-        "manager_id", "direct_reports", F.coalesce("total_reports", F.lit(0)).cast("bigint").alias("total_reports")
+    around = rings.join(sizes, "node").groupBy("cycle").agg((F.sum("size") - 1).alias("around"))
+    ringed = rings.join(around, "cycle").select(F.col("node").alias("manager_id"), "around")
+    return reports.join(ringed, "manager_id", "left").select(
+        "manager_id", "direct_reports", F.coalesce("around", "below").alias("total_reports")
     )
-

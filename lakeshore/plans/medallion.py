@@ -1,8 +1,8 @@
 """Bronze, silver and gold jobs over the landed employee exports.
 
 Each job takes the folder that holds the input tables (``staff_exports`` and
-friends) and returns a DataFrame. Jobs that maintain a table write it under a
-fresh folder of the shared checkpoint directory and return what they wrote.
+friends) and returns a DataFrame. Jobs that maintain a table return what they
+wrote.
 """
 
 from __future__ import annotations
@@ -28,10 +28,11 @@ from lakeshore.sources.exports import (
     EXPORT_COLUMNS,
     LANDED_SCHEMA,
     LANDING_COLUMNS,
+    read_export_csv,
     read_landed_exports,
     table_path,
 )
-from lakeshore.sources.tables import file_layout, publish_table, write_parquet
+from lakeshore.sources.tables import file_layout, publish_table, release_table, stage_table, write_parquet
 
 BRONZE_SCHEMA = T.StructType([T.StructField("export_date", T.DateType()), *LANDED_SCHEMA.fields])
 
@@ -155,9 +156,7 @@ def manager_headcount(silver: DataFrame) -> DataFrame:
 
 
 def _publish_gold(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    base = new_workspace(spark, "gold")
-    name = publish_table(spark, df, new_schema_name("gold"), table, base)
-    return spark.table(name)
+    return spark.table(publish_table(spark, df, new_schema_name("gold"), table))
 
 
 def gold_headcount_department(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -185,39 +184,35 @@ GOLD_HEADCOUNT_MANAGER_SQL = (
 # --------------------------------------------------------------------------- the whole refresh
 
 
-def refresh_medallion(
-    spark: SparkSession,
-    exports_path: str,
-    target_schema: str,
-    base: str | None = None,
-    as_of=None,
-) -> dict[str, str]:
-    """Refresh bronze, silver and both gold tables from the landed exports.
-
-    One entry point: the input path and the target schema. The landed rows
-    are read once with the declared all-text schema; bronze is written first
-    and every later layer is derived from that written bronze table, so all
-    four tables come from the same input state. Silver and gold are
-    published as managed tables only after their rows are written, so a
-    failed run leaves the previous tables readable and complete.
-    Returns the names and paths of what was written.
+def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Landed export rows from a Parquet landing table, or else from a folder of CSV files."""
+    if path.rstrip("/").endswith(".parquet"):
+        return read_landed_exports(spark, path)
+    return read_export_csv(spark, path)
+
+
+def refresh_medallion(spark: SparkSession, exports_path: str, target_schema: str, as_of=None) -> dict[str, str]:
+    """Refresh bronze, silver and both gold tables from all exports now at ``exports_path``.
+
+    ``exports_path`` is a Parquet landing table (``*.parquet``) or a folder of
+    CSV exports. Bronze is written whole, so an export that was withdrawn
+    leaves every layer; the later layers are derived from that bronze table.
+    The four managed tables get their names only once all of them are written:
+    a failed run leaves the previous ones. Returns the table names.
     """
-    base = base or new_workspace(spark, "medallion")
-    bronze_path = f"{base.rstrip('/')}/{target_schema}.db/bronze"
-    write_bronze(read_landed_exports(spark, exports_path), bronze_path)
-    bronze = read_bronze(spark, bronze_path)
-
-    silver = latest_export(typed_exports(bronze), as_of)
-    silver_name = publish_table(spark, silver, target_schema, "silver_employees", base)
-    stored_silver = spark.table(silver_name)
-    gold_dept = publish_table(spark, department_headcount(stored_silver), target_schema, "gold_headcount_department", base)
-    gold_mgr = publish_table(spark, manager_headcount(stored_silver), target_schema, "gold_headcount_manager", base)
-    return {
-        "bronze": bronze_path,
-        "silver": silver_name,
-        "gold_department": gold_dept,
-        "gold_manager": gold_mgr,
+    bronze = stage_table(spark, with_export_date(read_exports(spark, exports_path)), target_schema, "bronze_exports",
+                         ["export_date"])
+    current = latest_export(typed_exports(spark.table(bronze)), as_of)
+    silver = stage_table(spark, current, target_schema, "silver_employees")
+    employees = spark.table(silver)
+    staged = {
+        "bronze": bronze,
+        "silver": silver,
+        "gold_department": stage_table(
+            spark, department_headcount(employees), target_schema, "gold_headcount_department"),
+        "gold_manager": stage_table(spark, manager_headcount(employees), target_schema, "gold_headcount_manager"),
     }
+    return {layer: release_table(spark, table) for layer, table in staged.items()}
 
 
 def medallion_refresh(spark: SparkSession, sf_dir: str, target_schema: str | None = None) -> DataFrame:

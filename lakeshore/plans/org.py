@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeshore.operators.hierarchy import chain_to_top, span_of_control
+from lakeshore.operators.layers import snapshots
 from lakeshore.plans.export_sql import EXPORT_LAYERS_SQL
-from lakeshore.plans.medallion import current_employees
+from lakeshore.plans.medallion import current_employees, typed
 
 _W = "WITH RECURSIVE " + EXPORT_LAYERS_SQL + ", e AS (SELECT employee_id, manager_id FROM latest)"
 
@@ -32,6 +34,31 @@ MANAGER_SPAN_OF_CONTROL_SQL = (
 )
 
 
+def manager_span_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Direct and total reports per manager at every export date.
+
+    An employee of one export is a node of its own, so all exports are one
+    forest and take as many rounds as the deepest of them.
+    """
+    def node(c):
+        return F.when(F.col(c).isNotNull(), F.struct("export_date", F.col(c).alias("id"))).alias(c)
+
+    spans = span_of_control(snapshots(typed(spark, sf_dir)).select(node("employee_id"), node("manager_id")))
+    return spans.select("manager_id.export_date", F.col("manager_id.id").alias("manager_id"), "direct_reports",
+                        "total_reports")
+
+
+MANAGER_SPAN_TREND_SQL = (
+    "WITH RECURSIVE " + EXPORT_LAYERS_SQL
+    + ", e AS (SELECT export_date AS d, employee_id, manager_id FROM snap WHERE manager_id IS NOT NULL), "
+    "anc(d, employee_id, a) AS (SELECT d, employee_id, manager_id FROM e "
+    "UNION SELECT anc.d, anc.employee_id, e.manager_id FROM anc JOIN e ON e.d = anc.d AND e.employee_id = anc.a), "
+    "t AS (SELECT d, a, count(*) AS n FROM anc WHERE a <> employee_id GROUP BY d, a) "
+    "SELECT e.d AS export_date, manager_id, count(*) AS direct_reports, coalesce(any_value(t.n), 0) AS total_reports "
+    "FROM e LEFT JOIN t ON t.d = e.d AND t.a = manager_id GROUP BY e.d, manager_id"
+)
+
+
 def reporting_chain_depth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each current employee: steps up to the top of their chain and who is at the top."""
     return chain_to_top(reporting_edges(spark, sf_dir))

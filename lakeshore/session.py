@@ -1,9 +1,11 @@
 """Where jobs keep the tables they write.
 
-Every table, model and streaming checkpoint goes under the folder the
-cluster names in ``spark.checkpoint.dir`` (a shared file system that every
-executor and the driver can reach). Nothing is written to a machine-local
-temporary folder.
+Managed tables go to the folder of their catalog schema, by default in the
+warehouse (``spark.sql.warehouse.dir``). Everything without a path of its own,
+such as models and streaming checkpoints, goes under the folder the cluster
+names in ``spark.checkpoint.dir`` (a shared file system that every executor
+and the driver can reach). Nothing is written to a machine-local temporary
+folder.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ the delivery landed. Every export column is text exactly as delivered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,26 +53,31 @@ def read_landed_exports(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw export CSV files with a declared all-text schema.
+    """Read raw export CSV files as landed rows with a declared all-text schema.
 
-    The file path comes from ``_metadata.file_path`` and the landing time from
-    the file's modification time. CSV lines carry no number, so ``line_no`` is
-    NULL. Missing markers and padding are kept as delivered.
+    Quoted values may hold commas, doubled quotes and line breaks. ``line_no``
+    is the record's place in its file, the header being 1. ``source_file`` is
+    the file's path and ``loaded_at`` its modification time, unless the folders
+    state them (``source_file=.../loaded_at=.../``).
     """
-    df = (
+    files = (
         spark.read.schema(EXPORT_TEXT_SCHEMA)
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
+        .options(header=True, multiLine=True, escape='"', mode="PERMISSIVE")
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )
-    return df.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),
+    source = "source_file" if "source_file" in files.columns else "_metadata.file_path"
+    landing = "loaded_at" if "loaded_at" in files.columns else "_metadata.file_modification_time"
+    rows = files.select(
+        F.col(source).cast("string").alias("source_file"),
+        F.col(landing).cast("timestamp_ntz").alias("loaded_at"),
         *EXPORT_COLUMNS,
+        F.col("_metadata.file_path").alias("_file"),
+        F.monotonically_increasing_id().alias("_row"),
     )
+    # such a file is read by one task, so its ids rise with its records
+    place = F.row_number().over(Window.partitionBy("_file").orderBy("_row")) + 1
+    return rows.withColumn("line_no", place).select(*LANDED_SCHEMA.names)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

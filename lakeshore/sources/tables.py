@@ -50,36 +50,50 @@ def write_parquet(
     writer.save(path)
 
 
-def publish_table(
-    spark: SparkSession,
-    df: DataFrame,
-    schema: str,
-    table: str,
-    base: str,
-    partition_by: list[str] | None = None,
+def stage_table(
+    spark: SparkSession, df: DataFrame, schema: str, table: str, partition_by: list[str] | None = None
 ) -> str:
-    """Create or replace the managed table ``schema.table`` without a partial state.
+    """Write ``df`` as a new managed table that no reader looks at yet; returns its full name."""
+    ensure_schema(spark, schema)
+    staged = f"{schema}.{table}__{uuid.uuid4().hex[:12]}"
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    df.write.format("parquet").partitionBy(*partition_by or []).saveAsTable(staged)
+    return staged
+
 
-    The rows are written to a new folder first; only after that write has
-    committed is the table pointed at it (a catalog change). A failed run
-    leaves the previous table as it was. Returns the table name.
+def release_table(spark: SparkSession, staged: str) -> str:
+    """Give a staged table its public name; returns that name.
+
+    The table that had the name keeps its rows under ``<table>__old_<suffix>``
+    until its owner drops it. If the change of names fails, it gets its name
+    back. Readers find no table for the moment between the two renames.
     """
-    ensure_schema(spark, schema, f"{base.rstrip('/')}/{schema}.db")
-    name = f"`{schema}`.`{table}`"
-    folder = f"{base.rstrip('/')}/{schema}.db/{table}/run-{uuid.uuid4().hex[:12]}"
-    write_parquet(df, folder, partition_by)
-    if spark.catalog.tableExists(f"{schema}.{table}"):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
-        if partition_by:
-            spark.sql(f"MSCK REPAIR TABLE {name}")
-        spark.catalog.refreshTable(f"{schema}.{table}")
-    else:
-        parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet {parts} LOCATION '{folder}'")
-        if partition_by:
-            spark.sql(f"MSCK REPAIR TABLE {name}")
-    return f"{schema}.{table}"
+    name, suffix = staged.rsplit("__", 1)
+    old = f"{name}__old_{suffix}"
+    replaces = spark.catalog.tableExists(name)
+    if replaces:
+        _rename(spark, name, old)
+    try:
+        _rename(spark, staged, name)
+    except Exception:
+        if replaces:
+            _rename(spark, old, name)
+        raise
+    return name
+
+
+def _rename(spark: SparkSession, name: str, new_name: str) -> None:
+    spark.sql("ALTER TABLE IDENTIFIER(:a) RENAME TO " + ".".join(f"`{p}`" for p in new_name.split(".")), {"a": name})
+    if any(c.isPartition for c in spark.catalog.listColumns(new_name)):
+        spark.catalog.recoverPartitions(new_name)  # the catalog still lists their former folders
+
+
+def publish_table(
+    spark: SparkSession, df: DataFrame, schema: str, table: str, partition_by: list[str] | None = None
+) -> str:
+    """Create or replace the managed table ``schema.table``; a failed write leaves the previous one."""
+    return release_table(spark, stage_table(spark, df, schema, table, partition_by))
 
 
 def file_layout(spark: SparkSession, path: str) -> DataFrame:

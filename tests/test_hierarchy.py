@@ -55,3 +55,19 @@ def test_span_of_control(spark):
     got = {r["manager_id"]: (r["direct_reports"], r["total_reports"]) for r in span_of_control(df).collect()}
     assert got == _brute_span(EDGES)
     assert got[1] == (2, 5) and got[20] == (2, 3) and got[30] == (2, 1)
+
+
+def test_long_chains_and_cycles(spark):
+    chain = [(n, n - 1) for n in range(1, 3001)]  # 0 is no employee
+    ring = [(10_000 + n, 10_000 + (n + 1) % 7) for n in range(7)] + [(20_000, 10_003), (20_001, 20_000)]
+    df = spark.createDataFrame(chain + ring, "employee_id bigint, manager_id bigint")
+    got = {r["manager_id"]: (r["direct_reports"], r["total_reports"]) for r in span_of_control(df).collect()}
+    expected = {n: (1, 3000 - n) for n in range(3000)} | {n: (1, 8) for n in range(10_000, 10_007)}
+    assert got == expected | {10_003: (2, 8), 20_000: (1, 1)}
+    depth = {r["employee_id"]: r["depth"] for r in chain_to_top(df).collect()}
+    assert depth[3000] == 2999 and depth[20_001] is None
+
+
+def test_no_employees(spark):
+    none = spark.createDataFrame([], "employee_id bigint, manager_id bigint")
+    assert span_of_control(none).count() == chain_to_top(none).count() == 0

@@ -5,11 +5,14 @@ import tempfile
 import uuid
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.operators.layers import snapshots
 from lakeshore.plans import medallion, workforce
 from lakeshore.plans.workforce import merge_exports, silver_from_state
+from lakeshore.sources.exports import EXPORT_COLUMNS
+from lakeshore.sources.tables import publish_table
 
 
 def _rows(df):
@@ -27,12 +30,11 @@ def test_bronze_rerun_adds_no_rows(spark, data_root):
 def test_refresh_rerun_rewrites_the_same_tables(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     schema = f"hr_{uuid.uuid4().hex[:8]}"
-    base = tempfile.mkdtemp(prefix="medallion-")
     exports = f"{folder}/staff_exports.parquet"
-    out1 = medallion.refresh_medallion(spark, exports, schema, base)
-    before = {k: _rows(spark.table(v)) for k, v in out1.items() if k != "bronze"}
-    out2 = medallion.refresh_medallion(spark, exports, schema, base)
-    after = {k: _rows(spark.table(v)) for k, v in out2.items() if k != "bronze"}
+    out1 = medallion.refresh_medallion(spark, exports, schema)
+    before = {k: _rows(spark.table(v)) for k, v in out1.items()}
+    out2 = medallion.refresh_medallion(spark, exports, schema)
+    after = {k: _rows(spark.table(v)) for k, v in out2.items()}
     assert before == after
     silver = sum(before["silver"].values())
     assert sum(n for (_, n), c in before["gold_department"].items() for _ in range(c)) == silver
@@ -57,20 +59,42 @@ def test_merge_in_batches_equals_one_merge(spark, data_root):
 
 
 def test_failed_publish_leaves_the_previous_table(spark):
-    from lakeshore.sources.tables import publish_table
-
     schema = f"pub_{uuid.uuid4().hex[:8]}"
-    base = tempfile.mkdtemp(prefix="publish-")
-    name = publish_table(spark, spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), schema, "t", base)
+    name = publish_table(spark, spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), schema, "t")
+    assert spark.catalog.getTable(name).tableType == "MANAGED"
     failing = spark.createDataFrame([(3, "c")], "k int, v string").select(
         "k", F.when(F.col("k") > 0, F.raise_error(F.lit("boom"))).otherwise(F.col("v")).alias("v")
     )
-    try:
-        publish_table(spark, failing, schema, "t", base)
-    except Exception:
-        pass
-    else:
-        raise AssertionError("the failing write did not fail")
+    with pytest.raises(Exception, match="boom"):
+        publish_table(spark, failing, schema, "t")
     assert _rows(spark.table(name)) == Counter({(1, "a"): 1, (2, "b"): 1})
-    publish_table(spark, spark.createDataFrame([(5, "e")], "k int, v string"), schema, "t", base)
-    assert _rows(spark.table(name)) == Counter({(5, "e"): 1})
+    publish_table(spark, spark.createDataFrame([(5, "e", 1.5)], "k int, v string, added double"), schema, "t")
+    assert _rows(spark.table(name)) == Counter({(5, "e", 1.5): 1})
+
+
+# made-up exports; the second has a line break, a comma and quotes inside values, and lists 12 twice
+_HEADER = ",".join(EXPORT_COLUMNS)
+_MARCH = "11,Ude,Lorn,ULORN,-,02-FEB-10,LEAD,9100,-,-,3\n12,Bix,Aro,BARO,-,04-MAR-12,CLERK,4100,-,11,3\n"
+_APRIL = (
+    '12,Bix,"Aro, ""B""",BARO,-,04-MAR-12,CLERK,4200,-,11,3\n'
+    '13,"Im\nre",Oss,IOSS,-,05-MAY-14,CLERK,3900,-,12,4\n12,Bix,Aro,BARO,-,04-MAR-12,CLERK,4300,-,11,4\n'
+)
+
+
+def test_refresh_from_csv_follows_the_folder(spark):
+    schema = f"csv_{uuid.uuid4().hex[:8]}"
+    both, first = tempfile.mkdtemp(prefix="exports-"), tempfile.mkdtemp(prefix="exports-")
+    for folder, name, lines in ((both, "20240301", _MARCH), (both, "20240401", _APRIL), (first, "20240301", _MARCH)):
+        with open(f"{folder}/employees_{name}.csv", "w", encoding="utf-8") as f:
+            f.write(f"{_HEADER}\n{lines}")
+    out = medallion.refresh_medallion(spark, both, schema)
+    silver = {r["employee_id"]: r for r in spark.table(out["silver"]).collect()}
+    assert {e: (r["first_name"], r["salary"]) for e, r in silver.items()} == {12: ("Bix", 4300), 13: ("Im\nre", 3900)}
+    bronze = spark.table(out["bronze"])
+    assert sorted(r["line_no"] for r in bronze.filter("export_date = '2024-04-01'").collect()) == [2, 3, 4]
+    assert _rows(spark.table(out["gold_manager"])) == Counter({(11, 1): 1, (12, 1): 1})
+    # the April export is withdrawn
+    assert medallion.refresh_medallion(spark, first, schema) == out
+    assert sorted(r["employee_id"] for r in spark.table(out["silver"]).collect()) == [11, 12]
+    assert spark.table(out["bronze"]).count() == 2
+    assert _rows(spark.table(out["gold_department"])) == Counter({(3, 2): 1})
