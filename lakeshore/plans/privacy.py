@@ -7,8 +7,7 @@ stored with stricter access than the release.
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.privacy import band, salted_token
@@ -207,6 +206,55 @@ RELEASE_GROUP_SIZES_SQL = (
 )
 
 
+def k_anonymous(people: DataFrame, k: int) -> DataFrame:
+    """``people`` with the ``level`` at which each may be released, NULL if never.
+
+    Level 1 keeps department, band and hire year, level 2 department and band,
+    level 3 the band alone. Whoever's group is smaller than ``k`` waits for the
+    next level. Levels are found on one row per distinct combination.
+    """
+    keys = ["department_id", "salary_band", "hire_year"]
+    levels = {1: keys, 2: ["department_id", "salary_band"], 3: ["salary_band"]}
+    groups = people.groupBy(*keys).agg(F.count(F.lit(1)).alias("left"), F.lit(None).cast("int").alias("level"))
+    for level, columns in levels.items():
+        groups = groups.withColumn("size", F.sum("left").over(Window.partitionBy(*columns))).withColumn(
+            "level", F.when((F.col("left") > 0) & (F.col("size") >= k), level).otherwise(F.col("level"))
+        ).withColumn("left", F.when(F.col("level").isNull(), F.col("left")).otherwise(0))
+    groups = groups.select(*[F.col(c).alias(f"_{c}") for c in keys], "level")
+    return people.join(groups, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys]).select(*keys, "level")
+
+
+def k_anonymous_release(spark: SparkSession, sf_dir: str, k: int = 5, base: str | None = None) -> DataFrame:
+    """Publish department, salary band and hire year so that at least ``k`` people share every row.
+
+    Writes ``release`` and, with the number of employees in no such group,
+    ``withheld`` under ``base``; returns the release.
+    """
+    base = base or new_workspace(spark, "k-anonymous")
+    people = banded(current_employees(spark, sf_dir)).select(
+        "department_id", "salary_band", F.year("hire_date").alias("hire_year"))
+    levels = k_anonymous(people, k)
+    release = levels.filter("level IS NOT NULL").select(
+        "level",
+        F.when(F.col("level") < 3, F.col("department_id")).alias("department_id"),
+        "salary_band",
+        F.when(F.col("level") < 2, F.col("hire_year")).alias("hire_year"),
+    )
+    write_parquet(release, f"{base}/release")
+    write_parquet(levels.filter("level IS NULL").agg(F.count(F.lit(1)).alias("employees")), f"{base}/withheld")
+    return spark.read.parquet(f"{base}/release")
+
+
+K_ANONYMOUS_RELEASE_SQL = (
+    _W + f", p AS (SELECT department_id AS d, {SALARY_BAND_SQL} AS b, CAST(year(hire_date) AS INTEGER) AS y FROM latest), "
+    "a AS (SELECT *, count(*) OVER (PARTITION BY d, b, y) AS n FROM p), "
+    "a2 AS (SELECT *, count(*) OVER (PARTITION BY d, b) AS n2 FROM a WHERE n < 5), "
+    "a3 AS (SELECT *, count(*) OVER (PARTITION BY b) AS n3 FROM a2 WHERE n2 < 5) "
+    "SELECT 1 AS level, d AS department_id, b AS salary_band, y AS hire_year FROM a WHERE n >= 5 "
+    "UNION ALL SELECT 2, d, b, NULL FROM a2 WHERE n2 >= 5 UNION ALL SELECT 3, NULL, b, NULL FROM a3 WHERE n3 >= 5"
+)
+
+
 def salary_band_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Headcount per salary band at every export date."""
     return headcount(banded(snapshots(typed(spark, sf_dir))), ["export_date", "salary_band"])

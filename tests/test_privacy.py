@@ -2,12 +2,13 @@
 
 import hashlib
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.functions.privacy import SALARY_BAND_LABELS, band, salted_token
-from lakeshore.plans.privacy import build_vault, pseudonymize, refresh_vault, reidentify
+from lakeshore.plans.privacy import build_vault, k_anonymous, pseudonymize, refresh_vault, reidentify
 
 SALT = "test-salt"  # made up for the test
 
@@ -78,3 +79,14 @@ def test_vault_refresh_is_idempotent_and_keeps_tokens(spark):
     after = {(r[0], r[1]): r[2] for r in spark.read.parquet(path).collect()}
     assert spark.read.parquet(path).count() == len(after) == 6
     assert all(after[k] == v for k, v in before.items())
+
+
+def test_small_groups_wait_for_a_coarser_level(spark):
+    # two share all three values; three share department and band; one more shares the band only; one is alone
+    people = [(1, "low", 2001)] * 2 + [(2, "low", 2001), (2, "low", 2002), (None, "low", None), (3, "low", 2001), (1, None, 2001)]
+    df = spark.createDataFrame(people, "department_id int, salary_band string, hire_year int")
+    got = Counter(tuple(r) for r in k_anonymous(df, 2).collect())
+    assert got == Counter({
+        (1, "low", 2001, 1): 2, (2, "low", 2001, 2): 1, (2, "low", 2002, 2): 1,
+        (None, "low", None, 3): 1, (3, "low", 2001, 3): 1, (1, None, 2001, None): 1,
+    })
