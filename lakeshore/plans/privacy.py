@@ -90,17 +90,19 @@ def reidentify(release: DataFrame, vault: DataFrame) -> DataFrame:
     return out.select("employee_id", *[c for _, c in TOKENISED])
 
 
-def deidentify_release(spark: SparkSession, sf_dir: str, salt: str | None = None, base: str | None = None) -> DataFrame:
-    """Publish current employees with name pseudonyms, and keep the token vault beside it.
+def deidentify_release(
+    spark: SparkSession, sf_dir: str, salt: str | None = None, path: str | None = None, vault_path: str | None = None
+) -> DataFrame:
+    """Publish current employees with name pseudonyms at ``path``, and keep the token vault at ``vault_path``.
 
-    Writes ``release`` and ``vault`` under ``base`` and returns the release.
+    Give the vault a folder that readers of the release can't open.
     """
     salt = resolve_salt(spark, salt)
-    base = base or new_workspace(spark, "deid")
+    path = path or new_workspace(spark, "release")
     cur = current_employees(spark, sf_dir)
-    write_parquet(pseudonymize(cur, salt), f"{base}/release")
-    write_parquet(build_vault(cur, salt), f"{base}/vault")
-    return spark.read.parquet(f"{base}/release")
+    write_parquet(pseudonymize(cur, salt), path)
+    write_parquet(build_vault(cur, salt), vault_path or new_workspace(spark, "vault"))
+    return spark.read.parquet(path)
 
 
 DEIDENTIFY_RELEASE_SQL = (
@@ -127,10 +129,9 @@ TOKEN_VAULT_BUILD_SQL = (
 
 def reidentify_release(spark: SparkSession, sf_dir: str, salt: str | None = None) -> DataFrame:
     """Publish a release and its vault, then restore the clear names through the vault."""
-    base = new_workspace(spark, "reid")
-    release = deidentify_release(spark, sf_dir, salt, base)
-    vault = spark.read.parquet(f"{base}/vault")
-    return reidentify(release, vault)
+    vault_path = new_workspace(spark, "vault")
+    release = deidentify_release(spark, sf_dir, salt, vault_path=vault_path)
+    return reidentify(release, spark.read.parquet(vault_path))
 
 
 REIDENTIFY_RELEASE_SQL = _W + " SELECT employee_id, first_name, last_name FROM latest"
