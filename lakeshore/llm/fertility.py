@@ -3,7 +3,9 @@
 A tokenizer that knows a language needs few tokens for it. Text that is
 broken, mis-encoded or machine-made needs many, falls back to single bytes, or
 repeats the same tokens. Languages differ, so each is held to its own bands,
-which are set from all of its documents.
+which are set from all of its documents. The bands rest on medians, so broken
+text does not widen them much while it is clearly less than half of a language,
+and no band reaches beyond the fixed ``LIMITS``.
 """
 
 from __future__ import annotations
@@ -23,6 +25,10 @@ from lakeshore.sources.tables import read_input
 _SYMBOLS = np.zeros(256, dtype=bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 
+#: The lowest and highest value that any language may have, for each measure. A text beyond them is mostly
+#: single bytes, a few tokens over and over, or long runs of one character.
+LIMITS = {"chars_per_token": (0.5, 12.0), "byte_share": (0.0, 0.5), "token_entropy": (0.3, 1.0)}
+
 _SCHEMA = ("doc_id long, language string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
            "n_repeat_words long, chars_per_token double, byte_share double, token_entropy double")
 
@@ -107,7 +113,7 @@ def language_or_script(language: Column, text: Column) -> Column:
 
 
 def fertility_rules(
-    docs: DataFrame, model: bytes, spread: float = 4.0, id_column: str = "doc_id", text_column: str = "text",
+    docs: DataFrame, model: bytes, spread: float = 9.0, id_column: str = "doc_id", text_column: str = "text",
     language_column: str = "lang",
 ) -> DataFrame:
     """Measure every text with a tokenizer and judge it by the bands of its language.
@@ -116,9 +122,10 @@ def fertility_rules(
     characters, symbols, repeated lines and words in repeated windows of
     three, then ``chars_per_token``, ``byte_share`` (tokens that are single
     bytes), ``token_entropy`` (1 when all tokens differ), and the verdicts
-    ``base_failed`` and ``kept``. A band reaches ``spread`` times the distance
-    from the median to the nearer quartile's far side beyond that quartile.
-    ``base_failed`` marks texts under 50 words or with over half their words
+    ``base_failed`` and ``kept``. A band reaches ``spread`` median absolute
+    deviations to either side of the language's median, but not beyond
+    ``LIMITS``; a language that the tokenizer splits mostly into single bytes
+    is not kept. ``base_failed`` marks texts under 50 words or with over half their words
     in repeated windows. Null and empty texts have zeros and fail.
     """
     spark = docs.sparkSession
@@ -131,13 +138,17 @@ def fertility_rules(
         "base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")).write.parquet(path)
     measured = spark.read.parquet(path)
 
-    measures = ("chars_per_token", "byte_share", "token_entropy")
-    quartiles = measured.filter("NOT base_failed").groupBy("language").agg(*(
-        F.percentile_approx(m, [0.25, 0.5, 0.75]).alias(m) for m in measures))
-    bands = quartiles.select("language", *(
-        column for m in measures for column in (
-            (F.col(m)[0] - spread * (F.col(m)[2] - F.col(m)[0]) - 0.02).alias(f"{m}_low"),
-            (F.col(m)[2] + spread * (F.col(m)[2] - F.col(m)[0]) + 0.02).alias(f"{m}_high"))))
+    # Evenly spaced percentiles stand for all values, so one pass gives the median and the deviations from it.
+    percentiles = measured.filter("NOT base_failed").groupBy("language").agg(*(
+        F.percentile_approx(m, [i / 100 for i in range(1, 100)]).alias(m) for m in LIMITS))
+
+    def band(measure: str, lowest: float, highest: float) -> tuple[Column, Column]:
+        middle = F.col(measure)[49]
+        reach = spread * F.array_sort(F.transform(measure, lambda x: F.abs(x - middle)))[49] + 0.02
+        return (F.greatest(middle - reach, F.lit(lowest)).alias(f"{measure}_low"),
+                F.least(middle + reach, F.lit(highest)).alias(f"{measure}_high"))
+
+    bands = percentiles.select("language", *(column for m, limits in LIMITS.items() for column in band(m, *limits)))
     # Token entropy can only be too low, the share of single bytes only too high.
     inside = F.expr("""chars_per_token BETWEEN chars_per_token_low AND chars_per_token_high
         AND byte_share <= byte_share_high AND token_entropy >= token_entropy_low""")

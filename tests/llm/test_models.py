@@ -110,3 +110,22 @@ def test_text_measures_equal_plain_counts(spark):
             len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated))
         assert r.base_failed == (len(words) < 50 or 2 * len(repeated) > len(words)) and not (r.base_failed and r.kept)
     assert found[len(texts) - 1].language == "Han"
+
+
+def test_junk_in_a_third_of_a_language_is_dropped(spark):
+    # Made up: each language has 60 texts of common words and 30 that are broken in one way.
+    rng = random.Random(6)
+    common = ("the house river people water small under great school every night where light after think again "
+              "world story learn plant between country father mother answer letter animal paper often together").split()
+    junk = {
+        "codes": lambda: rng.randbytes(rng.randrange(6, 12)).hex(),
+        "bytes": lambda: "".join(chr(rng.randrange(0xE000, 0xF000)) for _ in range(rng.randrange(1, 4))) + " people",
+        "few": lambda: rng.choice(common[:6]),
+    }
+    rows = [(i, " ".join(rng.choice(common) if i % 3 else broken() for _ in range(rng.randrange(60, 90))), lang)
+            for lang, broken in junk.items() for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = fertility_rules(docs, vocabulary_file("piece_bpe_32k.model")).filter("NOT base_failed").collect()
+    for lang in junk:
+        assert {r.kept for r in found if r.language == lang and r.doc_id % 3} == {True}, lang
+        assert {r.kept for r in found if r.language == lang and not r.doc_id % 3} == {False}, lang
