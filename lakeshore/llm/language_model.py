@@ -1,13 +1,19 @@
-"""Interpolated modified Kneser-Ney bigram model of a corpus, and its score of texts.
+"""Interpolated modified Kneser-Ney model of a corpus, of any order, and its score of texts.
 
-The corpus is counted in two passes. Each task counts the words, then the
-pairs of words, of the documents it reads; Spark deals these counts over
-shards by hash, and one task merges each shard and stores it as sorted arrays
-in the shared folder. Shards have a bounded size, so there are more of them for
-a larger corpus, and a frequent word's pairs are spread over all of them.
+The corpus is counted once for each length of word sequence, the longest
+first. Each task counts the sequences of the documents it reads; Spark deals
+these counts over shards by hash, and one task merges each shard and stores it
+as sorted arrays in the shared folder. Shards have a bounded size, so there are
+more of them for a larger corpus, and a frequent word's sequences are spread
+over all of them.
+
+A shorter sequence needs to know how many different words come before and after
+it. Tasks look up how often the corpus has each longer sequence and add the
+inverse for each time they read it, so that each counts as one in the end, and
+the many long sequences are never sent a second time.
 
 Workers map the arrays into memory and search them: nothing is loaded whole,
-and the driver only sees a few numbers for each shard. The shared folder must
+and the driver only sees a few numbers for each length. The shared folder must
 be mounted as a file system on all machines.
 """
 
@@ -29,15 +35,23 @@ from lakeshore.llm.tokens import blocks, hash_words, mix
 from lakeshore.session import new_workspace
 from lakeshore.sources.tables import read_input
 
-#: The token that ends every text; no word has this hash but by chance.
-END = np.uint64(0xE0D0_0F7E_0F7E_57A1)
-#: Text bytes whose words or pairs make up a shard.
-SHARD_BYTES = 1 << 24
-#: Distinct words or pairs that a task holds before it hands them on.
+#: The tokens before and after every text; no word has these hashes but by chance.
+START, END = np.uint64(0x57A7_10F7_0E0D_3B1D), np.uint64(0xE0D0_0F7E_0F7E_57A1)
+#: Text bytes whose sequences make up a shard.
+SHARD_BYTES = 1 << 23
+#: Numbers about distinct sequences that a task holds before it hands them on.
 HELD = 1 << 22
 
-_COUNTS = "shard long, keys binary, counts binary"
-
+#: For each sequence: times the corpus has it, the distinct words before it, the sum of the counts of the
+#: sequences that are longer by a word after it, and how many of these counts are one, two and more.
+_FACTS = 6
+#: The facts of a sequence that occurs once. They are not stored.
+_ONCE = np.array([1, 1, 1, 1, 0, 0])
+#: Stored keys lie in this many equal ranges of their shard; 32 bits tell them apart within one, so that a
+#: sequence is taken for another with a chance of about 2**-26.
+_RANGES = 1 << 15
+#: Lets Spark delete a query's shuffle files once it has ended.
+_CLEAN = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def mounted(folder: str) -> str:
     """The local path of a folder that all machines have mounted."""
@@ -47,187 +61,213 @@ def mounted(folder: str) -> str:
     return url.path
 
 
-def _tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Word hashes of runs of rows with the end token after each row, and the rows' bounds."""
-    for first, last, data, offsets in blocks(texts):
+class Tokens:
+    """Word hashes of some rows, with tokens before and after each row, and their sequences.
+
+    ``at`` are the places of words and ends; ``bounds`` cuts ``at`` into rows.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, order: int):
         words = hash_words(data, offsets)
+        self.bounds = words.bounds + np.arange(len(offsets))
         hashes = np.insert(words.hashes, words.bounds[1:], END)
-        yield first, last, hashes, words.bounds + np.arange(last - first + 1)
+        self.at = np.arange(len(hashes)) + (order - 1) * np.repeat(np.arange(1, len(offsets)), np.diff(self.bounds))
+        padded = np.full(len(hashes) + (order - 1) * (len(offsets) - 1), START)
+        padded[self.at] = hashes
+        self.sequences = [padded]
+
+    def ending(self, length: int) -> np.ndarray:
+        """A hash of the ``length`` tokens up to each place."""
+        while len(self.sequences) < length:
+            back, longer = len(self.sequences), self.sequences[-1] * np.uint64(0x9E3779B97F4A7C15)
+            longer[back:] += self.sequences[0][:-back]
+            self.sequences.append(mix(longer))
+        return self.sequences[length - 1]
 
 
-def _merge(keys: list, counts: list) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, with the sums of their counts."""
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
+def _tokens(texts: pa.Array, order: int) -> Iterator[tuple[int, int, Tokens]]:
+    for first, last, data, offsets in blocks(texts):
+        yield first, last, Tokens(data, offsets, order)
+
+
+def _merge(keys: list, facts: list) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Distinct keys in order, with the sums of their facts; ``facts`` has a list of columns for each of ``keys``."""
+    keys = np.concatenate(keys)
     order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
+    keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+    return keys[first], [np.add.reduceat(np.concatenate(c)[order], first) if len(first) else np.empty(0) for c in zip(*facts)]
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes, and so on, which compresses well for sorted or small numbers."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(data: pa.Scalar, kind) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T).view(kind)[:, 0]
 
 
-def _deal(keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+def _deal(keys: np.ndarray, facts: list[np.ndarray], shards: int) -> pa.RecordBatch:
     """Sorted keys cut into shards, each an equal range of all hashes."""
-    shard = shard_of(keys, shards)
-    found, starts = np.unique(shard, return_index=True)
+    found, starts = np.unique(shard_of(keys, shards), return_index=True)
     ends = np.append(starts[1:], len(keys))
     return pa.record_batch({
         "shard": pa.array(found.astype(np.int64)),
-        "keys": pa.array([keys[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-        "counts": pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in zip(starts, ends)], pa.binary()),
+        "keys": pa.array([_planes(keys[a:b]) for a, b in zip(starts, ends)], pa.binary()),
+        "facts": pa.array([_planes(np.concatenate([c[a:b] for c in facts])) for a, b in zip(starts, ends)], pa.binary()),
     })
 
 
+def _scaled(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys times ``shards``: all bits from the 32nd on, and the 32 below."""
+    low = (keys & np.uint64(0xFFFFFFFF)) * np.uint64(shards)
+    return (keys >> np.uint64(32)) * np.uint64(shards) + (low >> np.uint64(32)), low & np.uint64(0xFFFFFFFF)
+
+
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each 64-bit hash; shards follow the order of hashes."""
-    return (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    return _scaled(keys, shards)[0] >> np.uint64(32)
+
+
+def _split(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The range of each key within its shard, and the 32 bits that follow; both keep the order of keys."""
+    high, low = _scaled(keys, shards)
+    within = high & np.uint64(0xFFFFFFFF)
+    bits = (within << np.uint64(15) | low >> np.uint64(17)) & np.uint64(0xFFFFFFFF)
+    return (within >> np.uint64(17)).astype(np.int64), bits.astype(np.uint32)
+
+
+class Keys:
+    """Sorted keys of one shard: where each range starts, and 32 bits of each key."""
+
+    def __init__(self, starts: np.ndarray, bits: np.ndarray):
+        self.starts, self.bits = starts, bits
+
+    def find(self, ranges: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are there, and their places."""
+        low, end = self.starts[ranges].astype(np.int64), self.starts[ranges + 1].astype(np.int64)
+        high = end.copy()
+        if not len(self.bits):
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        for _ in range(int((end - low).max(initial=0)).bit_length()):
+            middle = low + high >> 1
+            less = (self.bits[np.minimum(middle, len(self.bits) - 1)] < bits) & (low < high)
+            low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+        found = np.flatnonzero((low < end) & (self.bits[np.minimum(low, len(self.bits) - 1)] == bits))
+        return found, low[found]
+
+
+class Sequences:
+    """The stored sequences of one length."""
+
+    def __init__(self, folder: str, length: int, shards: int, longest: bool):
+        self.known, self.shards = 2 if longest else _FACTS, shards
+        self.stored = [self._mapped(f"{folder}/{length}-{i}") for i in range(shards)]
+
+    @staticmethod
+    def _mapped(path: str) -> tuple[Keys, Keys, np.ndarray] | None:
+        """Keys that occur once, all others, and the facts of these."""
+        if not os.path.exists(path):
+            return None
+        stored = np.asarray(np.memmap(path, np.uint32, "r"))
+        once, more, wide = stored[:3].tolist()
+        cuts = np.cumsum([3, _RANGES + 1, _RANGES + 1, once, more])
+        starts, more_starts, bits, more_bits = (stored[a:b] for a, b in zip(cuts[:-1], cuts[1:]))
+        facts = stored[cuts[-1] :]
+        if wide:  # low and high halves
+            facts = facts.reshape(2, -1)
+            facts = facts[0].astype(np.int64) | facts[1].astype(np.int64) << 32
+        return Keys(starts, bits), Keys(more_starts, more_bits), facts.reshape(more, -1) if more else facts
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        """The facts of sorted keys, a row for each; the longest sequences have the first two only."""
+        out = np.zeros((len(keys), self.known), dtype=np.int64)
+        cuts = np.searchsorted(shard_of(keys, self.shards), np.arange(self.shards + 1))
+        ranges, bits = _split(keys, self.shards)
+        for shard in np.flatnonzero(np.diff(cuts)).tolist():
+            if self.stored[shard]:
+                once, more, facts = self.stored[shard]
+                some = slice(cuts[shard], cuts[shard + 1])
+                found, _ = once.find(ranges[some], bits[some])
+                out[found + cuts[shard]] = _ONCE[: self.known]
+                found, at = more.find(ranges[some], bits[some])
+                if len(found):
+                    out[found + cuts[shard]] = facts[at]
+        return out
+
 
+@lru_cache(maxsize=16)
+def _sequences(folder: str, length: int, shards: int, longest: bool) -> Sequences:
+    return Sequences(folder, length, shards, longest)
 
-def _count(shards: int, keys_of):
-    """Count what ``keys_of`` finds in each run of texts."""
+
+def _count(folder: str, length: int, order: int, shards: int):
+    """Count the sequences of one length; all longer ones are stored."""
+
+    def facts_of(tokens: Tokens) -> tuple[np.ndarray, list[np.ndarray]]:
+        if length == order:
+            keys, times = np.unique(tokens.ending(length)[tokens.at], return_counts=True)
+            return keys, [times.astype(np.float64)]
+        longer, first, times = np.unique(tokens.ending(length + 1)[tokens.at], return_index=True, return_counts=True)
+        all_times, counts = _sequences(folder, length + 1, shards, length + 1 == order)(longer)[:, :2].T
+        part, none = times / np.maximum(all_times, 1), np.zeros(len(longer))
+        at = tokens.at[first]
+        after = [counts * part, *(np.where(np.minimum(counts, 3) == n, part, 0) for n in (1, 2, 3))]
+        keys = tokens.ending(length)
+        return _merge([keys[at], keys[at - 1]], [[times.astype(np.float64), part, *[none] * 4], [none, none, *after]])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, held = [], [], 0
+        keys, facts, held = [], [], 0
         for batch in batches:
-            for _, _, hashes, bounds in _tokens(batch.column("text")):
-                some, times = np.unique(keys_of(hashes, bounds), return_counts=True)
+            for _, _, tokens in _tokens(batch.column("text"), order):
+                some, about = facts_of(tokens)
                 keys.append(some)
-                counts.append(times)
-                held += len(some)
+                facts.append(about)
+                held += len(some) * len(about)
                 if held > HELD:
-                    some, times = _merge(keys, counts)
-                    keys, counts, held = [some], [times], len(some)
+                    some, about = _merge(keys, facts)
+                    keys, facts, held = [some], [about], len(some) * len(about)
                     if held > HELD // 2:
-                        yield _deal(some, times, shards)
-                        keys, counts, held = [], [], 0
+                        yield _deal(some, about, shards)
+                        keys, facts, held = [], [], 0
         if held:
-            yield _deal(*_merge(keys, counts), shards)
+            yield _deal(*_merge(keys, facts), shards)
 
     return count
 
 
-def _store(folder: str, name: str, array: np.ndarray) -> None:
-    """Write an array so that readers see all of it or nothing, however often a task runs."""
+def _store(folder: str, name: str, arrays: list[np.ndarray]) -> None:
+    """Write arrays so that readers see all of them or nothing, however often a task runs."""
     os.makedirs(folder, exist_ok=True)
     part = f"{folder}/.{name}-{uuid.uuid4().hex}"
     with open(part, "wb") as file:
-        array.tofile(file)
+        for array in arrays:
+            array.astype(np.uint32).tofile(file)
     os.replace(part, f"{folder}/{name}")
 
 
-def _merged(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
-    keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in table.column("keys")]
-    counts = [np.frombuffer(c.as_buffer(), np.uint32).astype(np.int64) for c in table.column("counts")]
-    return table.column("shard")[0].as_py(), *_merge(keys, counts)
-
+def _store_sequences(folder: str, length: int, shards: int):
+    """Store a shard of sequences; returns how many have a count of 1 to 4, and sums."""
 
-def _store_words(folder: str):
     def store(table: pa.Table) -> pa.Table:
-        shard, keys, counts = _merged(table)
-        _store(folder, f"words-{shard}", keys)
-        _store(folder, f"times-{shard}", counts)
-        return pa.table({"shard": [shard], "size": [len(keys)], "tokens": [int(counts.sum())]})
-
-    return store
-
-
-def _mapped(folder: str, name: str, kind) -> np.ndarray:
-    path = f"{folder}/{name}"
-    if not os.path.exists(path) or not os.path.getsize(path):
-        return np.empty(0, kind)
-    return np.memmap(path, dtype=kind, mode="r")
-
-
-def _search(keys: np.ndarray, shards: int, arrays) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
-    """Find sorted keys in sharded arrays: shard, which keys, their places there, and which were found."""
-    cuts = np.searchsorted(shard_of(keys, shards), np.arange(shards + 1))
-    for shard in np.flatnonzero(np.diff(cuts)).tolist():
-        some, stored = slice(cuts[shard], cuts[shard + 1]), arrays[shard]
-        if len(stored):
-            at = np.minimum(np.searchsorted(stored, keys[some]), len(stored) - 1)
-            yield shard, some, at, stored[at] == keys[some]
-
-
-class Words:
-    """The numbers of known words: their places among all words in order of hash."""
-
-    def __init__(self, folder: str, sizes: tuple[int, ...]):
-        self.first = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-        self.keys = [_mapped(folder, f"words-{i}", np.uint64) for i in range(len(sizes))]
-        self.times = [_mapped(folder, f"times-{i}", np.int64) for i in range(len(sizes))]
-
-    def __call__(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each word, or -1, and how often the corpus has it."""
-        distinct, back = np.unique(hashes, return_inverse=True)
-        numbers, times = np.full(len(distinct), -1, dtype=np.int64), np.zeros(len(distinct), dtype=np.int64)
-        for shard, some, at, found in _search(distinct, len(self.keys), self.keys):
-            numbers[some] = np.where(found, at + self.first[shard], -1)
-            times[some] = np.where(found, self.times[shard][at], 0)
-        return numbers[back], times[back]
-
-
-@lru_cache(maxsize=2)
-def _words(folder: str, sizes: tuple[int, ...]) -> Words:
-    return Words(folder, sizes)
-
-
-def _pairs(numbers: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
-    """Each token with the one before it, in one number; ``size`` stands for the start of a text."""
-    before = np.empty_like(numbers)
-    before[1:] = numbers[:-1]
-    before[bounds[:-1]] = size
-    return before.astype(np.uint64) << np.uint64(32) | numbers.astype(np.uint64)
-
-
-def _unmix(values: np.ndarray) -> np.ndarray:
-    """The inverse of ``mix``."""
-    values = values ^ (values >> np.uint64(31)) ^ (values >> np.uint64(62))
-    values = values * np.uint64(pow(0x94D049BB133111EB, -1, 1 << 64))
-    values = values ^ (values >> np.uint64(27)) ^ (values >> np.uint64(54))
-    values = values * np.uint64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64))
-    return values ^ (values >> np.uint64(30)) ^ (values >> np.uint64(60))
-
-
-#: For each word: times it comes before another, the words after it that follow once, twice, more often,
-#: and the distinct words before it.
-_FACTS = 5
-
-
-def _store_pairs(folder: str, size: int, parts: int):
-    """Store a shard of pairs; returns what it adds to the facts about words."""
-
-    def store(table: pa.Table) -> pa.Table:
-        shard, keys, counts = _merged(table)
-        _store(folder, f"pairs-{shard}", keys)
-        _store(folder, f"pair-times-{shard}", counts.astype(np.uint32))
-        pairs = _unmix(keys)
-        before, word = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        one = np.ones(len(keys), dtype=np.int64)
-        times = np.minimum(counts, 3)
-        facts = [(before * _FACTS, counts), (before * _FACTS + times, one), (word * _FACTS + 4, one)]
-        places, sums = _merge([f[0] for f in facts], [f[1] for f in facts])
-        span = -(-(size + 1) // parts) * _FACTS
-        part, starts = np.unique(places // span, return_index=True)
-        ends = np.append(starts[1:], len(places))
+        keys = [_from_planes(k, np.uint64) for k in table.column("keys")]
+        facts = [_from_planes(f, np.float64).reshape(-1, len(k)) for k, f in zip(keys, table.column("facts"))]
+        keys, facts = _merge(keys, facts)
+        facts = [np.rint(f).astype(np.int64) for f in facts]
+        times, counts = facts[0], facts[min(1, len(facts) - 1)]
+        once = np.logical_and.reduce([f <= 1 for f in facts])
+        ranges, bits = _split(keys, shards)
+        starts = [np.searchsorted(ranges[some], np.arange(_RANGES + 1)) for some in (once, ~once)]
+        about = np.stack([f[~once] for f in facts], axis=1)
+        wide = about.max(initial=0) >= 1 << 32
+        _store(folder, f"{length}-{table.column('shard')[0].as_py()}", [
+            np.array([once.sum(), (~once).sum(), wide]), *starts, bits[once], bits[~once],
+            about & 0xFFFFFFFF, *([about >> 32] if wide else [])])
         few = np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
         return pa.table({
-            "part": pa.array(part), "few": pa.array([few if i == 0 else None for i in range(len(part))], pa.list_(pa.int64())),
-            "places": pa.array([(places[a:b] - p * span).astype(np.uint32).tobytes() for a, b, p in zip(starts, ends, part)],
-                               pa.binary()),
-            "sums": pa.array([sums[a:b].astype(np.uint32).tobytes() for a, b in zip(starts, ends)], pa.binary()),
-        })
-
-    return store
-
-
-def _store_facts(folder: str, size: int, parts: int):
-    def store(table: pa.Table) -> pa.Table:
-        part = table.column("part")[0].as_py()
-        facts = np.zeros(-(-(size + 1) // parts) * _FACTS, dtype=np.int64)
-        for places, sums in zip(table.column("places"), table.column("sums")):
-            facts[np.frombuffer(places.as_buffer(), np.uint32)] += np.frombuffer(sums.as_buffer(), np.uint32)
-        facts = facts.reshape(-1, _FACTS)
-        _store(folder, f"facts-{part}", facts)
-        few = np.bincount(np.minimum(facts[:, 4], 5), minlength=6)[1:5].tolist()
-        return pa.table({"few": pa.array([few], pa.list_(pa.int64())), "kinds": pa.array([int(facts[:, 4].sum())])})
+            **{f"n{i}": [n] for i, n in enumerate(few, 1)},
+            "size": [int((times > 0).sum())], "tokens": [int(times.sum())], "kinds": [int(counts.sum())]})
 
     return store
 
@@ -247,55 +287,49 @@ def discounts(few: list[int]) -> tuple[float, float, float]:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A counted model: where its arrays are, and the numbers that describe them."""
+    """A counted model: where its arrays are, and the numbers that describe them.
+
+    ``discounts`` has those of single words first. ``size`` is the number of
+    distinct tokens, ``kinds`` that of distinct pairs, and ``word_few`` how
+    many tokens come after one, two and more different ones.
+    """
 
     folder: str
-    word_sizes: tuple[int, ...]
-    pair_shards: int
-    fact_parts: int
+    order: int
+    shards: int
     tokens: int
-    pair_discounts: tuple[float, float, float]
-    word_discounts: tuple[float, float, float]
-    pair_kinds: int
+    size: int
+    kinds: int
     word_few: tuple[int, int, int]
+    discounts: tuple[tuple[float, float, float], ...]
 
-    @property
-    def size(self) -> int:
-        """Distinct tokens."""
-        return sum(self.word_sizes)
 
+def train(texts: DataFrame, order: int = 3) -> KneserNey:
+    """Count the column ``text`` of a corpus in sequences of up to ``order`` words, two at least.
 
-def train(texts: DataFrame) -> KneserNey:
-    """Count the column ``text`` of a corpus. A null text is empty; each text ends with a token."""
+    A null text is empty. Each text ends with a token, and ``order - 1`` tokens
+    come before it. The corpus is read ``order`` times and must stay the same.
+    """
+    if order < 2:
+        raise ValueError("the order must be 2 or more")
     spark = texts.sparkSession
     folder = mounted(new_workspace(spark, "language-model"))
     texts = texts.select("text")
     shards = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
 
-    words = texts.mapInArrow(_count(shards, lambda hashes, bounds: hashes), _COUNTS)
-    stored = words.groupBy("shard").applyInArrow(_store_words(folder), "shard long, size long, tokens long").collect()
-    sizes = [0] * shards
-    for row in stored:
-        sizes[row.shard] = row.size
-    sizes, size = tuple(sizes), sum(sizes)
-    if size >= 1 << 32:
-        raise ValueError("more than 2**32 distinct words")
-
-    def pairs_of(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        return mix(_pairs(_words(folder, sizes)(hashes)[0], bounds, size))
-
-    pairs = texts.mapInArrow(_count(shards, pairs_of), _COUNTS).groupBy("shard").applyInArrow(
-        _store_pairs(folder, size, shards), "part long, few array<long>, places binary, sums binary")
-    path = new_workspace(spark, "language-model-facts")
-    pairs.write.parquet(path)
-    pairs = spark.read.parquet(path)
-    few = [x or 0 for x in pairs.agg(*(F.sum(F.col("few")[k]) for k in range(4))).first()]
-    facts = pairs.groupBy("part").applyInArrow(_store_facts(folder, size, shards), "few array<long>, kinds long")
-    facts = facts.agg(*(F.sum(F.col("few")[k]) for k in range(4)), F.sum("kinds")).first()
-    word_few = [x or 0 for x in facts[:4]]
-    return KneserNey(
-        folder, sizes, shards, shards, sum(r.tokens for r in stored), discounts(few), discounts(word_few),
-        facts[4] or 0, (word_few[0], word_few[1], size - word_few[0] - word_few[1]))
+    off, before = [], spark.conf.get(_CLEAN, None)
+    spark.conf.set(_CLEAN, "true")
+    try:
+        for length in range(order, 0, -1):
+            counted = texts.mapInArrow(_count(folder, length, order, shards), "shard long, keys binary, facts binary")
+            numbers = ("n1", "n2", "n3", "n4", "size", "tokens", "kinds")
+            stored = counted.groupBy("shard").applyInArrow(
+                _store_sequences(folder, length, shards), ", ".join(f"{n} long" for n in numbers))
+            *few, size, tokens, kinds = (x or 0 for x in stored.agg(*(F.sum(n) for n in numbers)).first())
+            off.insert(0, discounts(few))
+    finally:
+        spark.conf.unset(_CLEAN) if before is None else spark.conf.set(_CLEAN, before)
+    return KneserNey(folder, order, shards, tokens, size, kinds, (few[0], few[1], size - few[0] - few[1]), tuple(off))
 
 
 class Scorer:
@@ -303,46 +337,29 @@ class Scorer:
 
     def __init__(self, model: KneserNey):
         self.model = model
-        self.words = _words(model.folder, model.word_sizes)
-        self.pairs = [_mapped(model.folder, f"pairs-{i}", np.uint64) for i in range(model.pair_shards)]
-        self.times = [_mapped(model.folder, f"pair-times-{i}", np.uint32) for i in range(model.pair_shards)]
-        self.facts = [_mapped(model.folder, f"facts-{i}", np.int64).reshape(-1, _FACTS) for i in range(model.fact_parts)]
-        self.span = -(-(model.size + 1) // model.fact_parts)
-        self.pair_off, self.word_off = (np.array([0.0, *d]) for d in (model.pair_discounts, model.word_discounts))
-
-    def _facts(self, numbers: np.ndarray) -> np.ndarray:
-        out = np.zeros((len(numbers), _FACTS), dtype=np.int64)
-        part = numbers // self.span
-        for i in np.unique(part[numbers >= 0]).tolist():
-            if len(self.facts[i]):
-                out[part == i] = self.facts[i][numbers[part == i] - i * self.span]
-        return out
+        self.off = [np.array([0.0, *d]) for d in model.discounts]
 
-    def __call__(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each token after the one before it, and how often the corpus has the token."""
+    def _facts(self, tokens: Tokens, length: int) -> np.ndarray:
         model = self.model
-        numbers, known = self.words(hashes)
-        distinct, back = np.unique(np.append(numbers, [model.size, -1]), return_inverse=True)
-        facts, back = self._facts(distinct), back[:-2]
-
-        kinds = max(model.pair_kinds, 1)
-        spare = float(np.dot(self.word_off[1:], model.word_few)) / kinds if model.pair_kinds else 1.0
-        follows = facts[:, 4]
-        alone = np.maximum(follows - self.word_off[np.minimum(follows, 3)], 0) / kinds + spare / (model.size + 1)
-
-        before = np.empty(len(back), dtype=np.int64)
-        before[1:] = back[:-1]
-        before[bounds[:-1]] = np.searchsorted(distinct, model.size)
-        keys, place = np.unique(mix(_pairs(numbers, bounds, model.size)), return_inverse=True)
-        times = np.zeros(len(keys), dtype=np.int64)
-        for shard, some, at, found in _search(keys, model.pair_shards, self.pairs):
-            times[some] = np.where(found, self.times[shard][at], 0)
-        times = np.where(numbers >= 0, times[place], 0)
-
-        total = np.maximum(facts[:, 0], 1)
-        rest = np.where(facts[:, 0] > 0, facts[:, 1:4] @ self.pair_off[1:] / total, 1.0)
-        seen = np.maximum(times - self.pair_off[np.minimum(times, 3)], 0) / total[before]
-        return seen + rest[before] * alone[back], known
+        keys, back = np.unique(tokens.ending(length), return_inverse=True)
+        return _sequences(model.folder, length, model.shards, length == model.order)(keys)[back]
+
+    def __call__(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each token after those before it, and how often the corpus has the token."""
+        model, at = self.model, tokens.at
+        before = self._facts(tokens, 1)
+        known, follows = before[at, 0], before[at, 1]
+        kinds = max(model.kinds, 1)
+        spare = float(np.dot(self.off[0][1:], model.word_few)) / kinds if model.kinds else 1.0
+        chance = np.maximum(follows - self.off[0][np.minimum(follows, 3)], 0) / kinds + spare / (model.size + 1)
+        for length in range(2, model.order + 1):
+            off, facts = self.off[length - 1], self._facts(tokens, length)
+            count, context = facts[at, 1], before[at - 1]
+            total = np.maximum(context[:, 2], 1)
+            rest = np.where(context[:, 2] > 0, context[:, 3:] @ off[1:] / total, 1.0)
+            chance = np.maximum(count - off[np.minimum(count, 3)], 0) / total + rest * chance
+            before = facts
+        return chance, known
 
 
 @lru_cache(maxsize=2)
@@ -354,8 +371,8 @@ def _score(model: KneserNey):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _scorer(model)
         for batch in batches:
-            for first, last, hashes, bounds in _tokens(batch.column("text")):
-                chance, known = scorer(hashes, bounds)
+            for first, last, tokens in _tokens(batch.column("text"), model.order):
+                (chance, known), bounds = scorer(tokens), tokens.bounds
                 plain = np.log10((known + 1) / (model.tokens + model.size + 1))
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").slice(first, last - first),

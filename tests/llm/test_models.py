@@ -21,37 +21,52 @@ def made_up_texts(n, seed=1):
     return ["".join(rng.choice(["the ", "a ", "Bee ", f"w{rng.randrange(40)}\n", "of\t"]) for _ in range(rng.randrange(60))) for _ in range(n)]
 
 
-def test_scores_equal_a_plain_model(spark):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_equal_a_plain_model(spark, order):
     texts = {i: t for i, t in enumerate(made_up_texts(80))} | {100: None, 101: "", 102: "never seen the"}
     docs = spark.createDataFrame([(k, v, 0.0) for k, v in texts.items()], "doc_id long, text string, score double")
-    model = language_model.train(docs.filter("doc_id < 60"))
+    model = language_model.train(docs.filter("doc_id < 60"), order)
     found = {r.doc_id: r for r in language_model.score_texts(docs, model).collect()}
 
     tokens = {k: [*WORD.findall((v or "").lower()), None] for k, v in texts.items()}
     once = Counter(w for k in range(60) for w in tokens[k])
-    pairs = Counter(p for k in range(60) for p in zip([0, *tokens[k]], tokens[k]))
-    kinds = Counter(w for _, w in pairs)
-    off2, off1 = ((0, *language_model.discounts([sum(v == n for v in c.values()) for n in (1, 2, 3, 4)])) for c in (pairs, kinds))
-    spare = sum(off1[min(c, 3)] for c in kinds.values()) / len(pairs)
+
+    def sequences(words):
+        padded = [0] * (order - 1) + words
+        return [tuple(padded[i : i + order]) for i in range(len(words))]
+
+    counts = {order: Counter(s for k in range(60) for s in sequences(tokens[k]))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(s[1:] for s in counts[n + 1])
+    off = {n: (0, *language_model.discounts([sum(v == m for v in c.values()) for m in (1, 2, 3, 4)])) for n, c in counts.items()}
     total, rest = Counter(), Counter()
-    for (before, _), c in pairs.items():
-        total[before] += c
-        rest[before] += off2[min(c, 3)]
+    for n, some in counts.items():
+        for s, c in some.items():
+            total[s[:-1]] += c
+            rest[s[:-1]] += off[n][min(c, 3)]
 
-    def chance(before, word):
-        alone = max(kinds[word] - off1[min(kinds[word], 3)], 0) / len(pairs) + spare / (len(once) + 1)
-        c = pairs[before, word]
-        return (c - off2[min(c, 3)] + rest[before] * alone) / total[before] if total[before] else alone
+    def chance(s):
+        shorter = chance(s[1:]) if len(s) > 1 else 1 / (len(once) + 1)
+        c, before = counts[len(s)][s], s[:-1]
+        return (c - off[len(s)][min(c, 3)] + rest[before] * shorter) / total[before] if total[before] else shorter
 
     for before in (0, "the", "unknown"):
-        assert sum(chance(before, w) for w in once) + chance(before, "unknown") == pytest.approx(1)
+        context = (0,) * (order - 2) + (before,)
+        assert sum(chance((*context, w)) for w in once) + chance((*context, "unknown")) == pytest.approx(1)
     for k, words in tokens.items():
-        assert found[k].score == pytest.approx(sum(math.log10(chance(b, w)) for b, w in zip([0, *words], words)))
+        assert found[k].score == pytest.approx(sum(math.log10(chance(s)) for s in sequences(words)))
         assert found[k].base_score == pytest.approx(
             sum(math.log10((once[w] + 1) / (sum(once.values()) + len(once) + 1)) for w in words))
         assert (found[k].n_tokens, found[k].n_known) == (len(words), sum(once[w] > 0 for w in words))
 
 
+def test_common_pairs_in_a_senseless_order_score_lower(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "d b e")] * 20, "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "a b c"), (2, "a b e")], "doc_id long, text string")
+    good, bad = (r.score for r in language_model.score_texts(asked, language_model.train(docs)).orderBy("doc_id").collect())
+    assert good > bad + 0.5
+
+
 def test_a_model_of_nothing_scores(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     model = language_model.train(docs.limit(0))
