@@ -23,11 +23,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text."""
+    """One document of each text, also where a row is repeated with its id or no copy has one."""
     copies = exact_duplicates.exact_duplicates(docs).filter("NOT kept").select(
         F.col("doc_id").alias("copy_id"), F.unhex("text_sha256").alias("copy_text")).distinct()
-    text = F.unhex(F.sha2(F.coalesce(docs["text"], F.lit("")), 256))
-    return docs.join(copies, docs["doc_id"].eqNullSafe(F.col("copy_id")) & (text == F.col("copy_text")), "left_anti")
+    each = docs.withColumn("_text", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    same = F.col("doc_id").eqNullSafe(F.col("copy_id")) & (F.col("_text") == F.col("copy_text"))
+    return each.join(copies, same, "left_anti").dropDuplicates(["doc_id", "_text"]).drop("_text")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
