@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshore.operators.drift import distribution_distances, mean_shifts
+from lakeshore.operators.moments import fit_moments, group_moments, squared_error, total
 from lakeshore.operators.regression import (
     FEATURES,
     KEY,
@@ -204,3 +206,96 @@ PROGRESSION_FEATURE_STATS_SQL = _USABLE_SQL + " " + " UNION ALL ".join(
     f"stddev_samp({c}) AS stddev, min({c}) AS min, max({c}) AS max FROM u"
     for c in (*FEATURES, LABEL)
 )
+
+
+# --------------------------------------------------------------------------- over time
+
+
+def dated_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Usable samples with a date, and the first day of its quarter; the earliest collection counts."""
+    dates = read_input(spark, sf_dir, "sample_collections").groupBy(KEY).agg(F.min("collected_on").alias("collected_on"))
+    return feature_table(samples(spark, sf_dir)).join(dates.filter("collected_on IS NOT NULL"), KEY).withColumn(
+        "quarter_start", F.trunc("collected_on", "quarter"))
+
+
+def progression_backtest(spark: SparkSession, sf_dir: str, alpha: float = ALPHA, l1_ratio: float = L1_RATIO) -> DataFrame:
+    """How well the model would have served: each quarter's samples scored by a fit over all earlier ones.
+
+    One pass collects the moments of each quarter. Added up over time, they
+    give every quarter's model without reading its training rows again.
+    """
+    data = dated_samples(spark, sf_dir).filter("complete AND labelled")
+    models, earlier = [], None
+    for quarter, moments in group_moments(data, (*FEATURES, LABEL), "quarter_start").items():
+        if earlier is not None:
+            weights, intercept = fit_moments(earlier, alpha, l1_ratio)
+            models.append((quarter, earlier.rows, weights.tolist(), intercept))
+        earlier = moments if earlier is None else earlier + moments
+    fitted = spark.createDataFrame(models, "quarter_start date, train_rows long, weights array<double>, intercept double")
+    prediction = sum((F.col("weights")[i] * F.col(c) for i, c in enumerate(FEATURES)), F.col("intercept"))
+    scored = data.join(F.broadcast(fitted), "quarter_start").withColumn("prediction", prediction)  # a row per quarter
+    return regression_metrics(scored, by="quarter_start").join(fitted, "quarter_start").select(
+        "quarter_start", "train_rows", F.col("rows").alias("test_rows"), "rmse", "mae", "r2")
+
+
+def progression_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each feature and the label have moved in each quarter from all earlier samples."""
+    data, columns = dated_samples(spark, sf_dir), (*FEATURES, LABEL)
+    shifts = mean_shifts(data, "quarter_start", columns)
+    first = F.min("quarter_start").over(Window.partitionBy("column_name"))
+    later = shifts.withColumn("first", first).filter("quarter_start > first")
+    return later.join(distribution_distances(data, "quarter_start", columns), ["quarter_start", "column_name"], "left").select(
+        "quarter_start", "column_name", F.col("values").alias("quarter_values"), "earlier_values", "ks", "mean_shift")
+
+
+PROGRESSION_DRIFT_SQL = (
+    _USABLE_SQL
+    + ", dates AS (SELECT sample_id, min(collected_on) AS day FROM sample_collections GROUP BY sample_id), "
+    "dated AS (SELECT u.*, CAST(date_trunc('quarter', day) AS DATE) AS quarter FROM u JOIN dates USING (sample_id) WHERE day IS NOT NULL), "
+    "long AS (" + " UNION ALL ".join(f"SELECT quarter, '{c}' AS name, {c} AS x FROM dated" for c in (*FEATURES, LABEL)) + "), "
+    "quarters AS (SELECT DISTINCT quarter FROM dated WHERE quarter > (SELECT min(quarter) FROM dated)), "
+    "compared AS (SELECT q.quarter, name, x, l.quarter = q.quarter AS now FROM quarters q JOIN long l ON l.quarter <= q.quarter), "
+    "sums AS (SELECT quarter, name, count(x) FILTER (now) AS n, count(x) FILTER (NOT now) AS m, avg(x) FILTER (now) AS mean, "
+    "avg(x) FILTER (NOT now) AS earlier, stddev_samp(x) FILTER (NOT now) AS deviation FROM compared GROUP BY ALL), "
+    "steps AS (SELECT quarter, name, x, sum(count(*) FILTER (now)) OVER w AS a, sum(count(*) FILTER (NOT now)) OVER w AS b "
+    "FROM compared WHERE x IS NOT NULL GROUP BY quarter, name, x WINDOW w AS (PARTITION BY quarter, name ORDER BY x)), "
+    "ks AS (SELECT quarter, name, max(abs(a / n - b / m)) AS ks FROM steps JOIN sums USING (quarter, name) "
+    "WHERE n > 0 AND m > 0 GROUP BY quarter, name) "
+    "SELECT quarter AS quarter_start, name AS column_name, n AS quarter_values, m AS earlier_values, ks, "
+    "CASE WHEN deviation > 0 THEN (mean - earlier) / deviation END AS mean_shift FROM sums LEFT JOIN ks USING (quarter, name)"
+)
+
+# --------------------------------------------------------------------------- choice of penalties
+
+ALPHAS = (0.005, 0.05, 0.5, 5.0)
+L1_RATIOS = (0.05, 0.5, 0.95)
+FOLDS = 5
+
+
+def progression_tuning(
+    spark: SparkSession, sf_dir: str, model_name: str = "progression_tuned", registry: str | None = None
+) -> DataFrame:
+    """Choose the penalties by cross-validation over the training part, and record the chosen model by name.
+
+    The moments of each fold and of the test part come from one pass; every
+    fit and every error of the search is computed from them.
+    """
+    data = split_features(spark, sf_dir).filter("complete AND labelled")
+    part = F.when(F.col("split") == "train", F.col("bucket") % FOLDS).otherwise(-1)
+    folds = group_moments(data.withColumn("part", part), (*FEATURES, LABEL), "part")
+    test = folds.pop(-1, None)
+    train = total(list(folds.values()))
+    rows = []
+    for alpha in ALPHAS:
+        for l1_ratio in L1_RATIOS:
+            error = 0.0
+            for fold, moments in folds.items():
+                others = [m for other, m in folds.items() if other != fold]
+                error += squared_error(moments, *fit_moments(total(others), alpha, l1_ratio))
+            unseen = test and (squared_error(test, *fit_moments(train, alpha, l1_ratio)) / test.rows) ** 0.5
+            rows.append((alpha, l1_ratio, (error / train.rows) ** 0.5, unseen))
+    alpha, l1_ratio, _, _ = best = min(rows, key=lambda row: row[2])
+    train_and_record(spark, sf_dir, registry or new_workspace(spark, "registry"), model_name, alpha, l1_ratio)
+    return spark.createDataFrame(
+        [(*row, row is best) for row in rows],
+        "alpha double, l1_ratio double, cv_rmse double, test_rmse double, chosen boolean")

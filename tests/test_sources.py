@@ -9,13 +9,14 @@ from lakeshore.sources.exports import EXPORT_COLUMNS, read_csv, read_export_csv
 from lakeshore.sources.tables import file_layout
 
 HEADER = "EMPLOYEE_ID,FIRST_NAME,LAST_NAME,EMAIL,PHONE_NUMBER,HIRE_DATE,JOB_ID,SALARY,COMMISSION_PCT,MANAGER_ID,DEPARTMENT_ID"
-# made-up export lines; the padded dash and the bare dash are missing markers
-APRIL = [
-    "100,Oda,Tamsin,OTAMSIN,020.555.0101,09-MAR-11,HEAD,31250, - , - ,70",
-    "101,Piet,Quillon,PQUILLON,020.555.0102,28-NOV-16,LEAD,19400, - ,100,70",
-    "201,Ana Lu,Van Roo,AVANROO,020.555.0103,05-AUG-08,LEAD,7150, - ,100,40",
+# made-up export lines of a small ferry company; the padded dash and the bare dash are missing markers
+WINTER = [
+    "7,Ines,Okoro,IOKORO,+44 20 5550 17,03-JAN-19,CAPTAIN,61000,0.1, - ,520",
+    "12,Bo,Lindqvist,BLINDQ, - ,21-JUN-20,MATE,38250, - ,7,520",
+    "15,Mary Jo,O'Dea,MODEA,+44 20 5550 23,30-sep-22,COOK,29900.75,-,12,530",
+    "31,Tariq,Haddad,THADDAD,+44 20 5550 40,12-DEC-23,PURSER,33100,-,7,530",
 ]
-MAY = APRIL[:2] + ["300,Zoë,伟艳,ZX,020.555.0104,01-feb-24,CLERK,4500.50,-,101,60"]
+SPRING = [WINTER[0], WINTER[3], "44,Łucja,王芳,LWANG,-,15-feb-24,MATE,36500.50, - ,31,540"]
 
 
 def _write(folder, name, lines):
@@ -25,32 +26,32 @@ def _write(folder, name, lines):
 
 def test_raw_csv_exports_keep_text_and_type_later(spark):
     folder = tempfile.mkdtemp(prefix="exports-")
-    _write(folder, "employees_20250401.csv", APRIL)
-    _write(folder, "employees_20250502.csv", MAY)
+    _write(folder, "employees_20230115.csv", WINTER)
+    _write(folder, "employees_20240320.csv", SPRING)
     raw = read_export_csv(spark, folder)
     assert raw.columns == ["source_file", "line_no", "loaded_at", *EXPORT_COLUMNS]
     rows = raw.collect()
-    assert len(rows) == 6
-    assert {r["commission_pct"] for r in rows} == {" - ", "-"}
+    assert len(rows) == 7
+    assert {r["commission_pct"] for r in rows} == {"0.1", " - ", "-"}
     assert all(r["source_file"].endswith((".csv")) for r in rows)
     current = latest_export(typed_exports(raw)).collect()
-    assert sorted(r["employee_id"] for r in current) == [100, 101, 300]
-    zoe = [r for r in current if r["employee_id"] == 300][0]
-    assert zoe["hire_date"] == dt.date(2024, 2, 1) and zoe["commission_pct"] is None
-    assert zoe["export_date"] == dt.date(2025, 5, 2) and zoe["last_name"] == "伟艳"
+    assert sorted(r["employee_id"] for r in current) == [7, 31, 44]
+    mate = [r for r in current if r["employee_id"] == 44][0]
+    assert mate["hire_date"] == dt.date(2024, 2, 15) and mate["commission_pct"] is None
+    assert mate["export_date"] == dt.date(2024, 3, 20) and mate["last_name"] == "王芳"
 
 
 def test_an_export_without_valid_ids_is_not_the_latest(spark):
     folder = tempfile.mkdtemp(prefix="exports-")
-    _write(folder, "employees_20250401.csv", APRIL)
-    _write(folder, "employees_20250502.csv", ["?" + line for line in MAY])
+    _write(folder, "employees_20230115.csv", WINTER)
+    _write(folder, "employees_20240320.csv", ["?" + line for line in SPRING])
     current = latest_export(typed_exports(read_export_csv(spark, folder))).collect()
-    assert sorted(r["employee_id"] for r in current) == [100, 101, 201]
+    assert sorted(r["employee_id"] for r in current) == [7, 12, 15, 31]
 
 
 def test_inferred_csv_read_keeps_dash_columns_as_text(spark):
     folder = tempfile.mkdtemp(prefix="exports-")
-    _write(folder, "employees_20250401.csv", APRIL)
+    _write(folder, "employees_20230115.csv", WINTER)
     df = read_csv(spark, folder)
     types = dict(df.dtypes)
     assert types["EMPLOYEE_ID"] == "int" and types["MANAGER_ID"] == "string" and types["HIRE_DATE"] == "string"
