@@ -7,12 +7,15 @@ wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.functions.cleaning import DEFAULT_PIVOT_YEAR
 from lakeshore.operators.layers import (
+    ATTRIBUTE_COLUMNS,
     SILVER_COLUMNS,
     headcount,
     latest_export,
@@ -32,7 +35,8 @@ from lakeshore.sources.exports import (
     read_landed_exports,
     table_path,
 )
-from lakeshore.sources.tables import file_layout, publish_table, release_table, stage_table, write_parquet
+from lakeshore.sources.releases import Release
+from lakeshore.sources.tables import file_layout, publish_table, write_parquet
 
 BRONZE_SCHEMA = T.StructType([T.StructField("export_date", T.DateType()), *LANDED_SCHEMA.fields])
 
@@ -197,22 +201,33 @@ def refresh_medallion(spark: SparkSession, exports_path: str, target_schema: str
     ``exports_path`` is a Parquet landing table (``*.parquet``) or a folder of
     CSV exports. Bronze is written whole, so an export that was withdrawn
     leaves every layer; the later layers are derived from that bronze table.
-    The four managed tables get their names only once all of them are written:
-    a failed run leaves the previous ones. Returns the table names.
+    All four change in one step once they are written: a run that fails or
+    stops before leaves the previous ones. Returns the table names.
     """
-    bronze = stage_table(spark, with_export_date(read_exports(spark, exports_path)), target_schema, "bronze_exports",
-                         ["export_date"])
-    current = latest_export(typed_exports(spark.table(bronze)), as_of)
-    silver = stage_table(spark, current, target_schema, "silver_employees")
-    employees = spark.table(silver)
-    staged = {
-        "bronze": bronze,
-        "silver": silver,
-        "gold_department": stage_table(
-            spark, department_headcount(employees), target_schema, "gold_headcount_department"),
-        "gold_manager": stage_table(spark, manager_headcount(employees), target_schema, "gold_headcount_manager"),
-    }
-    return {layer: release_table(spark, table) for layer, table in staged.items()}
+    release = Release(spark, target_schema)
+    release.replace("bronze_exports", with_export_date(read_exports(spark, exports_path)), ["export_date"])
+    _replace_employees(release, latest_export(typed_exports(release.table("bronze_exports")), as_of))
+    return _layer_names(release.publish())
+
+
+_LAYERS = {
+    "bronze": "bronze_exports",
+    "silver": "silver_employees",
+    "gold_department": "gold_headcount_department",
+    "gold_manager": "gold_headcount_manager",
+}
+
+
+def _layer_names(tables: dict[str, str]) -> dict[str, str]:
+    return {layer: tables[table] for layer, table in _LAYERS.items() if table in tables}
+
+
+def _replace_employees(release: Release, current: DataFrame) -> None:
+    """Write silver, and both gold tables from it."""
+    release.replace("silver_employees", current)
+    employees = release.table("silver_employees")
+    release.replace("gold_headcount_department", department_headcount(employees))
+    release.replace("gold_headcount_manager", manager_headcount(employees))
 
 
 def medallion_refresh(spark: SparkSession, sf_dir: str, target_schema: str | None = None) -> DataFrame:
@@ -225,6 +240,86 @@ def medallion_refresh(spark: SparkSession, sf_dir: str, target_schema: str | Non
 MEDALLION_REFRESH_SQL = SILVER_LATEST_EXPORT_SQL
 
 
+# --------------------------------------------------------------------------- daily refresh
+
+REFRESHES_SCHEMA = "landing_day date, export_date date, headcount long, inserted long, updated long, deleted long"
+
+
+def _changes(before: DataFrame | None, after: DataFrame) -> tuple[int, int, int, int]:
+    """Employees now, and those inserted, updated and deleted since ``before``."""
+    if before is None:
+        count = after.count()
+        return count, count, 0, 0
+    row = F.struct(*ATTRIBUTE_COLUMNS)
+    both = before.select("employee_id", row.alias("old")).join(after.select("employee_id", row.alias("new")), "employee_id", "full")
+    return both.agg(
+        F.count("new"), F.expr("count_if(old IS NULL)"), F.expr("count_if(old != new)"), F.expr("count_if(new IS NULL)")).first()
+
+
+def refresh_day(spark: SparkSession, landed_rows: DataFrame, landing_day, target_schema: str) -> dict[str, str]:
+    """Bring the four tables up to date with the rows that landed on one day.
+
+    The day's rows are added to bronze. Silver and gold only change if they
+    hold rows of the latest export: then that export is read from bronze and
+    replaces them, so leavers are gone. A table ``refreshes`` gets a row for the
+    day; it changes together with the others.
+    """
+    release = Release(spark, target_schema)
+    release.add("bronze_exports", with_export_date(landed_rows), ["export_date"])
+    log, before = release.table("refreshes"), release.table("silver_employees")
+    last = log.orderBy(F.desc("landing_day")).first() if log is not None else None
+    shown = last["export_date"] if last else None
+    landed_date = typed_exports(landed_rows).filter("employee_id IS NOT NULL").agg(F.max("export_date")).first()[0]
+    if landed_date is None or shown is not None and landed_date < shown:
+        counts = (last["headcount"] if last else 0, 0, 0, 0)
+        if before is None:
+            _replace_employees(release, snapshots(typed_exports(landed_rows).limit(0)))
+    else:
+        shown = landed_date
+        export = release.table("bronze_exports").filter(F.col("export_date") == F.lit(shown))
+        _replace_employees(release, snapshots(typed_exports(export)))
+        counts = _changes(before, release.table("silver_employees"))
+    release.add("refreshes", spark.createDataFrame([(landing_day, shown, *counts)], REFRESHES_SCHEMA).coalesce(1))
+    return release.publish()
+
+
+def medallion_daily_refresh(spark: SparkSession, sf_dir: str, target_schema: str | None = None) -> DataFrame:
+    """Refresh all four tables after each day on which exports landed, and return the row of each refresh.
+
+    Goes on after the last day that ``target_schema`` has seen; only rows that
+    landed since are read from the exports.
+    """
+    target_schema = target_schema or new_schema_name("hr")
+    done = Release(spark, target_schema).table("refreshes")
+    last = None if done is None else done.agg(F.max("landing_day")).first()[0]
+    rows = landed(spark, sf_dir)
+    if last is not None:
+        rows = rows.filter(F.col("loaded_at") >= F.lit(last + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    days = rows.select(F.col("loaded_at").cast("date").alias("day")).distinct().orderBy("day").collect()
+    for (day,) in days:
+        start, end = (F.lit(day + dt.timedelta(days=n)).cast("timestamp_ntz") for n in (0, 1))
+        refresh_day(spark, rows.filter((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)), day, target_schema)
+    return spark.table(f"{target_schema}.refreshes")
+
+
+MEDALLION_DAILY_REFRESH_SQL = (
+    "WITH " + EXPORT_LAYERS_SQL + ", days AS (SELECT DISTINCT CAST(loaded_at AS DATE) AS day FROM typed), "
+    "shown AS (SELECT day, max(export_date) AS export_date FROM days LEFT JOIN typed ON CAST(loaded_at AS DATE) <= day "
+    "AND employee_id IS NOT NULL GROUP BY day), "
+    "silver AS (SELECT day, t.* FROM shown s JOIN typed t ON t.export_date = s.export_date AND CAST(loaded_at AS DATE) <= day "
+    "AND employee_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY day, employee_id "
+    "ORDER BY loaded_at DESC, line_no DESC, source_file DESC) = 1), "
+    "steps AS (SELECT day, lag(day) OVER (ORDER BY day) AS before FROM days), "
+    "old AS (SELECT s.day AS next, o.* FROM steps s JOIN silver o ON o.day = s.before), "
+    f"compared AS (SELECT coalesce(n.day, o.next) AS day, n.day IS NOT NULL AS is_new, o.next IS NOT NULL AS is_old, "
+    f"({', '.join('n.' + c for c in ATTRIBUTE_COLUMNS)}) IS DISTINCT FROM ({', '.join('o.' + c for c in ATTRIBUTE_COLUMNS)}) AS differs "
+    "FROM silver n FULL JOIN old o ON n.day = o.next AND n.employee_id = o.employee_id) "
+    "SELECT s.day AS landing_day, any_value(export_date) AS export_date, count(*) FILTER (is_new) AS headcount, "
+    "count(*) FILTER (is_new AND NOT is_old) AS inserted, count(*) FILTER (is_new AND is_old AND differs) AS updated, "
+    "count(*) FILTER (is_old AND NOT is_new) AS deleted FROM shown s LEFT JOIN compared c ON c.day = s.day GROUP BY s.day"
+)
+
+
 def table_file_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Files behind the bronze table written from the exports: rows and bytes per file."""
     bronze_path = new_workspace(spark, "layout") + "/bronze"
@@ -241,6 +336,7 @@ __all__ = [
     "gold_headcount_department",
     "gold_headcount_manager",
     "medallion_refresh",
+    "medallion_daily_refresh",
     "table_file_layout",
     "snapshots",
 ]

@@ -50,50 +50,31 @@ def write_parquet(
     writer.save(path)
 
 
-def stage_table(
+def publish_table(
     spark: SparkSession, df: DataFrame, schema: str, table: str, partition_by: list[str] | None = None
 ) -> str:
-    """Write ``df`` as a new managed table that no reader looks at yet; returns its full name."""
+    """Create or replace ``schema.table``; returns that name.
+
+    The rows go to a new managed table, ``<table>__<suffix>``, and the name is a
+    view of it that changes in one step. So readers always find a table, and a
+    failed write leaves the previous one. Superseded tables stay until their
+    owner drops them; :func:`superseded_tables` lists them.
+    """
     ensure_schema(spark, schema)
-    staged = f"{schema}.{table}__{uuid.uuid4().hex[:12]}"
+    name, rows = f"{schema}.{table}", f"{schema}.{table}__{uuid.uuid4().hex[:12]}"
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    df.write.format("parquet").partitionBy(*partition_by or []).saveAsTable(staged)
-    return staged
-
-
-def release_table(spark: SparkSession, staged: str) -> str:
-    """Give a staged table its public name; returns that name.
-
-    The table that had the name keeps its rows under ``<table>__old_<suffix>``
-    until its owner drops it. If the change of names fails, it gets its name
-    back. Readers find no table for the moment between the two renames.
-    """
-    name, suffix = staged.rsplit("__", 1)
-    old = f"{name}__old_{suffix}"
-    replaces = spark.catalog.tableExists(name)
-    if replaces:
-        _rename(spark, name, old)
-    try:
-        _rename(spark, staged, name)
-    except Exception:
-        if replaces:
-            _rename(spark, old, name)
-        raise
+    df.write.format("parquet").partitionBy(*partition_by or []).saveAsTable(rows)
+    columns = ", ".join(f"`{c}`" for c in df.columns)
+    spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{table}` AS SELECT {columns} FROM {rows}")
     return name
 
 
-def _rename(spark: SparkSession, name: str, new_name: str) -> None:
-    spark.sql("ALTER TABLE IDENTIFIER(:a) RENAME TO " + ".".join(f"`{p}`" for p in new_name.split(".")), {"a": name})
-    if any(c.isPartition for c in spark.catalog.listColumns(new_name)):
-        spark.catalog.recoverPartitions(new_name)  # the catalog still lists their former folders
-
-
-def publish_table(
-    spark: SparkSession, df: DataFrame, schema: str, table: str, partition_by: list[str] | None = None
-) -> str:
-    """Create or replace the managed table ``schema.table``; a failed write leaves the previous one."""
-    return release_table(spark, stage_table(spark, df, schema, table, partition_by))
+def superseded_tables(spark: SparkSession, schema: str, table: str) -> list[str]:
+    """Managed tables with earlier rows of ``schema.table``, and those of failed writes."""
+    about = spark.sql(f"DESCRIBE EXTENDED `{schema}`.`{table}`").filter("col_name = 'View Text'").first()
+    names = [t.name for t in spark.catalog.listTables(schema) if t.name.startswith(f"{table}__")]
+    return [f"{schema}.{name}" for name in names if not about["data_type"].endswith(name)]
 
 
 def file_layout(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,8 @@ from lakeshore.operators.layers import snapshots
 from lakeshore.plans import medallion, workforce
 from lakeshore.plans.workforce import merge_exports, silver_from_state
 from lakeshore.sources.exports import EXPORT_COLUMNS
-from lakeshore.sources.tables import publish_table
+from lakeshore.sources.releases import Release, superseded_parts
+from lakeshore.sources.tables import publish_table, superseded_tables
 
 
 def _rows(df):
@@ -61,7 +62,8 @@ def test_merge_in_batches_equals_one_merge(spark, data_root):
 def test_failed_publish_leaves_the_previous_table(spark):
     schema = f"pub_{uuid.uuid4().hex[:8]}"
     name = publish_table(spark, spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), schema, "t")
-    assert spark.catalog.getTable(name).tableType == "MANAGED"
+    stored = [t for t in spark.catalog.listTables(schema) if t.name != "t"]
+    assert [t.tableType for t in stored] == ["MANAGED"] and superseded_tables(spark, schema, "t") == []
     failing = spark.createDataFrame([(3, "c")], "k int, v string").select(
         "k", F.when(F.col("k") > 0, F.raise_error(F.lit("boom"))).otherwise(F.col("v")).alias("v")
     )
@@ -70,6 +72,53 @@ def test_failed_publish_leaves_the_previous_table(spark):
     assert _rows(spark.table(name)) == Counter({(1, "a"): 1, (2, "b"): 1})
     publish_table(spark, spark.createDataFrame([(5, "e", 1.5)], "k int, v string, added double"), schema, "t")
     assert _rows(spark.table(name)) == Counter({(5, "e", 1.5): 1})
+    assert f"{schema}.{stored[0].name}" in superseded_tables(spark, schema, "t")
+
+
+class _Stop(Exception):
+    pass
+
+
+def test_a_stopped_refresh_changes_no_table(spark, data_root, monkeypatch):
+    """Stop the refresh before each of its writes; readers see the four tables of the refresh before."""
+    schema, exports = f"hr_{uuid.uuid4().hex[:8]}", f"{data_root}/sf0.001/staff_exports.parquet"
+    tables = medallion.refresh_medallion(spark, exports, schema, as_of="2024-06-30")
+    before = {layer: _rows(spark.table(name)) for layer, name in tables.items()}
+    write = Release._write
+    for stop in range(4):
+        calls = iter(range(9))
+
+        def stopping(*args):
+            if next(calls) == stop:
+                raise _Stop
+            return write(*args)
+
+        monkeypatch.setattr(Release, "_write", stopping)
+        with pytest.raises(_Stop):
+            medallion.refresh_medallion(spark, exports, schema)
+        assert {layer: _rows(spark.table(name)) for layer, name in tables.items()} == before
+    monkeypatch.setattr(Release, "_write", write)
+    medallion.refresh_medallion(spark, exports, schema)
+    assert _rows(spark.table(tables["silver"])) == _rows(medallion.current_employees(spark, f"{data_root}/sf0.001"))
+    assert {r["table"] for r in superseded_parts(spark, schema).collect()} == {
+        "bronze_exports", "silver_employees", "gold_headcount_department", "gold_headcount_manager"}
+
+
+def test_daily_refresh_goes_on_where_it_stopped(spark, data_root, tmp_path):
+    folder, schema = f"{data_root}/sf0.001", f"hr_{uuid.uuid4().hex[:8]}"
+    rows = medallion.landed(spark, folder)
+    rows.filter("loaded_at < '2025-09-01'").write.parquet(f"{tmp_path}/staff_exports.parquet")
+    first = medallion.medallion_daily_refresh(spark, str(tmp_path), schema).collect()
+    days = medallion.medallion_daily_refresh(spark, folder, schema).collect()
+    assert 0 < len(first) < len(days) and set(first) < set(days)
+    headcount = 0
+    for day in sorted(days):
+        headcount += day["inserted"] - day["deleted"]
+        assert day["headcount"] == headcount
+    assert _rows(spark.table(f"{schema}.silver_employees")) == _rows(medallion.current_employees(spark, folder))
+    assert _rows(spark.table(f"{schema}.bronze_exports")) == _rows(medallion.with_export_date(rows))
+    assert sum(r["headcount"] for r in spark.table(f"{schema}.gold_headcount_manager").collect()) == headcount
+    assert set(medallion.medallion_daily_refresh(spark, folder, schema).collect()) == set(days)
 
 
 # made-up exports; the second has a line break, a comma and quotes inside values, and lists 12 twice
