@@ -8,6 +8,7 @@ wrote.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -256,53 +257,48 @@ def _changes(before: DataFrame | None, after: DataFrame) -> tuple[int, int, int,
         F.count("new"), F.expr("count_if(old IS NULL)"), F.expr("count_if(old != new)"), F.expr("count_if(new IS NULL)")).first()
 
 
-def refresh_day(spark: SparkSession, landed_rows: DataFrame, landing_day, target_schema: str) -> dict[str, str]:
+def refresh_day(release: Release, landed_rows: DataFrame, landing_day: dt.date, landed_export: dt.date | None) -> None:
     """Bring the four tables up to date with the rows that landed on one day.
 
-    The day's rows are added to bronze. Silver and gold only change if they
-    hold rows of the latest export: then that export is read from bronze and
-    replaces them, so leavers are gone. A table ``refreshes`` gets a row for the
-    day; it changes together with the others.
+    The day's rows are added to bronze. Silver and gold only change if these
+    reach ``landed_export``, their latest export with employees: then it is read
+    from bronze and replaces them, so leavers are gone. What changed is noted
+    with the release.
     """
-    release = Release(spark, target_schema)
     release.add("bronze_exports", with_export_date(landed_rows), ["export_date"])
-    log, before = release.table("refreshes"), release.table("silver_employees")
-    last = log.orderBy(F.desc("landing_day")).first() if log is not None else None
-    shown = last["export_date"] if last else None
-    landed_date = typed_exports(landed_rows).filter("employee_id IS NOT NULL").agg(F.max("export_date")).first()[0]
-    if landed_date is None or shown is not None and landed_date < shown:
-        counts = (last["headcount"] if last else 0, 0, 0, 0)
-        if before is None:
-            _replace_employees(release, snapshots(typed_exports(landed_rows).limit(0)))
-    else:
-        shown = landed_date
-        export = release.table("bronze_exports").filter(F.col("export_date") == F.lit(shown))
+    before, last = release.table("silver_employees"), json.loads(release.note) if release.note else {}
+    shown, counts = last.get("export_date"), (last.get("headcount", 0), 0, 0, 0)
+    if landed_export is not None and (shown is None or landed_export.isoformat() >= shown):
+        shown = landed_export.isoformat()
+        export = release.table("bronze_exports").filter(F.col("export_date") == F.lit(landed_export))
         _replace_employees(release, snapshots(typed_exports(export)))
         counts = _changes(before, release.table("silver_employees"))
-    release.add("refreshes", spark.createDataFrame([(landing_day, shown, *counts)], REFRESHES_SCHEMA).coalesce(1))
-    return release.publish()
+    elif before is None:
+        _replace_employees(release, snapshots(typed_exports(landed_rows).limit(0)))
+    numbers = dict(zip(("headcount", "inserted", "updated", "deleted"), counts))
+    release.publish(json.dumps({"landing_day": landing_day.isoformat(), "export_date": shown, **numbers}))
 
 
 def medallion_daily_refresh(spark: SparkSession, sf_dir: str, target_schema: str | None = None) -> DataFrame:
-    """Refresh all four tables after each day on which exports landed, and return the row of each refresh.
+    """Refresh all four tables after each day on which exports landed, and return what each refresh changed.
 
     Goes on after the last day that ``target_schema`` has seen; only rows that
     landed since are read from the exports.
     """
-    target_schema = target_schema or new_schema_name("hr")
-    done = Release(spark, target_schema).table("refreshes")
-    last = None if done is None else done.agg(F.max("landing_day")).first()[0]
+    release = Release(spark, target_schema or new_schema_name("hr"))
     rows = landed(spark, sf_dir)
-    if last is not None:
-        rows = rows.filter(F.col("loaded_at") >= F.lit(last + dt.timedelta(days=1)).cast("timestamp_ntz"))
-    days = rows.select(F.col("loaded_at").cast("date").alias("day")).distinct().orderBy("day").collect()
-    for (day,) in days:
+    if release.note:
+        next_day = dt.date.fromisoformat(json.loads(release.note)["landing_day"]) + dt.timedelta(days=1)
+        rows = rows.filter(F.col("loaded_at") >= F.lit(next_day).cast("timestamp_ntz"))
+    valid = F.when(F.col("employee_id").isNotNull(), F.col("export_date"))
+    days = typed_exports(rows).groupBy(F.col("loaded_at").cast("date").alias("day")).agg(F.max(valid)).orderBy("day").collect()
+    for day, export in days:
         start, end = (F.lit(day + dt.timedelta(days=n)).cast("timestamp_ntz") for n in (0, 1))
-        refresh_day(spark, rows.filter((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)), day, target_schema)
-    return spark.table(f"{target_schema}.refreshes")
+        refresh_day(release, rows.filter((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)), day, export)
+    return spark.table(f"{release.schema}.releases").select(F.inline(F.array(F.from_json("note", REFRESHES_SCHEMA))))
 
 
-MEDALLION_DAILY_REFRESH_SQL = (
+DAILY_REFRESHES_SQL = (
     "WITH " + EXPORT_LAYERS_SQL + ", days AS (SELECT DISTINCT CAST(loaded_at AS DATE) AS day FROM typed), "
     "shown AS (SELECT day, max(export_date) AS export_date FROM days LEFT JOIN typed ON CAST(loaded_at AS DATE) <= day "
     "AND employee_id IS NOT NULL GROUP BY day), "

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lakeshore.session import ensure_schema
 
 PART = "_part"
-_RELEASES = "number int, published_at timestamp_ntz, parts map<string, array<string>>"
+_RELEASES = "number int, published_at timestamp_ntz, parts map<string, array<string>>, note string"
 
 
 def _create_releases(spark: SparkSession, schema: str) -> str:
@@ -34,13 +34,17 @@ def _create_releases(spark: SparkSession, schema: str) -> str:
 
 
 class Release:
-    """The next release of the tables in ``schema``; nothing is visible before ``publish``."""
+    """The next release of the tables in ``schema``; nothing is visible before ``publish``.
+
+    ``note`` is what the writer noted about the newest release.
+    """
 
     def __init__(self, spark: SparkSession, schema: str):
         self.spark, self.schema, self._log = spark, schema, _create_releases(spark, schema)
         newest = spark.table(self._log).orderBy(F.desc("number")).first()
         self.number = newest["number"] + 1 if newest else 1
         self._parts = dict(newest["parts"]) if newest else {}
+        self.note = newest["note"] if newest else None
         self._columns: dict[str, list[str]] = {}
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -52,12 +56,16 @@ class Release:
         self._parts[table] = [*self._parts.get(table, ()), self._write(table, rows, partition_by)]
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        part = f"{self.number}-{uuid.uuid4().hex[:12]}"
-        self._columns[table] = rows.columns
+        part, name = f"{self.number}-{uuid.uuid4().hex[:12]}", f"{self.schema}.{table}_rows"
+        if not self.spark.catalog.tableExists(f"{self.schema}.{table}"):
+            self._columns[table] = rows.columns
         if partition_by:
             rows = rows.hint("rebalance", *partition_by)
-        rows.withColumn(PART, F.lit(part)).write.format("parquet").mode("append").partitionBy(
-            PART, *partition_by).saveAsTable(f"{self.schema}.{table}_rows")
+        rows = rows.withColumn(PART, F.lit(part))
+        if self.spark.catalog.tableExists(name):  # adds the new partitions only
+            rows.select(self.spark.table(name).columns).write.mode("append").insertInto(name)
+        else:
+            rows.write.format("parquet").partitionBy(PART, *partition_by).saveAsTable(name)
         return part
 
     def table(self, table: str) -> DataFrame | None:
@@ -66,15 +74,16 @@ class Release:
             return None
         return self.spark.table(f"{self.schema}.{table}_rows").filter(F.col(PART).isin(self._parts[table])).drop(PART)
 
-    def publish(self) -> dict[str, str]:
-        """Make the release visible; returns the name of each table."""
+    def publish(self, note: str | None = None) -> dict[str, str]:
+        """Make the release visible and start the next one; returns the name of each table."""
         for table, columns in self._columns.items():
             names = ", ".join(f"`{c}`" for c in columns)
             self.spark.sql(
                 f"CREATE VIEW IF NOT EXISTS `{self.schema}`.`{table}` AS SELECT {names} FROM `{self.schema}`.`{table}_rows` "
                 f"WHERE array_contains((SELECT max_by(parts['{table}'], number) FROM `{self.schema}`.releases), {PART})")
-        row = (self.number, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), self._parts)
+        row = (self.number, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), self._parts, note)
         self.spark.createDataFrame([row], _RELEASES).coalesce(1).write.mode("append").insertInto(self._log)
+        self.number, self.note, self._columns = self.number + 1, note, {}
         return {table: f"{self.schema}.{table}" for table in self._parts}
 
 

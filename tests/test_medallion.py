@@ -14,6 +14,7 @@ from lakeshore.plans.workforce import merge_exports, silver_from_state
 from lakeshore.sources.exports import EXPORT_COLUMNS
 from lakeshore.sources.releases import Release, superseded_parts
 from lakeshore.sources.tables import publish_table, superseded_tables
+from oracle import assert_same, duck_connection
 
 
 def _rows(df):
@@ -109,6 +110,7 @@ def test_daily_refresh_goes_on_where_it_stopped(spark, data_root, tmp_path):
     rows = medallion.landed(spark, folder)
     rows.filter("loaded_at < '2025-09-01'").write.parquet(f"{tmp_path}/staff_exports.parquet")
     first = medallion.medallion_daily_refresh(spark, str(tmp_path), schema).collect()
+    assert_same(medallion.medallion_daily_refresh(spark, folder, schema), duck_connection(folder), medallion.DAILY_REFRESHES_SQL)
     days = medallion.medallion_daily_refresh(spark, folder, schema).collect()
     assert 0 < len(first) < len(days) and set(first) < set(days)
     headcount = 0
@@ -118,7 +120,6 @@ def test_daily_refresh_goes_on_where_it_stopped(spark, data_root, tmp_path):
     assert _rows(spark.table(f"{schema}.silver_employees")) == _rows(medallion.current_employees(spark, folder))
     assert _rows(spark.table(f"{schema}.bronze_exports")) == _rows(medallion.with_export_date(rows))
     assert sum(r["headcount"] for r in spark.table(f"{schema}.gold_headcount_manager").collect()) == headcount
-    assert set(medallion.medallion_daily_refresh(spark, folder, schema).collect()) == set(days)
 
 
 # made-up exports; the second has a line break, a comma and quotes inside values, and lists 12 twice
