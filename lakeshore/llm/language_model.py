@@ -12,9 +12,10 @@ it. Tasks look up how often the corpus has each longer sequence and add the
 inverse for each time they read it, so that each counts as one in the end, and
 the many long sequences are never sent a second time.
 
-Workers map the arrays into memory and search them: nothing is loaded whole,
-and the driver only sees a few numbers for each length. The shared folder must
-be mounted as a file system on all machines.
+Workers map the arrays into memory and search them, one shard at a time, so
+their memory doesn't grow with the corpus. The driver only sees a few numbers
+for each length. The shared folder must be mounted as a file system on all
+machines.
 """
 
 from __future__ import annotations
@@ -108,15 +109,23 @@ def _from_planes(data: pa.Scalar, kind) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T).view(kind)[:, 0]
 
 
-def _deal(keys: np.ndarray, facts: list[np.ndarray], shards: int) -> pa.RecordBatch:
-    """Sorted keys cut into shards, each an equal range of all hashes."""
-    found, starts = np.unique(shard_of(keys, shards), return_index=True)
-    ends = np.append(starts[1:], len(keys))
-    return pa.record_batch({
-        "shard": pa.array(found.astype(np.int64)),
-        "keys": pa.array([_planes(keys[a:b]) for a, b in zip(starts, ends)], pa.binary()),
-        "facts": pa.array([_planes(np.concatenate([c[a:b] for c in facts])) for a, b in zip(starts, ends)], pa.binary()),
-    })
+def _deal(keys: np.ndarray, facts: list[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
+    """Sorted keys cut into shards, each an equal range of all hashes.
+
+    Keys of which other tasks have a part come apart from the rest, whose
+    small whole numbers then take up little space.
+    """
+    shared = np.logical_or.reduce([f != np.rint(f) for f in facts])
+    for some in (~shared, shared):
+        dealt = keys[some]
+        found, starts = np.unique(shard_of(dealt, shards), return_index=True)
+        cuts = list(zip(starts, np.append(starts[1:], len(dealt))))
+        columns = [f[some] for f in facts]
+        yield pa.record_batch({
+            "shard": pa.array(found.astype(np.int64)),
+            "keys": pa.array([_planes(dealt[a:b]) for a, b in cuts], pa.binary()),
+            "facts": pa.array([_planes(np.concatenate([c[a:b] for c in columns])) for a, b in cuts], pa.binary()),
+        })
 
 
 def _scaled(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,18 +168,14 @@ class Keys:
 
 
 class Sequences:
-    """The stored sequences of one length."""
+    """The stored sequences of one length. Every shard has a file, so one that can't be found is an error."""
 
     def __init__(self, folder: str, length: int, shards: int, longest: bool):
-        self.known, self.shards = 2 if longest else _FACTS, shards
-        self.stored = [self._mapped(f"{folder}/{length}-{i}") for i in range(shards)]
-
-    @staticmethod
-    def _mapped(path: str) -> tuple[Keys, Keys, np.ndarray] | None:
-        """Keys that occur once, all others, and the facts of these."""
-        if not os.path.exists(path):
-            return None
-        stored = np.asarray(np.memmap(path, np.uint32, "r"))
+        self.known, self.shards, self.files = 2 if longest else _FACTS, shards, f"{folder}/{length}-"
+
+    def _mapped(self, shard: int) -> tuple[Keys, Keys, np.ndarray]:
+        """Keys that occur once, all others, and the facts of these. They stay mapped while they are in use."""
+        stored = np.asarray(np.memmap(f"{self.files}{shard}", np.uint32, "r"))
         once, more, wide = stored[:3].tolist()
         cuts = np.cumsum([3, _RANGES + 1, _RANGES + 1, once, more])
         starts, more_starts, bits, more_bits = (stored[a:b] for a, b in zip(cuts[:-1], cuts[1:]))
@@ -186,22 +191,16 @@ class Sequences:
         cuts = np.searchsorted(shard_of(keys, self.shards), np.arange(self.shards + 1))
         ranges, bits = _split(keys, self.shards)
         for shard in np.flatnonzero(np.diff(cuts)).tolist():
-            if self.stored[shard]:
-                once, more, facts = self.stored[shard]
-                some = slice(cuts[shard], cuts[shard + 1])
-                found, _ = once.find(ranges[some], bits[some])
-                out[found + cuts[shard]] = _ONCE[: self.known]
-                found, at = more.find(ranges[some], bits[some])
-                if len(found):
-                    out[found + cuts[shard]] = facts[at]
+            once, more, facts = self._mapped(shard)
+            some = slice(cuts[shard], cuts[shard + 1])
+            found, _ = once.find(ranges[some], bits[some])
+            out[found + cuts[shard]] = _ONCE[: self.known]
+            found, at = more.find(ranges[some], bits[some])
+            if len(found):
+                out[found + cuts[shard]] = facts[at]
         return out
 
 
-@lru_cache(maxsize=16)
-def _sequences(folder: str, length: int, shards: int, longest: bool) -> Sequences:
-    return Sequences(folder, length, shards, longest)
-
-
 def _count(folder: str, length: int, order: int, shards: int):
     """Count the sequences of one length; all longer ones are stored."""
 
@@ -210,7 +209,7 @@ def _count(folder: str, length: int, order: int, shards: int):
             keys, times = np.unique(tokens.ending(length)[tokens.at], return_counts=True)
             return keys, [times.astype(np.float64)]
         longer, first, times = np.unique(tokens.ending(length + 1)[tokens.at], return_index=True, return_counts=True)
-        all_times, counts = _sequences(folder, length + 1, shards, length + 1 == order)(longer)[:, :2].T
+        all_times, counts = Sequences(folder, length + 1, shards, length + 1 == order)(longer)[:, :2].T
         part, none = times / np.maximum(all_times, 1), np.zeros(len(longer))
         at = tokens.at[first]
         after = [counts * part, *(np.where(np.minimum(counts, 3) == n, part, 0) for n in (1, 2, 3))]
@@ -229,10 +228,10 @@ def _count(folder: str, length: int, order: int, shards: int):
                     some, about = _merge(keys, facts)
                     keys, facts, held = [some], [about], len(some) * len(about)
                     if held > HELD // 2:
-                        yield _deal(some, about, shards)
+                        yield from _deal(some, about, shards)
                         keys, facts, held = [], [], 0
         if held:
-            yield _deal(*_merge(keys, facts), shards)
+            yield from _deal(*_merge(keys, facts), shards)
 
     return count
 
@@ -247,12 +246,12 @@ def _store(folder: str, name: str, arrays: list[np.ndarray]) -> None:
     os.replace(part, f"{folder}/{name}")
 
 
-def _store_sequences(folder: str, length: int, shards: int):
+def _store_sequences(folder: str, length: int, order: int, shards: int):
     """Store a shard of sequences; returns how many have a count of 1 to 4, and sums."""
 
     def store(table: pa.Table) -> pa.Table:
         keys = [_from_planes(k, np.uint64) for k in table.column("keys")]
-        facts = [_from_planes(f, np.float64).reshape(-1, len(k)) for k, f in zip(keys, table.column("facts"))]
+        facts = [_from_planes(f, np.float64).reshape(1 if length == order else _FACTS, -1) for f in table.column("facts")]
         keys, facts = _merge(keys, facts)
         facts = [np.rint(f).astype(np.int64) for f in facts]
         times, counts = facts[0], facts[min(1, len(facts) - 1)]
@@ -321,10 +320,11 @@ def train(texts: DataFrame, order: int = 3) -> KneserNey:
     spark.conf.set(_CLEAN, "true")
     try:
         for length in range(order, 0, -1):
-            counted = texts.mapInArrow(_count(folder, length, order, shards), "shard long, keys binary, facts binary")
+            counted = texts.mapInArrow(_count(folder, length, order, shards), "shard long, keys binary, facts binary").union(
+                spark.range(shards).select("id", F.lit(b""), F.lit(b"")))  # so that every shard is stored
             numbers = ("n1", "n2", "n3", "n4", "size", "tokens", "kinds")
             stored = counted.groupBy("shard").applyInArrow(
-                _store_sequences(folder, length, shards), ", ".join(f"{n} long" for n in numbers))
+                _store_sequences(folder, length, order, shards), ", ".join(f"{n} long" for n in numbers))
             *few, size, tokens, kinds = (x or 0 for x in stored.agg(*(F.sum(n) for n in numbers)).first())
             off.insert(0, discounts(few))
     finally:
@@ -342,7 +342,7 @@ class Scorer:
     def _facts(self, tokens: Tokens, length: int) -> np.ndarray:
         model = self.model
         keys, back = np.unique(tokens.ending(length), return_inverse=True)
-        return _sequences(model.folder, length, model.shards, length == model.order)(keys)[back]
+        return Sequences(model.folder, length, model.shards, length == model.order)(keys)[back]
 
     def __call__(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each token after those before it, and how often the corpus has the token."""
