@@ -1,8 +1,9 @@
 """Exact duplicate texts, found through a cuckoo-filter index of text digests.
 
-The index holds one live entry per distinct text. It is dealt over tasks by
-digest; each task keeps a cuckoo filter of short fingerprints whose slots point
-at the stored entries. A fingerprint that is found is checked against the
+The index holds one live entry per distinct text. Each task first merges the
+copies that it reads in an index of bounded size. What is left is dealt over
+tasks by digest, where the entries of one text meet in the same way. An index
+is a cuckoo filter of short fingerprints whose slots point at stored entries. A fingerprint that is found is checked against the
 whole digest of its entry, so a chance match never merges two texts. Entries
 can be taken out again, and a filter that overflows is built anew, twice as
 large, from the stored digests.
@@ -22,6 +23,8 @@ from lakeshore.sources.tables import read_input
 
 _SLOTS = 4
 _MOVES = 200
+#: Entries of an index before a reading task hands them on, and those that a task keeps, on average.
+_HELD, _KEPT = 1 << 16, 1 << 19
 _INDEX = "text_sha256 binary, keep_id long, group_size long"
 
 
@@ -31,6 +34,7 @@ class CuckooIndex:
     def __init__(self, buckets: int = 256):
         self.digests: list[bytes | None] = []
         self.values: list = []
+        self.free: list[int] = []
         self._build(buckets)
 
     def _build(self, buckets: int) -> None:
@@ -63,9 +67,14 @@ class CuckooIndex:
 
     def add(self, digest: bytes, value) -> None:
         """Store a digest that is not in the index."""
-        self.digests.append(digest)
-        self.values.append(value)
-        if not self._place(digest, len(self.digests) - 1):
+        if self.free:
+            entry = self.free.pop()
+            self.digests[entry], self.values[entry] = digest, value
+        else:
+            entry = len(self.digests)
+            self.digests.append(digest)
+            self.values.append(value)
+        if not self._place(digest, entry):
             self._grow()
 
     def remove(self, digest: bytes) -> bool:
@@ -73,6 +82,7 @@ class CuckooIndex:
         slot = self._slot(digest)
         if slot < 0:
             return False
+        self.free.append(self.entries[slot])
         self.digests[self.entries[slot]] = self.values[self.entries[slot]] = None
         self.prints[slot] = 0
         return True
@@ -101,7 +111,7 @@ class CuckooIndex:
             buckets *= 2
 
     def items(self) -> Iterator[tuple[bytes, object]]:
-        """Live digests and their values, in order of insertion."""
+        """Live digests and their values."""
         return ((d, v) for d, v in zip(self.digests, self.values) if d is not None)
 
 
@@ -124,6 +134,23 @@ def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 _merge(index, digest, keep_id, copies)
             else:
                 index.remove(digest)
+    yield from _entries(index)
+
+
+def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the copies of a text among the rows of a task; yields entries, of which texts may have several."""
+    index = CuckooIndex()
+    for batch in batches:
+        for digest, doc_id in zip(*(c.to_pylist() for c in batch.columns)):
+            if digest is not None:
+                _merge(index, digest, doc_id, 1)
+            if len(index.digests) >= _HELD:
+                yield from _entries(index)
+                index = CuckooIndex()
+    yield from _entries(index)
+
+
+def _entries(index: CuckooIndex) -> Iterator[pa.RecordBatch]:
     live = list(index.items())
     for at in range(0, len(live), 10_000):
         some = live[at : at + 10_000]
@@ -143,19 +170,19 @@ def update_index(index: DataFrame | None, added: DataFrame | None = None, remove
     no copy has an id, and the number of its documents. Rows without a digest
     are ignored.
     """
-    changes = []
+    changes, rows = [], sum(df.count() for df in (index, added) if df is not None)
     if index is not None:
         changes.append(index.selectExpr("text_sha256", "keep_id", "group_size", "0 AS turn"))
     if removed is not None:
         changes.append(removed.selectExpr("text_sha256", "NULL", "0L", "1"))
-    if added is not None:  # copies of one text are merged before they are sent to its task
-        some = added.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        changes.append(some.withColumn("turn", F.lit(2)))
-    rows = changes[0]
+    if added is not None:
+        merged = added.select("text_sha256", F.col("doc_id").cast("long")).mapInArrow(_merge_copies, _INDEX)
+        changes.append(merged.withColumn("turn", F.lit(2)))
+    every = changes[0]
     for more in changes[1:]:
-        rows = rows.union(more)
-    rows = rows.filter("text_sha256 IS NOT NULL").repartition("text_sha256").sortWithinPartitions("turn")
-    return rows.select("text_sha256", "keep_id", "group_size").mapInArrow(_apply, _INDEX)
+        every = every.union(more)
+    every = every.filter("text_sha256 IS NOT NULL").repartition(1 + rows // _KEPT, "text_sha256").sortWithinPartitions("turn")
+    return every.select("text_sha256", "keep_id", "group_size").mapInArrow(_apply, _INDEX)
 
 
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -12,6 +12,7 @@ each step; the rates themselves stay in Spark expressions.
 from __future__ import annotations
 
 import math
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,8 +81,7 @@ def mixing_rates(
 
     Returns ``doc_id``, ``words``, ``shares`` (posterior of each domain, in
     order of the domains) and ``rate``, for each row of ``docs``. ``weights``
-    names every domain that ``labelled`` has; they count relative to their
-    sum. ``words`` is the size of the mixture; without it, the size of
+    count relative to their sum; a domain without one has the weight 0. ``words`` is the size of the mixture; without it, the size of
     ``docs``, or with a ``lowest`` rate above 0 the smallest size at which no
     domain has to shrink. Where the targets can't be met, the rates come as
     close as least squares allow. Texts without words get a rate too. Without
@@ -103,7 +103,10 @@ def mixing_rates(
         return [float(x or 0) for x in shares.agg(*(s.alias(f"s{k}") for k, s in enumerate(sums))).first()]
 
     rate, have = F.lit(1.0), totals(F.lit(1.0))
-    part = [weights[d["domain"]] / sum(weights[e["domain"]] for e in model) for d in model]
+    part = [weights.get(d["domain"], 0.0) for d in model]
+    if not sum(part) > 0:
+        raise ValueError("no labelled domain has a weight")
+    part = [p / sum(part) for p in part]
     if words is None:
         words = sum(have) if lowest <= 0 else max(h / p for h, p in zip(have, part) if p > 0)
     start, now = [max(h, 1.0) for h in have], have
@@ -114,6 +117,8 @@ def mixing_rates(
         step = sum((F.col("shares")[k] * o for k, o in enumerate(off)), F.lit(0.0))
         rate = F.greatest(F.lit(float(lowest)), rate - step)
         now = totals(rate)
+    else:
+        warnings.warn(f"after {steps} steps the domains have {now} words instead of {[words * p for p in part]}")
     return shares.withColumn("rate", rate)
 
 

@@ -51,11 +51,19 @@ def add_hilbert_index(cells: DataFrame, axes: list[str], bits: int, name: str =
     return out.withColumn(name, place).drop("_axes", "_gray", "_flip")
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """A column as a number in the same order; strings count by their first seven bytes."""
+def _range_starts(values: DataFrame, ranges: int) -> list:
+    """Values at which ``ranges`` runs of about equally many rows begin, but for the first; works for text of any length."""
+    dealt = values.dropna().repartitionByRange(ranges, "value").groupBy(F.spark_partition_id()).agg(F.min("value").alias("start"))
+    starts = sorted({row["start"] for row in dealt.select("start").collect()}, key=str.encode)
+    return [starts[i * len(starts) // ranges] for i in range(1, ranges)] if len(starts) > ranges else starts[1:]
+
+
+def _number(df: DataFrame, name: str, ranges: int) -> Column:
+    """A column as a number in the same order; text counts by the range that it lies in."""
     if isinstance(df.schema[name].dataType, T.StringType):
-        head = F.rpad(F.hex(F.substring(F.encode(F.col(name), "UTF-8"), 1, 7)), 14, "0")
-        return F.conv(head, 16, 10).cast("double")
+        starts = _range_starts(df.select(F.col(name).alias("value")), ranges)
+        code = sum((F.when(F.col(name) >= s, 1).otherwise(0) for s in starts), F.lit(0))
+        return F.when(F.col(name).isNotNull(), code).cast("double")
     if isinstance(df.schema[name].dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         return F.unix_seconds(F.col(name).cast("timestamp")).cast("double")
     return F.col(name).cast("double")
@@ -80,7 +88,7 @@ def hilbert_shards(
     rows = docs.select(
         F.col(id_column).alias("doc_id"), (F.octet_length(text) + F.lit(1).cast("long")).alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        *(_number(docs, d).alias(n) for d, n in zip(dimensions, numbers)),
+        *(_number(docs, d, 1 << bits).alias(n) for d, n in zip(dimensions, numbers)),
     )
     share = [i / (1 << bits) for i in range(1, 1 << bits)]
     cuts = rows.agg(*(F.percentile_approx(n, share, 1000).alias(n) for n in numbers)).first()

@@ -95,11 +95,12 @@ def write_archives(pages: DataFrame, path: str, smallest_payload: int = 0) -> No
     are rows that repeat the smallest one. Other columns are not looked at.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
-    digests = pages.select("page_id", F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("size"))
-    digests = digests.filter((F.col("size") >= smallest_payload) & F.col("page_id").isNotNull())
+    pages = pages.select("page_id", "url", "html", F.sha1(html.cast("binary")).alias("digest"))
+    digests = pages.select("page_id", "digest", F.octet_length(html).alias("size")).filter((F.col("size") >= smallest_payload) & F.col("page_id").isNotNull())
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
     revisits = digests.join(first.filter("refers_to < last"), "digest").filter("page_id > refers_to")
-    rows = pages.select("page_id", "url", "html").join(revisits.select("page_id", "refers_to").distinct(), "page_id", "left")
+    revisits = revisits.select("page_id", "digest", "refers_to").distinct()
+    rows = pages.join(revisits, ["page_id", "digest"], "left")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows.select("page_id", "url", "html", "refers_to").mapInArrow(_members(date), "value binary").select(
         F.col("value").cast("string")

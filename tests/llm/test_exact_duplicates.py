@@ -3,7 +3,9 @@
 import hashlib
 import random
 
-from lakeshore.llm.exact_duplicates import CuckooIndex, exact_duplicates, update_index
+import pyarrow as pa
+
+from lakeshore.llm.exact_duplicates import CuckooIndex, _merge_copies, exact_duplicates, update_index
 
 
 def test_index_behaves_like_a_dictionary():
@@ -22,6 +24,22 @@ def test_index_behaves_like_a_dictionary():
     assert dict(index.items()) == model
 
 
+def test_removed_entries_are_used_again():
+    index = CuckooIndex()
+    for i in range(5000):
+        key = hashlib.sha256(str(i).encode()).digest()
+        index.add(key, i)
+        assert index.remove(key)
+    assert len(index.digests) == 1
+
+
+def test_tasks_merge_the_copies_that_they_read():
+    digests = [hashlib.sha256(str(i % 7).encode()).digest() for i in range(700)]
+    batches = [pa.record_batch({"text_sha256": digests[at : at + 50], "doc_id": range(at, at + 50)}) for at in range(0, 700, 50)]
+    entries = [row for batch in _merge_copies(iter(batches)) for row in batch.to_pylist()]
+    assert sorted((r["keep_id"], r["group_size"]) for r in entries) == [(i, 100) for i in range(693, 700)]
+
+
 def test_equal_fingerprints_are_told_apart():
     index = CuckooIndex(buckets=4)
     keys = [bytes(30) + bytes([i, 0]) for i in range(6)]  # all share a fingerprint and a bucket

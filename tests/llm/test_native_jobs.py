@@ -67,6 +67,13 @@ def test_shards_are_even_and_cover_small_ranges(spark):
     assert hilbert_shards(docs.limit(0), ["lang", "size"]).count() == 0
 
 
+def test_long_texts_are_told_apart_by_their_ends(spark):
+    rows = [(i, "https://a-long-host.example/" + "ab"[i % 2], "x") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, url string, text string")
+    shards = {(r.shard, r.doc_id % 2) for r in hilbert_shards(docs, ["url"], shards=4).collect()}
+    assert shards == {(0, 0), (1, 0), (2, 1), (3, 1)}
+
+
 def test_rates_meet_the_targets(spark):
     rng = random.Random(1)
     good = [(i, "Plain words in a line %d. " % i * rng.randrange(3, 30), "c") for i in range(300)]
@@ -83,3 +90,5 @@ def test_rates_meet_the_targets(spark):
         assert all(sum(r.shares) == pytest.approx(1) for r in found)
     assert all((r.shares[0] > 0.5) == (r.doc_id < 1000) for r in found if r.doc_id < 5000)
     assert {r.rate for r in mixing_rates(docs, labelled.limit(0), {}).collect()} == {1.0}
+    found = mixing_rates(docs, labelled, {"good": 1}).collect()
+    assert sum(r.words * r.shares[1] * r.rate for r in found) < 0.01 * sum(r.words for r in found)

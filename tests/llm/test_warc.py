@@ -52,3 +52,12 @@ def test_pages_round_trip(spark):
         payload = (html or "").encode()
         assert (found[page_id].payload_bytes, found[page_id].payload_digest) == (len(payload), payload_digest(payload))
     assert bytes(found[7].payload).decode() == rows[5][2]
+
+
+def test_a_page_crawled_twice_keeps_both_payloads(spark):
+    pages = spark.createDataFrame([(1, "u", "old"), (5, "u", "old"), (5, "u", "new")], "page_id long, url string, html string")
+    path = new_workspace(spark, "archives")
+    write_archives(pages, path)
+    found = sorted((r.page_id, r.record_type, r.payload_digest) for r in read_archives(spark, path).collect())
+    assert found == [(1, "response", payload_digest(b"old")), (5, "response", payload_digest(b"new")),
+                     (5, "revisit", payload_digest(b"old"))]
