@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from bisect import bisect_right
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -390,31 +391,28 @@ class VersionedTable:
                 stored.append(f)
                 names.add(f.name.lower())
         full = T.StructType(stored)
-        value_cols = [f for f in full.fields if f.name.lower() != key.lower()]
-        seq = F.col(seq_col)
-        version_of = F.create_map(*[x for p in plan for x in (F.lit(p["seq"]), F.lit(p["version"]))])
-
-        def carried(f: T.StructField, ops: Sequence[str]) -> Column:
-            seqs = [p["seq"] for p in plan if p["operation"] in ops and f.name.lower() in {c.lower() for c in p["columns"]}]
-            return F.when(seq.isin(seqs), F.col(f.name)).cast(f.dataType) if seqs else F.lit(None).cast(f.dataType)
-
-        inserting = [p for p in plan if p["operation"] != "UPDATE"]
-        insert_versions = [p["version"] for p in inserting]
-        if inserting:
-            ops = ("OVERWRITE", "INSERT", "APPEND")
-            new_rows = batches.filter(seq.isin([p["seq"] for p in inserting])).select(
-                *[carried(f, ops).alias(f.name) for f in full.fields],
-                version_of[seq].cast("int").alias("_row_version"),
+        overwrites = [p["version"] for p in plan if p["operation"] == "OVERWRITE"]
+        commands = self.spark.createDataFrame([
+            (int(p["seq"]), p["version"], p["operation"] == "UPDATE", [c.lower() for c in p["columns"]],
+             _next_after(overwrites, p["version"])) for p in plan
+        ], "_seq long, _of int, _updates boolean, _columns array<string>, _until int")
+        # the driver already holds a row per command, so their table is small enough to go to every task
+        batches = batches.join(F.broadcast(commands), F.col(seq_col) == F.col("_seq"))
+
+        inserts = not all(p["operation"] == "UPDATE" for p in plan)
+        if inserts:
+            new_rows = batches.filter("NOT _updates").select(
+                *[_carried(f).alias(f.name) for f in full.fields],
+                F.col("_of").alias("_row_version"),
                 F.monotonically_increasing_id().alias("_row_id"),
-                version_of[seq].cast("int").alias("_version"),
+                F.col("_of").alias("_version"),
             )
-            self._write_versions(new_rows, insert_versions)
+            self._write_versions(new_rows, commands.filter("NOT _updates"))
 
-        updating = [p for p in plan if p["operation"] == "UPDATE"]
         metrics: dict[int, tuple[int, int]] = {}
-        if updating:
-            metrics = self._resolve_updates(updating, plan, batches, full, value_cols, key, seq, version_of,
-                                            latest, insert_versions)
+        if any(p["operation"] == "UPDATE" for p in plan):
+            until = _next_after(overwrites, -1 if latest is None else latest)
+            metrics = self._resolve_updates(batches.filter("_updates"), commands, full, key, latest, until, inserts)
 
         entries = []
         for p in plan:
@@ -429,66 +427,47 @@ class VersionedTable:
         )
         self._log().extend(Row(**dict(zip(AUDIT_SCHEMA.names, e))) for e in entries)
 
-    def _write_versions(self, rows: DataFrame, versions: list[int]) -> None:
-        """Write rows into their ``_version`` partitions, replacing those of all ``versions``.
+    def _write_versions(self, rows: DataFrame, commands: DataFrame) -> None:
+        """Write rows into their ``_version`` partitions, replacing those of all ``commands``.
 
         Each version gets a marker row without a row id, so a version without
         rows also replaces what a failed attempt at it may have left.
         Rows are rebalanced by version first: few files per version, and a
         large version is still spread over several tasks.
         """
-        markers = self.spark.createDataFrame([(v,) for v in versions], "_version int")
-        rows = rows.unionByName(markers, allowMissingColumns=True)
+        rows = rows.unionByName(commands.select(F.col("_of").alias("_version")), allowMissingColumns=True)
         writer = rows.hint("rebalance", "_version").write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy("_version").parquet(
             f"{self.path}/rows"
         )
 
-    def _resolve_updates(self, updating, plan, batches, full, value_cols, key, seq, version_of, latest,
-                         insert_versions) -> dict[int, tuple[int, int]]:
-        """Write every update's changed rows; return {version: (matched rows, unmatched keys)}."""
-        big = 2**31 - 1
-        overwrite_versions = sorted(p["version"] for p in plan if p["operation"] == "OVERWRITE")
-
-        def next_overwrite(v: int) -> int:
-            later = [o for o in overwrite_versions if o > v]
-            return later[0] if later else big
-
-        starts = sorted({*insert_versions, -1 if latest is None else latest})
-        until_of = F.create_map(*[x for v in starts for x in (F.lit(v), F.lit(next_overwrite(v)))])
+    def _resolve_updates(self, batches: DataFrame, commands: DataFrame, full: T.StructType, key: str,
+                         latest: int | None, until: int, inserts: bool) -> dict[int, tuple[int, int]]:
+        """Write every update's changed rows; return {version: (matched rows, unmatched keys)}.
 
+        ``batches`` are the updates' rows joined with their commands; ``until``
+        is the first new version that doesn't have the rows stored before, and
+        ``inserts`` tells whether some commands were inserting ones.
+        """
+        value_cols = [f for f in full.fields if f.name.lower() != key.lower()]
         rows_schema = T.StructType([*full.fields, T.StructField("_row_version", T.IntegerType()),
                                     T.StructField("_row_id", T.LongType()), T.StructField("_version", T.IntegerType())])
-        alive_parts = []
-        if insert_versions:
-            inserted = self._stored(rows_schema).filter(F.col("_version").isin(insert_versions))
-            alive_parts.append(inserted.withColumn("_from", F.col("_version")).drop("_version"))
-        if latest is not None or not insert_versions:
-            existing = self._current_with_keys(full).withColumn("_from", F.lit(-1 if latest is None else latest))
-            alive_parts.append(existing)
-        alive = alive_parts[0]
-        for part in alive_parts[1:]:
-            alive = alive.unionByName(part)
-        alive = alive.withColumn("_until", until_of[F.col("_from")])
-
-        upd_seqs = [p["seq"] for p in updating]
-        per_key = (
-            batches.filter(seq.isin(upd_seqs) & F.col(key).isNotNull())
-            .groupBy(seq, F.col(key))
-            .agg(*[F.max(f.name).alias(f.name) for f in value_cols])
-        )
 
-        def assigned(f: T.StructField) -> Column:
-            seqs = [p["seq"] for p in updating if f.name.lower() in {c.lower() for c in p["columns"]}]
-            value = F.struct(F.col(f.name).cast(f.dataType).alias("v"))
-            nothing = F.lit(None).cast(f"struct<v: {f.dataType.simpleString()}>")
-            return (F.when(seq.isin(seqs), value) if seqs else nothing).alias(
-                f"_a_{f.name}"
-            )
-
-        assign = per_key.select(
-            version_of[seq].cast("int").alias("_u"), F.col(key).alias("_k"), *[assigned(f) for f in value_cols]
-        )
+        def written(updates: bool) -> DataFrame:
+            some = commands.filter(F.col("_updates") == updates).select(F.col("_of").alias("_version"), "_until")
+            return self._stored(rows_schema).join(F.broadcast(some), "_version")
+
+        before = -1 if latest is None else latest
+        existing = self._current_with_keys(full).withColumns({"_from": F.lit(before), "_until": F.lit(until)})
+        alive = existing
+        if inserts:
+            alive = existing.unionByName(written(updates=False).withColumnRenamed("_version", "_from"))
+
+        per_key = batches.filter(F.col(key).isNotNull()).groupBy("_of", F.col(key).alias("_k")).agg(
+            F.first("_columns").alias("_columns"), *[F.max(f.name).alias(f.name) for f in value_cols])
+        assign = per_key.select(F.col("_of").alias("_u"), "_k", *[
+            F.when(F.array_contains("_columns", f.name.lower()), F.struct(F.col(f.name).cast(f.dataType).alias("v"))).alias(
+                f"_a_{f.name}") for f in value_cols])
         reach = (F.col(key) == F.col("_k")) & (F.col("_u") > F.col("_from")) & (F.col("_u") < F.col("_until"))
         events = alive.join(assign, reach, "inner")
         w = Window.partitionBy(*ROW_KEY).orderBy("_u").rowsBetween(Window.unboundedPreceding, 0)
@@ -504,15 +483,25 @@ class VersionedTable:
             *ROW_KEY,
             F.col("_u").alias("_version"),
         )
-        upd_versions = [p["version"] for p in updating]
-        self._write_versions(filled, upd_versions)
-        written = self._stored(rows_schema).filter(F.col("_version").isin(upd_versions)).groupBy("_version").count()
-        matched = {r["_version"]: r["count"] for r in written.collect()}
+        self._write_versions(filled, commands.filter("_updates"))
+        matched = {r["_version"]: r["count"] for r in written(updates=True).groupBy("_version").count().collect()}
         missing = (
             assign.join(alive, reach, "left_anti").groupBy("_u").agg(F.count(F.lit(1)).alias("n")).collect()
         )
         unmatched = {r["_u"]: int(r["n"]) for r in missing}
-        return {v: (matched.get(v, 0), unmatched.get(v, 0)) for v in upd_versions}
+        return {r["_of"]: (matched.get(r["_of"], 0), unmatched.get(r["_of"], 0))
+                for r in commands.filter("_updates").select("_of").collect()}
+
+
+def _carried(f: T.StructField) -> Column:
+    """The value of a column where the row's command carries it, otherwise NULL."""
+    return F.when(F.array_contains("_columns", f.name.lower()), F.col(f.name)).cast(f.dataType)
+
+
+def _next_after(versions: Sequence[int], version: int) -> int:
+    """The first of the ascending ``versions`` after ``version``, or a number beyond all versions."""
+    at = bisect_right(versions, version)
+    return versions[at] if at < len(versions) else 2**31 - 1
 
 
 def _as_timestamp(ts) -> dt.datetime:

@@ -160,3 +160,25 @@ def test_a_log_may_start_with_any_command(spark, operation, names):
     command = {"seq": 0, "operation": operation, "columns": ["id", "name"], "merge_schema": False, "written_at": T0, "batch_rows": 1}
     table.apply_log([command], batch)
     assert [r["name"] for r in table.read().collect()] == names
+
+
+def test_the_plan_does_not_grow_with_the_commands(spark):
+    """Applying 40 commands at once compiles the same plan as 4, whatever they are."""
+    def plan_size(commands):
+        sizes = []
+        table = VersionedTable(spark, tempfile.mkdtemp(prefix="plan-") + "/t", T.StructType.fromDDL("id long, name string"))
+        write = table._write_versions
+
+        def sized(rows, written):
+            sizes.append(rows._jdf.queryExecution().analyzed().toString().count("\n"))
+            write(rows, written)
+
+        table._write_versions = sized
+        log = [{"seq": i, "operation": "UPDATE" if i % 2 else "APPEND", "columns": ["id", "name"], "merge_schema": False,
+                "written_at": dt.datetime(2024, 1, 1) + dt.timedelta(days=i), "batch_rows": 1} for i in range(commands)]
+        batches = spark.createDataFrame([(i, i // 2, f"n{i}") for i in range(commands)], "write_seq int, id long, name string")
+        table.apply_log(log, batches)
+        assert {r["id"]: r["name"] for r in table.read().collect()} == {i: f"n{2 * i + 1}" for i in range(commands // 2)}
+        return sizes
+
+    assert plan_size(4) == plan_size(40)
