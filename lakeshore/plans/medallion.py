@@ -47,8 +47,38 @@ def landed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_landed_exports(spark, table_path(sf_dir, "staff_exports"))
 
 
+#: Session setting that names the schema with typed exports stored by :func:`store_typed_exports`.
+STORED_EXPORTS = "lakeshore.typed_exports.schema"
+
+
+def store_typed_exports(spark: SparkSession, sf_dir: str, schema: str) -> str:
+    """Store the cleaned and typed exports as a table, so that jobs needn't type them again; returns its name.
+
+    Only deliveries that landed since the last call are read and added. Set
+    ``STORED_EXPORTS`` to ``schema`` to let all jobs over ``sf_dir`` read the
+    table instead of the raw text.
+    """
+    release, source, rows = Release(spark, schema), table_path(sf_dir, "staff_exports"), landed(spark, sf_dir)
+    if release.note:
+        stored = json.loads(release.note)
+        if stored["source"] != source:
+            raise ValueError(f"{schema} holds the exports of {stored['source']}")
+        rows = rows.filter(F.col("loaded_at") > F.lit(dt.datetime.fromisoformat(stored["until"])).cast("timestamp_ntz"))
+    newest = rows.agg(F.max("loaded_at")).first()[0]
+    if newest is not None:
+        until = F.lit(newest).cast("timestamp_ntz")
+        release.add("typed_exports", typed_exports(rows.filter(F.col("loaded_at") <= until)), ["export_date"])
+        release.publish(json.dumps({"source": source, "until": newest.isoformat()}))
+    return f"{schema}.typed_exports"
+
+
 def typed(spark: SparkSession, sf_dir: str, pivot_year: int = DEFAULT_PIVOT_YEAR) -> DataFrame:
-    """Cleaned and typed export rows of an input folder."""
+    """Cleaned and typed export rows of an input folder, from the stored table if the session names one for it."""
+    schema = spark.conf.get(STORED_EXPORTS, None)
+    if schema and pivot_year == DEFAULT_PIVOT_YEAR:
+        note = Release(spark, schema).note
+        if note and json.loads(note)["source"] == table_path(sf_dir, "staff_exports"):
+            return spark.table(f"{schema}.typed_exports")
     return typed_exports(landed(spark, sf_dir), pivot_year)
 
 

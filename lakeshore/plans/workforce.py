@@ -13,8 +13,7 @@ from lakeshore.operators.history import (
     null_safe_differs,
     validity_ranges,
 )
-from lakeshore.operators.layers import ATTRIBUTE_COLUMNS, headcount, snapshot_dates, snapshots, typed_exports
-from lakeshore.sources.exports import read_landed_exports, table_path
+from lakeshore.operators.layers import ATTRIBUTE_COLUMNS, headcount, snapshot_dates, snapshots
 from lakeshore.plans.export_sql import EXPORT_LAYERS_SQL
 from lakeshore.plans.medallion import current_employees, typed
 from lakeshore.session import new_workspace
@@ -34,8 +33,7 @@ def all_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _snapshot_date_list(spark: SparkSession, sf_dir: str) -> list:
     """The snapshot dates, collected (one row per export date) from a two-column scan."""
-    rows = typed_exports(read_landed_exports(spark, table_path(sf_dir, "staff_exports")))
-    return sorted(r[0] for r in snapshot_dates(rows).collect() if r[0] is not None)
+    return sorted(r[0] for r in snapshot_dates(typed(spark, sf_dir)).collect() if r[0] is not None)
 
 
 def latest_snapshot_date(spark: SparkSession, sf_dir: str):
