@@ -7,6 +7,9 @@ stored with stricter access than the release.
 
 from __future__ import annotations
 
+import json
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +17,9 @@ from lakeshore.functions.privacy import band, salted_token
 from lakeshore.operators.layers import headcount, snapshots
 from lakeshore.plans.export_sql import EXPORT_LAYERS_SQL, SALARY_BAND_SQL
 from lakeshore.plans.medallion import current_employees, typed
-from lakeshore.session import new_workspace
-from lakeshore.sources.tables import read_if_exists, write_parquet
+from lakeshore.session import new_schema_name, new_workspace
+from lakeshore.sources.releases import PART, Release
+from lakeshore.sources.tables import read_if_exists, read_input, write_parquet
 
 _W = "WITH " + EXPORT_LAYERS_SQL
 
@@ -264,3 +268,59 @@ def salary_band_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
 SALARY_BAND_TREND_SQL = (
     _W + f" SELECT export_date, {SALARY_BAND_SQL} AS salary_band, count(*) AS headcount FROM snap GROUP BY ALL"
 )
+
+
+# --------------------------------------------------------------------------- counts that hide single people
+
+
+def geometric_noise(epsilon: float) -> F.Column:
+    """A random integer k for each row, with a probability proportional to exp(-epsilon * |k|)."""
+    def steps() -> F.Column:
+        return F.floor(-F.log(1 - F.rand(secrets.randbits(63))) / epsilon)
+
+    return steps() - steps()
+
+
+def release_private_counts(
+    exact: DataFrame, schema: str, table: str, count: str, epsilon: float = 1.0, budget: float = 10.0
+) -> DataFrame:
+    """Store ``exact`` as ``schema.table`` with noise added to its column ``count``; returns the stored rows.
+
+    One person more or less changes the probability of any result by a factor
+    of exp(epsilon) at most. Each release spends its epsilon. One that would take
+    the sum above ``budget`` raises an error and writes nothing. Counts that were
+    released before with the same epsilon come back as they were, at no cost:
+    fresh noise each time would average out. Readers may see ``table``
+    but not ``schema.releases``, which has checksums of exact counts.
+    """
+    if epsilon <= 0:
+        raise ValueError("epsilon must be above 0")
+    spark, release = exact.sparkSession, Release(exact.sparkSession, schema)
+    rows = exact.agg(F.sum(F.xxhash64(*exact.columns).cast("decimal(38,0)")), F.count(F.lit(1))).first()
+    about = {"table": table, "epsilon": epsilon, "input": f"{rows[0]}/{rows[1]}"}
+    spent = 0.0
+    for earlier in spark.table(f"{schema}.releases").select("parts", "note").collect():
+        if json.loads(earlier["note"]) == about:
+            stored = spark.table(f"{schema}.{table}_rows")
+            return stored.filter(F.col(PART).isin(earlier["parts"][table])).select(exact.columns)
+        spent += json.loads(earlier["note"])["epsilon"]
+    if spent + epsilon > budget * (1 + 1e-9):
+        raise PermissionError(f"{spent} of the privacy budget of {budget} is spent; {epsilon} more would exceed it")
+    release.replace(table, exact.withColumn(count, F.col(count) + geometric_noise(epsilon)))
+    return spark.table(release.publish(json.dumps(about))[table])
+
+
+def private_headcount_release(
+    spark: SparkSession, sf_dir: str, epsilon: float = 1.0, budget: float = 10.0, schema: str | None = None
+) -> DataFrame:
+    """Publish headcounts per listed department, and of everyone else, that hide whether any one person is employed."""
+    listed = read_input(spark, sf_dir, "departments").select("department_id")
+    counts = headcount(current_employees(spark, sf_dir), "department_id").select(
+        F.col("department_id").cast("long").alias("id"), "headcount")
+    joined = listed.withColumn("listed", F.lit(True)).join(counts, F.col("department_id") == F.col("id"), "full")
+    others = joined.filter("listed IS NULL").agg(F.sum("headcount").alias("headcount")).select(
+        F.lit(None).cast("long").alias("department_id"), "headcount")
+    exact = joined.filter("listed").select("department_id", "headcount").union(others).select(
+        "department_id", F.coalesce("headcount", F.lit(0)).alias("released_headcount"))
+    return release_private_counts(
+        exact, schema or new_schema_name("release"), "private_headcount", "released_headcount", epsilon, budget)
