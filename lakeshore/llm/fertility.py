@@ -25,8 +25,9 @@ from lakeshore.sources.tables import read_input
 _SYMBOLS = np.zeros(256, dtype=bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 
-#: The lowest and highest value that any language may have, for each measure. A text beyond them is mostly
-#: single bytes, a few tokens over and over, or long runs of one character.
+#: The lowest and highest value that a text may have, for each measure. One beyond them is mostly single bytes, a few
+#: tokens over and over, or long runs of one character. A limit doesn't hold for languages whose median lies beyond it,
+#: as the vocabulary doesn't cover them.
 LIMITS = {"chars_per_token": (0.5, 12.0), "byte_share": (0.0, 0.5), "token_entropy": (0.3, 1.0)}
 
 _SCHEMA = ("doc_id long, language string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
@@ -105,11 +106,17 @@ def _measure(model: bytes):
     return measure
 
 
+#: Writing systems, by the names of their letters in Unicode.
+SCRIPTS = ("Latin", "Cyrillic", "Greek", "Han", "Hiragana", "Katakana", "Hangul", "Arabic", "Hebrew", "Devanagari", "Thai")
+
+
 def language_or_script(language: Column, text: Column) -> Column:
-    """The language where it is known, else a script guessed from the first letter outside ASCII."""
-    scripts = F.when(text.rlike(r"[Ѐ-ӿ]"), "Cyrillic").when(text.rlike(r"[぀-ヿ]"), "Kana").when(
-        text.rlike(r"[一-鿿]"), "Han").when(text.rlike(r"[؀-ۿ]"), "Arabic").otherwise("Latin")
-    return F.when(language.isNotNull(), language).otherwise(scripts)
+    """The language where it is known, else the script that most letters belong to, or "other"."""
+    counts = F.array(*(
+        F.struct(F.regexp_count(text, F.lit(rf"\p{{Is{script}}}")).alias("letters"), F.lit(script).alias("script"))
+        for script in SCRIPTS))
+    most = F.array_max(counts)
+    return F.coalesce(language, F.when(most["letters"] > 0, most["script"]), F.lit("other"))
 
 
 def fertility_rules(
@@ -124,9 +131,8 @@ def fertility_rules(
     bytes), ``token_entropy`` (1 when all tokens differ), and the verdicts
     ``base_failed`` and ``kept``. A band reaches ``spread`` median absolute
     deviations to either side of the language's median, but not beyond
-    ``LIMITS``; a language that the tokenizer splits mostly into single bytes
-    is not kept. ``base_failed`` marks texts under 50 words or with over half their words
-    in repeated windows. Null and empty texts have zeros and fail.
+    ``LIMITS``. ``base_failed`` marks texts under 50 words or with over half
+    their words in repeated windows. Null and empty texts have zeros and fail.
     """
     spark = docs.sparkSession
     text = F.col(text_column)
@@ -145,10 +151,12 @@ def fertility_rules(
     def band(measure: str, lowest: float, highest: float) -> tuple[Column, Column]:
         middle = F.col(measure)[49]
         reach = spread * F.array_sort(F.transform(measure, lambda x: F.abs(x - middle)))[49] + 0.02
-        return (F.greatest(middle - reach, F.lit(lowest)).alias(f"{measure}_low"),
-                F.least(middle + reach, F.lit(highest)).alias(f"{measure}_high"))
+        return (F.greatest(middle - reach, F.when(middle >= lowest, lowest)).alias(f"{measure}_low"),
+                F.least(middle + reach, F.when(middle <= highest, highest)).alias(f"{measure}_high"))
 
     bands = percentiles.select("language", *(column for m, limits in LIMITS.items() for column in band(m, *limits)))
+    bands.write.parquet(f"{path}-bands")
+    bands = spark.read.parquet(f"{path}-bands")  # its size is known now; so small a table is sent to all tasks
     # Token entropy can only be too low, the share of single bytes only too high.
     inside = F.expr("""chars_per_token BETWEEN chars_per_token_low AND chars_per_token_high
         AND byte_share <= byte_share_high AND token_entropy >= token_entropy_low""")

@@ -78,7 +78,7 @@ def _set_ids(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _describe(width: int):
-    """Rows of (doc_id, text) to (doc_id, n_shingles, set_id, buckets)."""
+    """Rows of (doc_id, text, text_hash) to (doc_id, text_hash, n_shingles, set_id, buckets)."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,6 +91,7 @@ def _describe(width: int):
                     bands = mix(bands + table[:, row : bands.shape[1] * BAND_ROWS : BAND_ROWS])
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").slice(first, last - first),
+                    "text_hash": batch.column("text_hash").slice(first, last - first),
                     "n_shingles": pa.array(np.diff(bounds).astype(np.int64)),
                     "set_id": pa.array(_set_ids(hashes, bounds)),
                     "buckets": pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
@@ -234,14 +235,15 @@ def near_duplicates(
     """Group documents whose shingle sets are similar.
 
     Returns one row per input row: ``doc_id``, ``n_shingles`` (size of its
-    set), ``component_id`` (smallest id of its group) and ``kept`` (whether it
-    is that one). Words are compared with A-Z in lower case. A text with fewer
-    than ``width`` words is one shingle; null, empty and blank texts have none
-    and are in no group. Rows that repeat an id are documents of their own
-    with that id. Rows without an id belong to groups but never name them; a
-    group without any id has a null ``component_id`` and keeps all its rows.
-    Other columns of ``docs`` are not looked at. ``similarity`` counts in
-    whole hundredths.
+    set), ``component_id`` (smallest id of its group), ``text_hash`` (Spark's
+    ``xxhash64`` of the text) and ``kept`` (whether it has that smallest id).
+    Words are compared with A-Z in lower case. A text with fewer than ``width``
+    words is one shingle; null, empty and blank texts have none and are in no
+    group. Rows that repeat an id are documents of their own with that id. Rows
+    without an id belong to the group of a row with an id and the same
+    shingles; others have a null ``component_id``. They never name a group or
+    link two. Other columns of ``docs`` are not looked at. ``similarity``
+    counts in whole hundredths.
     """
     spark, percent = docs.sparkSession, round(similarity * 100)
     folder = new_workspace(spark, "near-duplicates")
@@ -251,8 +253,8 @@ def near_duplicates(
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    described = stored(texts.mapInArrow(
-        _describe(width), "doc_id long, n_shingles long, set_id long, buckets array<long>"), "described")
+    described = stored(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        _describe(width), "doc_id long, text_hash long, n_shingles long, set_id long, buckets array<long>"), "described")
 
     found = described.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     first = found.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
@@ -288,9 +290,9 @@ def near_duplicates(
     names = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = named.join(names, "root").select("set_id", "component_id")
     alone = F.col("n_shingles") == 0
-    return described.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left").select(
+    return described.select("doc_id", "text_hash", "n_shingles", "set_id").join(named, "set_id", "left").select(
         "doc_id", "n_shingles",
-        F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "text_hash",
     ).withColumn("kept", F.expr("doc_id <=> component_id"))
 
 

@@ -246,7 +246,8 @@ def sample_labelled(docs: DataFrame, labelled: DataFrame, most: int = 8000, long
 
     ``labelled`` has (doc_id, toxic). Takes up to ``most`` texts of at most
     ``longest`` characters, by a hash of the id, so the sample is the same for
-    the same tables. Null labels are left out.
+    the same tables. Null labels are left out. Raises an error if a label is
+    left without texts.
     """
     labelled = labelled.dropna()
     share = 2 * most / max(1, labelled.count())  # spares tasks from sending all they have to the driver
@@ -254,6 +255,8 @@ def sample_labelled(docs: DataFrame, labelled: DataFrame, most: int = 8000, long
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).filter(F.length("text") <= longest)
     rows = texts.join(labelled, "doc_id").orderBy(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)), "text").limit(most)
     found = rows.select("text", "toxic").collect()
+    if len({r.toxic for r in found}) < labelled.select("toxic").distinct().count():
+        raise ValueError(f"no text of at most {longest} characters has one of the labels; allow longer ones")
     return [r.text for r in found], np.array([r.toxic for r in found])
 
 
