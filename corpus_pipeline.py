@@ -33,7 +33,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares most of its five-word shingles; those without an id stay."""
-    return docs.join(near_duplicates.near_duplicates(docs).filter("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    copies = near_duplicates.near_duplicates(docs).filter("NOT kept").select(
+        F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_text")).distinct()
+    same = (F.col("doc_id") == F.col("copy_id")) & (F.xxhash64("text") == F.col("copy_text"))
+    return docs.join(copies, same, "left_anti")
 
 
 def mix_qualities(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
