@@ -52,10 +52,20 @@ def add_hilbert_index(cells: DataFrame, axes: list[str], bits: int, name: str =
 
 
 def _range_starts(values: DataFrame, ranges: int) -> list:
-    """Values at which ``ranges`` runs of about equally many rows begin, but for the first; works for text of any length."""
-    dealt = values.dropna().repartitionByRange(ranges, "value").groupBy(F.spark_partition_id()).agg(F.min("value").alias("start"))
-    starts = sorted({row["start"] for row in dealt.select("start").collect()}, key=str.encode)
-    return [starts[i * len(starts) // ranges] for i in range(1, ranges)] if len(starts) > ranges else starts[1:]
+    """Values at which at most ``ranges`` runs of about equally many rows begin, but for the first.
+
+    Works for text of any length. Equal values are counted before they are dealt.
+    """
+    counted = values.dropna().groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
+    dealt = counted.repartitionByRange(4 * ranges, "value").groupBy(F.spark_partition_id().alias("at")).agg(
+        F.min("value").alias("start"), F.sum("rows").alias("rows"))
+    runs = sorted(((row["start"], row["rows"]) for row in dealt.collect()), key=lambda run: run[0].encode())
+    total, before, starts = sum(rows for _, rows in runs), 0, []
+    for start, rows in runs:
+        if before * ranges >= (len(starts) + 1) * total:
+            starts.append(start)
+        before += rows
+    return starts
 
 
 def _number(df: DataFrame, name: str, ranges: int) -> Column:
