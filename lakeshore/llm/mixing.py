@@ -5,14 +5,13 @@ Bayes classifier learns, from a table of labelled documents, how measures of
 the text are distributed in each domain, and gives every document its
 posterior share of each. Projected gradient descent then looks for
 non-negative rates, how often to use each document, so that the expected words
-of every domain meet its target. Only one sum a domain reaches the driver in
+of every domain meet its target. Only a few sums a domain reach the driver in
 each step; the rates themselves stay in Spark expressions.
 """
 
 from __future__ import annotations
 
 import math
-import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,9 @@ from lakeshore.sources.tables import read_input
 
 MEASURES = ("symbols", "word_length", "distinct_words", "repeated_lines", "capitals")
 
+#: Each step of the descent tries these lengths; long ones help where domains are hard to tell apart.
+STEP_LENGTHS = (1, 4, 16, 64, 256, 1024)
+
 
 def measure_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The id, the number of words and five measures of each text; a null text is empty."""
@@ -75,17 +77,21 @@ def posteriors(model: list[dict]) -> Column:
 
 def mixing_rates(
     docs: DataFrame, labelled: DataFrame, weights: dict, lowest: float = 0.0, words: float | None = None,
-    steps: int = 40, tolerance: float = 1e-3,
+    tolerance: float = 1e-3,
 ) -> DataFrame:
     """How often to use each document so that domains meet their ``weights``.
 
     Returns ``doc_id``, ``words``, ``shares`` (posterior of each domain, in
-    order of the domains) and ``rate``, for each row of ``docs``. ``weights``
-    count relative to their sum; a domain without one has the weight 0. ``words`` is the size of the mixture; without it, the size of
+    order of the domains), ``rate`` and ``gap``, for each row of ``docs``.
+    ``weights`` count relative to their sum; a domain without one has the
+    weight 0. ``words`` is the size of the mixture; without it, the size of
     ``docs``, or with a ``lowest`` rate above 0 the smallest size at which no
-    domain has to shrink. Where the targets can't be met, the rates come as
-    close as least squares allow. Texts without words get a rate too. Without
-    any labelled document, all rates are 1 and ``shares`` is empty. Rows that
+    domain has to shrink. The descent ends when every domain is within
+    ``tolerance`` of the mixture's size, or when a step no longer brings the
+    domains closer: the targets can't be met then. ``gap``, the same in all
+    rows, is what the worst domain still lacks or has too much, as a share of
+    the mixture. Texts without words get a rate too. Without
+    any labelled document, all rates are 1, ``shares`` is empty and ``gap`` null. Rows that
     repeat an id count as documents of their own.
     """
     spark = docs.sparkSession
@@ -94,36 +100,50 @@ def mixing_rates(
     measured = spark.read.parquet(f"{folder}/measured")
     model = fit_domains(measured, labelled)
     if not model:
-        return measured.select("doc_id", "words", F.array().cast("array<double>").alias("shares"), F.lit(1.0).alias("rate"))
+        return measured.select("doc_id", "words", F.array().cast("array<double>").alias("shares"), F.lit(1.0).alias("rate"),
+                               F.lit(None).cast("double").alias("gap"))
     measured.select("doc_id", "words", posteriors(model).alias("shares")).write.parquet(f"{folder}/shares")
     shares = spark.read.parquet(f"{folder}/shares")
 
-    def totals(rate: Column) -> list[float]:
-        sums = [F.sum(F.col("words") * F.col("shares")[k] * rate) for k in range(len(model))]
-        return [float(x or 0) for x in shares.agg(*(s.alias(f"s{k}") for k, s in enumerate(sums))).first()]
+    def totals(rates: list[Column]) -> list[list[float]]:
+        """The words of each domain at each of some rates."""
+        sums = [F.sum(F.col("words") * F.col("shares")[k] * F.col("rates")[i])
+                for i in range(len(rates)) for k in range(len(model))]
+        found = shares.withColumn("rates", F.array(*rates)).agg(*(s.alias(f"s{n}") for n, s in enumerate(sums))).first()
+        return [[float(x or 0) for x in found[i : i + len(model)]] for i in range(0, len(sums), len(model))]
 
-    rate, have = F.lit(1.0), totals(F.lit(1.0))
+    rate, have = F.lit(1.0), totals([F.lit(1.0)])[0]
     part = [weights.get(d["domain"], 0.0) for d in model]
     if not sum(part) > 0:
         raise ValueError("no labelled domain has a weight")
     part = [p / sum(part) for p in part]
     if words is None:
         words = sum(have) if lowest <= 0 else max(h / p for h, p in zip(have, part) if p > 0)
-    start, now = [max(h, 1.0) for h in have], have
-    for _ in range(steps):
-        off = [(n - words * p) / s for n, p, s in zip(now, part, start)]
-        if max(abs(n - words * p) for n, p in zip(now, part)) <= tolerance * words:
+    aims, start = [words * p for p in part], [max(h, 1.0) for h in have]
+
+    def error(now: list[float]) -> float:
+        return sum((n - a) ** 2 / s for n, a, s in zip(now, aims, start))
+
+    now, steps = have, 0
+    while True:
+        gap = max(abs(n - a) for n, a in zip(now, aims)) / max(words, 1.0)
+        if gap <= tolerance:
+            break
+        down = sum((F.col("shares")[k] * ((n - a) / s) for k, (n, a, s) in enumerate(zip(now, aims, start))), F.lit(0.0))
+        tried = [F.greatest(F.lit(float(lowest)), rate - length * down) for length in STEP_LENGTHS]
+        reached = totals(tried)
+        best = min(range(len(tried)), key=lambda i: error(reached[i]))
+        if error(reached[best]) > error(now) * (1 - 1e-4):
             break
-        step = sum((F.col("shares")[k] * o for k, o in enumerate(off)), F.lit(0.0))
-        rate = F.greatest(F.lit(float(lowest)), rate - step)
-        now = totals(rate)
-    else:
-        warnings.warn(f"after {steps} steps the domains have {now} words instead of {[words * p for p in part]}")
-    return shares.withColumn("rate", rate)
+        rate, now, steps = tried[best], reached[best], steps + 1
+        if steps % 5 == 0:  # keeps the expression, and so each step, small
+            shares.select("doc_id", "words", "shares", rate.alias("rate")).write.parquet(f"{folder}/rates-{steps}")
+            shares, rate = spark.read.parquet(f"{folder}/rates-{steps}"), F.col("rate")
+    return shares.select("doc_id", "words", "shares", rate.alias("rate"), F.lit(gap).alias("gap"))
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rates for ``documents`` at which 95 % of the words are expected to be of good quality."""
     labelled = read_input(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("domain"))
     rates = mixing_rates(read_input(spark, sf_dir, "documents"), labelled, {0: 0.05, 1: 0.95})
-    return rates.select("doc_id", "words", F.get("shares", F.lit(1)).alias("good_quality"), "rate")
+    return rates.select("doc_id", "words", F.get("shares", F.lit(1)).alias("good_quality"), "rate", "gap")

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from lakeshore.llm.chat import format_conversations, formatted_digests
@@ -92,3 +93,26 @@ def test_rates_meet_the_targets(spark):
     assert {r.rate for r in mixing_rates(docs, labelled.limit(0), {}).collect()} == {1.0}
     found = mixing_rates(docs, labelled, {"good": 1}).collect()
     assert sum(r.words * r.shares[1] * r.rate for r in found) < 0.01 * sum(r.words for r in found)
+
+
+def test_targets_out_of_reach_are_missed_by_as_little_as_least_squares_allow(spark):
+    rng = random.Random(2)
+    rows = [(i, "word " * rng.randrange(5, 40) + "# " * rng.randrange(0, 6 if i % 3 else 9)) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labelled = spark.createDataFrame([(i, "abb"[i % 3]) for i in range(240)], "doc_id long, domain string")
+    for weights, lowest, reachable in (({"a": 0.45, "b": 0.55}, 0.0, True), ({"a": 0.99, "b": 0.01}, 0.5, False)):
+        found = mixing_rates(docs, labelled, weights, lowest=lowest, words=6000).collect()
+        size, shares = np.array([r.words for r in found]), np.array([r.shares for r in found])
+        target = 6000 * np.array([weights["a"], weights["b"]])
+        start = size @ shares
+
+        def error(rate):
+            return (((size * rate) @ shares - target) ** 2 / start).sum()
+
+        best = np.ones(len(found))
+        for _ in range(20000):
+            best = np.maximum(lowest, best - shares @ (((size * best) @ shares - target) / start))
+        rate = np.array([r.rate for r in found])
+        missed = abs((size * rate) @ shares - target).max() / 6000
+        assert [r.gap for r in found] == pytest.approx([missed] * len(found))
+        assert (missed <= 1e-3) == reachable and error(rate) <= error(best) * 1.01 + 0.1
