@@ -26,9 +26,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text, also where a row is repeated with its id or no copy has one."""
     copies = exact_duplicates.exact_duplicates(docs).filter("NOT kept").select(
         F.col("doc_id").alias("copy_id"), F.unhex("text_sha256").alias("copy_text")).distinct()
-    each = docs.withColumn("_text", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
-    same = F.col("doc_id").eqNullSafe(F.col("copy_id")) & (F.col("_text") == F.col("copy_text"))
-    return each.join(copies, same, "left_anti").dropDuplicates(["doc_id", "_text"]).drop("_text")
+    each = docs.select(
+        F.struct("*").alias("row"), "doc_id", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"))
+    same = F.col("doc_id").eqNullSafe(F.col("copy_id")) & (F.col("digest") == F.col("copy_text"))
+    return each.join(copies, same, "left_anti").dropDuplicates(["doc_id", "digest"]).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,10 +49,9 @@ def mix_qualities(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     rates = mixing.mixing_rates(docs, labelled, {0: 0.1, 1: 0.9}, lowest=1.0)
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     times = rates.select("doc_id", F.floor(F.col("rate") + chance).cast("int").alias("times"))
-    again = times.filter("times > 1").groupBy("doc_id").agg(F.max("times").alias("_times"))
-    each = docs.join(again, "doc_id", "left").withColumn(
-        "_time", F.explode(F.sequence(F.lit(1), F.coalesce("_times", F.lit(1)))))
-    return each.select(*docs.columns)
+    again = times.filter("times > 1").groupBy("doc_id").agg(F.max("times").alias("times"))
+    each = docs.select(F.struct("*").alias("row"), "doc_id").join(again, "doc_id", "left")
+    return each.select("row", F.explode(F.sequence(F.lit(1), F.coalesce("times", F.lit(1))))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
