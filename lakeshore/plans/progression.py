@@ -82,7 +82,10 @@ def progression_metrics(spark: SparkSession, sf_dir: str, alpha: float = ALPHA,
     """MSE, RMSE, MAE and R squared of the fitted model on its training and test parts."""
     data = split_features(spark, sf_dir).cache()
     model = fit_elastic_net(data.filter(F.col("split") == "train"), alpha, l1_ratio)
-    return _evaluate(model, data)
+    metrics = _evaluate(model, data)
+    rows = metrics.collect()  # one row per part
+    data.unpersist()
+    return spark.createDataFrame(rows, metrics.schema)
 
 
 def train_and_record(
