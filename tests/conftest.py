@@ -44,3 +44,14 @@ def spark():
         session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
+
+
+@pytest.fixture(autouse=True)
+def no_views_left(request):
+    """Temporary views belong to the shared session, so each test drops those it made."""
+    yield
+    if "spark" in request.fixturenames:
+        session = request.getfixturevalue("spark")
+        for table in session.catalog.listTables():
+            if table.isTemporary:
+                session.catalog.dropTempView(table.name)
