@@ -32,16 +32,19 @@ def _own_pieces(name: Column, errors: int) -> Column:
 
 
 def _matching_pieces(name: Column, errors: int) -> Column:
-    """Every piece that a name within ``errors`` edits can share with this one.
+    """Pieces of which a name within ``errors`` edits shares at least one with this one.
 
-    Of ``errors + 1`` pieces at least one has no edit, and edits elsewhere move
-    it by at most ``errors`` characters.
+    Of ``errors + 1`` pieces some piece i (from 0) has no edit, at most i edits
+    before it and at most ``errors - i`` behind it. That bounds how far it has
+    moved from the start and from the end of the name.
     """
     lengths = F.sequence(F.greatest(F.length(name) - errors, F.lit(0)), F.length(name) + errors)
     shifts = F.sequence(F.lit(-errors), F.lit(errors))
 
     def at(length: Column, p: Column) -> Column:
-        starts = F.filter(F.transform(shifts, lambda s: p["start"] + s),
+        near = F.filter(shifts, lambda s: (F.abs(s) <= p["piece"])
+                        & (F.abs(s - F.length(name) + length) <= errors - p["piece"]))
+        starts = F.filter(F.transform(near, lambda s: p["start"] + s),
                           lambda a: (a >= 0) & (a + p["size"] <= F.length(name)))
         return F.transform(starts, lambda a: F.struct(
             length.alias("length"), p["piece"].alias("piece"), F.substring(name, a + 1, p["size"]).alias("part")))
@@ -77,13 +80,15 @@ def candidates(snaps: DataFrame, errors: int = 2) -> DataFrame:
                           F.col(f"{side}.name").alias(f"{side}_name"), F.explode(facts).alias("fact"))
             .filter("fact.value IS NOT NULL")
             .withColumn("piece", F.explode(pieces(F.col(f"{side}_name"), errors)))
+            .withColumns({"piece": F.xxhash64("fact.fact", "piece"), "fact": F.col("fact.value")})
         )
 
     # Only people who left before the end can return, and only who came after the start can be back.
     gone = keyed("last", _own_pieces).filter(F.col("last_seen") < F.lit(end))
     came = keyed("first", _matching_pieces).filter(F.col("first_seen") > F.lit(start))
+    # Each person has many pieces, so neither side is small, though the stored people may be.
     return (
-        gone.join(came, ["fact", "piece"]).filter("last_seen < first_seen")
+        gone.hint("merge").join(came, ["piece", "fact"]).filter("last_seen < first_seen")
         .withColumn("distance", F.levenshtein("last_name", "first_name", errors)).filter("distance >= 0")
         .select(F.col("last_id").alias("old_id"), F.col("first_id").alias("new_id"), "last_seen", "first_seen", "distance")
         .distinct()

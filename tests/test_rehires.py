@@ -65,3 +65,8 @@ def test_nobody_returns(spark):
     day = dt.date(2024, 1, 1)
     for rows in ([], [(day, 1, "Ann", "Lee", day, "1"), (day, 2, "Ann", "Lee", day, "1")]):
         assert returned_people(spark.createDataFrame(rows, SCHEMA)).collect() == []
+
+
+def test_pieces_of_names_are_not_sent_to_every_task(spark):
+    found = candidates(spark.createDataFrame(people(2, 50), SCHEMA))
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
