@@ -92,12 +92,12 @@ def cycles(links: DataFrame) -> DataFrame:
 
 
 def subtree_sizes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Nodes at or below each of ``nodes`` in the forest of ``links`` (node, ptr), as (node, size).
+    """Sum of the sizes of all nodes at or below each of ``nodes`` (node, size) in the forest of ``links`` (node, ptr).
 
     After each round a size covers twice as many levels: a node gains the
     sizes of those whose link, by then that long, points at it.
     """
-    sizes = nodes.select("node", F.lit(1).cast("bigint").alias("size"))
+    sizes = nodes
     links = links.checkpoint()
     while links.take(1):
         gains = links.join(sizes, "node").groupBy(F.col("ptr").alias("node")).agg(F.sum("size").alias("gain"))
@@ -111,6 +111,17 @@ def subtree_sizes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return sizes
 
 
+def managing(edges: DataFrame) -> DataFrame:
+    """The employees who have reports, with their manager and number of direct reports.
+
+    Only they can be on a chain between two others, so only they take part in
+    the rounds; everyone else is counted with their manager.
+    """
+    reports = edges.filter("manager_id IS NOT NULL").groupBy(F.col("manager_id").alias("_m"))
+    direct = reports.agg(F.count(F.lit(1)).alias("direct_reports"))
+    return edges.join(direct, F.col("employee_id") == F.col("_m")).select("employee_id", "manager_id", "direct_reports")
+
+
 def span_of_control(edges: DataFrame) -> DataFrame:
     """Per manager id: direct reports and everyone below in the reporting tree.
 
@@ -118,17 +129,23 @@ def span_of_control(edges: DataFrame) -> DataFrame:
     themselves. Managers need not be employees.
     """
     edges = edges.checkpoint()
-    links = _parents(edges).filter("parent IS NOT NULL").withColumnRenamed("parent", "ptr")
+    heads = managing(edges).checkpoint()
+    links = _parents(heads).filter("parent IS NOT NULL").withColumnRenamed("parent", "ptr")
     rings = cycles(links).checkpoint()
-    sizes = subtree_sizes(edges.select(F.col("employee_id").alias("node")), links.join(rings, "node", "left_anti"))
+    below_heads = links.groupBy(F.col("ptr").alias("node")).agg(F.count(F.lit(1)).alias("heads"))
+    own = heads.withColumnRenamed("employee_id", "node").join(below_heads, "node", "left").select(
+        "node", (F.col("direct_reports") - F.coalesce("heads", F.lit(0)) + 1).alias("size"))
+    sizes = subtree_sizes(own, links.join(rings, "node", "left_anti")).withColumnRenamed("size", "below")
+    # a report without reports of their own counts as one
     reports = (
-        edges.filter("manager_id IS NOT NULL")
-        .join(sizes, F.col("employee_id") == F.col("node"))
-        .groupBy("manager_id")
-        .agg(F.count(F.lit(1)).alias("direct_reports"), F.sum("size").alias("below"))
+        edges.filter("manager_id IS NOT NULL").groupBy("manager_id").agg(F.count(F.lit(1)).alias("direct_reports"))
     )
-    around = rings.join(sizes, "node").groupBy("cycle").agg((F.sum("size") - 1).alias("around"))
-    ringed = rings.join(around, "cycle").select(F.col("node").alias("manager_id"), "around")
-    return reports.join(ringed, "manager_id", "left").select(
-        "manager_id", "direct_reports", F.coalesce("around", "below").alias("total_reports")
+    more = (
+        heads.filter("manager_id IS NOT NULL").join(sizes, F.col("employee_id") == F.col("node"))
+        .groupBy("manager_id").agg(F.sum(F.col("below") - 1).alias("more"))
     )
+    around = rings.join(sizes, "node").groupBy("cycle").agg((F.sum("below") - 1).alias("around"))
+    ringed = rings.join(around, "cycle").select(F.col("node").alias("manager_id"), "around")
+    total = F.coalesce("around", F.col("direct_reports") + F.coalesce("more", F.lit(0)))
+    return reports.join(more, "manager_id", "left").join(ringed, "manager_id", "left").select(
+        "manager_id", "direct_reports", total.alias("total_reports"))

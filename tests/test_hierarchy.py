@@ -1,6 +1,6 @@
 """Reporting chains and spans of control, checked against a brute-force walk."""
 
-from lakeshore.operators.hierarchy import chain_to_top, span_of_control
+from lakeshore.operators.hierarchy import chain_to_top, managing, span_of_control
 
 # employee -> manager; 7 reports to 99 who is no employee; 20-21-22 form a cycle
 # with 23 hanging below it; 30 manages itself.
@@ -57,6 +57,12 @@ def test_span_of_control(spark):
     assert got[1] == (2, 5) and got[20] == (2, 3) and got[30] == (2, 1)
 
 
+def test_only_employees_with_reports_take_part_in_the_rounds(spark):
+    df = spark.createDataFrame(EDGES, "employee_id bigint, manager_id bigint")
+    got = {r["employee_id"]: r["direct_reports"] for r in managing(df).collect()}
+    assert got == {1: 2, 2: 1, 4: 1, 5: 1, 7: 1, 20: 2, 21: 1, 22: 1, 30: 2}
+
+
 def test_long_chains_and_cycles(spark):
     chain = [(n, n - 1) for n in range(1, 3001)]  # 0 is no employee
     ring = [(10_000 + n, 10_000 + (n + 1) % 7) for n in range(7)] + [(20_000, 10_003), (20_001, 20_000)]
