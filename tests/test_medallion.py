@@ -122,6 +122,13 @@ def test_daily_refresh_goes_on_where_it_stopped(spark, data_root, tmp_path):
     assert sum(r["headcount"] for r in spark.table(f"{schema}.gold_headcount_manager").collect()) == headcount
 
 
+def test_daily_refresh_writes_all_landed_days_in_one_pass(spark, data_root, monkeypatch):
+    written, write = [], Release._write
+    monkeypatch.setattr(Release, "_write", lambda self, table, *args: written.append(table) or write(self, table, *args))
+    days = medallion.medallion_daily_refresh(spark, f"{data_root}/sf0.001").count()
+    assert days > 1 and written.count("bronze_exports") == 1
+
+
 # made-up exports; the second has a line break, a comma and quotes inside values, and lists 12 twice
 _HEADER = ",".join(EXPORT_COLUMNS)
 _MARCH = "11,Ude,Lorn,ULORN,-,02-FEB-10,LEAD,9100,-,-,3\n12,Bix,Aro,BARO,-,04-MAR-12,CLERK,4100,-,11,3\n"
