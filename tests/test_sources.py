@@ -41,6 +41,23 @@ def test_raw_csv_exports_keep_text_and_type_later(spark):
     assert mate["export_date"] == dt.date(2024, 3, 20) and mate["last_name"] == "王芳"
 
 
+def test_records_are_numbered_while_they_are_read(spark):
+    folder = tempfile.mkdtemp(prefix="exports-")
+    _write(folder, "employees_20230115.csv", WINTER)
+    _write(folder, "employees_20240320.csv", SPRING)
+    raw = read_export_csv(spark, folder)
+    assert "Exchange" not in raw._jdf.queryExecution().executedPlan().toString()
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "3")  # a file's records come in several batches
+    try:
+        places = sorted((r["source_file"][-12:], r["line_no"], r["employee_id"]) for r in raw.collect())
+    finally:
+        spark.conf.set(size, before)
+    assert places == [("20230115.csv", n, e) for n, e in enumerate(("7", "12", "15", "31"), 2)] + [
+        ("20240320.csv", n, e) for n, e in enumerate(("7", "31", "44"), 2)]
+
+
 def test_an_export_without_valid_ids_is_not_the_latest(spark):
     folder = tempfile.mkdtemp(prefix="exports-")
     _write(folder, "employees_20230115.csv", WINTER)
